@@ -1,0 +1,46 @@
+"""A Bloom filter held as a table of 64-bit words, built and probed with joins.
+
+The filter is m bits as (word, mask) rows, m sized so that `hashes` hash functions give the
+wanted false-positive rate for n keys. Building is a group-by with bit_or; probing explodes
+each probe's bit positions and joins them to the words. The word table has at most m / 64
+rows; it is broadcast only when that is small, otherwise joined with a shuffle.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from driftnet.operators.columns import small_side
+
+
+def filter_bits(n: int, fpp: float, hashes: int) -> int:
+    """Bits for n keys at false-positive rate fpp with a fixed number of hash functions."""
+    n = max(n, 1)
+    return max(64, math.ceil(-hashes * n / math.log(1 - fpp ** (1 / hashes))))
+
+
+def _positions(key: Column, m: int, hashes: int) -> Column:
+    h1 = F.xxhash64(F.lit(0x5BD1E995), key)
+    h2 = F.xxhash64(F.lit(0x1B873593), key)
+    a, b = F.pmod(h1, F.lit(m)), F.pmod(h2, F.lit(m))
+    return F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)), lambda i: F.pmod(a + i.cast("long") * b, F.lit(m)))
+
+
+def build(keys: DataFrame, key: str, m: int, hashes: int = 5) -> DataFrame:
+    pos = keys.select(F.explode(_positions(F.col(key), m, hashes)).alias("p"))
+    return (pos.select((F.col("p") / 64).cast("long").alias("word"),
+                       F.expr("shiftleft(CAST(1 AS BIGINT), CAST(p % 64 AS INT))").alias("bit"))
+            .groupBy("word").agg(F.bit_or("bit").alias("mask")))
+
+
+def might_contain(probes: DataFrame, key: str, bits: DataFrame, m: int, hashes: int = 5) -> DataFrame:
+    """Adds `maybe_seen`: false means certainly not in the filter's key set."""
+    p = probes.select(key, F.explode(_positions(F.col(key), m, hashes)).alias("p"))
+    p = p.select(key, (F.col("p") / 64).cast("long").alias("word"), (F.col("p") % 64).cast("int").alias("b"))
+    j = p.join(small_side(bits, max_rows=2_000_000), "word", "left")
+    set_ = F.coalesce(F.expr("shiftright(mask, b) & 1") == 1, F.lit(False))
+    flags = j.groupBy(key).agg(F.bool_and(set_).alias("maybe_seen"))
+    return probes.join(flags, key, "left")
