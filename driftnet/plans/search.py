@@ -168,7 +168,7 @@ def suggest_terms(spark: SparkSession, root: str) -> DataFrame:
     _, postings = _index(spark, root, "suggest_terms")
     vocab = postings.filter(F.col("field") == "body").groupBy("term").agg(F.count("*").alias("df"))
     reqs = _requests(spark, root).select("query_id", tokenize_latin(F.col("query_text")).alias("t"))
-    words = reqs.filter(F.size("t") == 1).select("query_id", F.col("t")[0]["term"].alias("word"))
+    words = reqs.filter(F.size("t") == 1).select("query_id", F.try_element_at(F.col("t"), F.lit(1))["term"].alias("word"))
     unknown = words.join(vocab.select(F.col("term").alias("word")), "word", "left_anti")
     return X.suggest(unknown, vocab)
 
