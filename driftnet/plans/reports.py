@@ -296,6 +296,38 @@ def scheduled_report_run(spark: SparkSession, root: str) -> DataFrame:
     return scheduled_run(spark, sessions, ACTIVITY, out, dt.datetime(2026, 3, 1, tzinfo=UTC), "weekly", force=False)
 
 
+# ----------------------------------------------------------------------------------------
+# Export of a finished report to a database table, with validation and quarantine.
+
+def export_rows(report: DataFrame, key: str, key_name: str) -> DataFrame:
+    """Flat export rows: `timestamp` = epoch seconds of the period start, key and metrics."""
+    return report.select(F.unix_seconds(day_start(F.col("day"))).alias("timestamp"), F.col(key).alias(key_name),
+                         "events", "active_users")
+
+
+def report_export(spark: SparkSession, rows: DataFrame, target: str, exceptions: str, force: bool = False,
+                  fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Validate rows against the target (os_sys NOT NULL, at most 8 UTF-8 bytes), append the
+    accepted ones for periods not yet exported (forced: replace those periods), and write
+    rejects with their context and error text to the exception table."""
+    from driftnet.sources import sinks
+    good, bad = sinks.quarantine(rows, not_null=["os_sys"], max_bytes={"os_sys": 8})
+    bad.withColumn("table", F.lit("ByOsDaily")).write.mode("append").parquet(exceptions)
+    return sinks.export_table(good, target, "timestamp", force, spark, fmt=fmt, options=options)
+
+
+def report_export_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The daily by-operating-system report exported to table ByOsDaily (a table folder of
+    this run); rows the table rejects go to its exception table."""
+    sessions = _sessions(spark, root)
+    out = work_dir(spark, "report_export_rows")
+    long = _multi_key_long(sessions).filter(F.col("report") == "by_os")
+    state = R.aggregate_state(R.emit(long, MULTI_SPEC), MULTI_SPEC, R.day_of())
+    rep = R.finalize(state, MULTI_SPEC).withColumn("day", F.to_date(R.PERIOD))
+    report_export(spark, export_rows(rep, "key_value", "os_sys"), f"{out}/ByOsDaily", f"{out}/ByOsDaily_exceptions")
+    return spark.read.parquet(f"{out}/ByOsDaily").select("timestamp", "os_sys", "events", "active_users")
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the reports return.
 
@@ -397,3 +429,9 @@ l AS (SELECT 'hourly' AS frequency, date_trunc('hour', t) AS period_start, appid
 SELECT frequency, period_start, appid, count(*)::BIGINT AS events, count(DISTINCT uid)::BIGINT AS active_users
 FROM l GROUP BY ALL
 """
+
+REPORT_EXPORT_SQL = f"""
+SELECT CAST(epoch(CAST(day AS TIMESTAMP)) AS BIGINT) AS timestamp, os_sys, count(*)::BIGINT AS events,
+       count(DISTINCT uid)::BIGINT AS active_users
+FROM {_S} WHERE os_sys IS NOT NULL AND octet_length(encode(os_sys)) <= 8 GROUP BY ALL
+"""

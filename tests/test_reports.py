@@ -21,3 +21,22 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_report_matches_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), sf001, sql)
+
+
+def test_report_export_rows(spark, sf001):
+    assert_same(P.report_export_rows(spark, sf001), sf001, P.REPORT_EXPORT_SQL)
+
+
+def test_export_skips_exported_periods_unless_forced(spark, sf001):
+    import tempfile
+    from pyspark.sql import functions as F
+    out = tempfile.mkdtemp(prefix="export-")
+    rows = spark.createDataFrame([(86400, "ios", 3, 2), (86400, "a-very-long-os-name", 1, 1), (172800, None, 1, 1)],
+                                 "timestamp long, os_sys string, events long, active_users long")
+    first = P.report_export(spark, rows, f"{out}/t", f"{out}/x")
+    assert first.count() == 1
+    again = P.report_export(spark, rows.withColumn("events", F.lit(9).cast("long")), f"{out}/t", f"{out}/x")
+    assert again.count() == 0 and spark.read.parquet(f"{out}/t").first().events == 3
+    P.report_export(spark, rows.withColumn("events", F.lit(9).cast("long")), f"{out}/t", f"{out}/x", force=True)
+    assert [r.events for r in spark.read.parquet(f"{out}/t").collect()] == [9]
+    assert spark.read.parquet(f"{out}/x").count() == 6
