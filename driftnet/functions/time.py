@@ -101,3 +101,8 @@ def hour_spine(spark: SparkSession, start: dt.datetime, end: dt.datetime, name:
         F.explode(F.sequence(F.lit(start).cast("timestamp"),
                              F.lit(end - dt.timedelta(hours=1)).cast("timestamp"),
                              F.expr("interval 1 hour"))).alias(name))
+
+
+def filter_period(df: DataFrame, ts: str, start, end) -> DataFrame:
+    """Rows with start <= ts < end (a half-open period, so adjacent periods never overlap)."""
+    return df.filter((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))

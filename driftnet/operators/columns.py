@@ -132,3 +132,15 @@ def resolve_client_ip(headers: Column, peer: Column) -> Column:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def lookup(probes: DataFrame, table: DataFrame, keys: list[str], values: list[str], order: str) -> DataFrame:
+    """Values of `table` for each probe's keys, null when absent.
+
+    A key stored more than once resolves to its row with the greatest `order` (the latest
+    write wins); the de-duplication is a partial aggregation, so repeated keys cost nothing
+    extra in the join.
+    """
+    latest = (table.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_v"))
+              .select(*keys, "_v.*"))
+    return probes.join(latest, keys, "left")

@@ -220,11 +220,25 @@ def crawl_log_tables(spark: SparkSession, root: str) -> DataFrame:
                         label.alias("label"), "url", "http_code", "fetched_at",
                         F.coalesce(F.length("content"), F.lit(0)).cast("long").alias("bytes"))
     sinks.write_routed(logs, "log_table", f"{out}/logs")
+    parse_logs(pages, f"{out}/parse")
     totals = logs.groupBy("log_table", "label").agg(F.count("*").alias("pages"), F.sum("bytes").cast("long").alias("bytes"))
     totals.write.parquet(f"{out}/totals")
     return spark.read.parquet(f"{out}/totals")
 
 
+def parse_logs(pages: DataFrame, out: str) -> None:
+    """Parse outcome tables of successful responses: parse_response when the page decodes to
+    some text, parse_error when its body is missing or decodes to nothing."""
+    from driftnet.operators.html import decode_pages
+    ok = pages.filter(F.col("http_code") == 200)
+    decoded = decode_pages(ok).select("response_id", F.length(F.trim("text")).alias("_n"))
+    label = F.coalesce(F.when(F.col("extend")["parse_class"] != "", F.col("extend")["parse_class"]), F.lit("default"))
+    j = ok.select("response_id", "url", label.alias("label")).join(decoded, "response_id", "left")
+    logs = j.select(F.when(F.coalesce(F.col("_n"), F.lit(0)) > 0, "parse_response").otherwise("parse_error")
+                    .alias("log_table"), "response_id", "url", "label")
+    sinks.write_routed(logs, "log_table", out)
+
+
 def count_visits(previous: DataFrame | None, visits: DataFrame) -> DataFrame:
     """Upsert visit counts: new URLs insert with their count, known ones add to it."""
     fresh = visits.groupBy("url").agg(F.count("*").alias("visits"), F.min("fetched_at").alias("first_visit"))
