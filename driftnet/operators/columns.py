@@ -82,10 +82,15 @@ def comparable(df: DataFrame) -> list[Column]:
 def duplicate_groups(df: DataFrame, id_col: str) -> DataFrame:
     """Groups of rows equal in every column with more than one member: id and copies.
 
-    Partial aggregation counts copies per task before the shuffle, so a group holding a large
-    share of all rows costs no more than any other.
+    Rows are grouped by their id and a 96-bit fingerprint of all columns (two independent
+    hashes over the columns in groupable form), so the shuffle carries ~20 bytes per row
+    instead of the whole row; rows with equal fingerprints and ids are equal rows. Partial
+    aggregation counts copies per task first, so a group holding a large share of all rows
+    costs no more than any other.
     """
-    return (df.select(*comparable(df)).groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    cols = comparable(df)
+    fp = [F.xxhash64(*cols).alias("_h1"), F.hash(F.lit(0x2545F491), *cols).alias("_h2")]
+    return (df.select(F.col(id_col), *fp).groupBy(id_col, "_h1", "_h2").agg(F.count("*").alias("copies"))
             .filter(F.col("copies") > 1).select(id_col, F.col("copies").cast("long")))
 
 

@@ -86,8 +86,9 @@ def select_frontier(db: DataFrame, now: dt.datetime, lease_days: int = 7) -> Dat
 
     Score and fetch time are not consulted.
     """
+    # leased_at + lease_days <= now, written as a plain comparison so it reaches the scan
     lease_ok = F.col("leased_at").isNull() | (
-        F.col("leased_at") + F.make_interval(days=F.lit(lease_days)) <= F.lit(now).cast("timestamp"))
+        F.col("leased_at") <= F.lit(now - dt.timedelta(days=lease_days)).cast("timestamp"))
     return db.filter(~F.col("status").isin("db_fetched", "db_gone") & lease_ok)
 
 

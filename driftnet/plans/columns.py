@@ -79,7 +79,8 @@ def time_bucket_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_session_fields(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned platform, version, query text, client clock, timings and duration per record."""
-    s = _read(spark, root, "sessions").dropDuplicates(["record_id"])
+    s = _read(spark, root, "sessions").select("record_id", "os_sys", "cver", "url", "stime", "timings",
+                                              "duration_ms").dropDuplicates(["record_id"])
     os_clean = F.lower(F.trim("os_sys"))
     query = F.substring_index(F.col("url"), "?", -1)
     has_query = F.col("url").contains("?")
@@ -100,7 +101,7 @@ def clean_session_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_client_ip(spark: SparkSession, root: str) -> DataFrame:
     """The client address of each session: proxy headers first, then the peer address."""
-    s = _read(spark, root, "sessions").dropDuplicates(["record_id"])
+    s = _read(spark, root, "sessions").select("record_id", "headers", "client_ip").dropDuplicates(["record_id"])
     return s.select("record_id", C.resolve_client_ip(F.col("headers"), F.col("client_ip")).alias("resolved_ip"))
 
 

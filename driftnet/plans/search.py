@@ -50,13 +50,14 @@ def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
     created = F.coalesce(
         F.when(c19.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.try_to_timestamp(c19, F.lit("yyyy-MM-dd HH:mm:ss"))),
         F.when(F.col("created").rlike(r"^\d{8}$"), F.try_to_timestamp(F.col("created"), F.lit("yyyyMMdd"))))
+    pair = lambda field, value: F.struct(F.lit(field).alias("field"), value.alias("value"))
     pairs = F.array(
-        F.struct(F.lit("title_t").alias("field"), F.col("title").alias("value")),
-        F.struct(F.lit("body_t"), F.col("body")),
-        F.struct(F.lit("price_d"), num("price")),
-        F.struct(F.lit("lat_d"), num("lat")),
-        F.struct(F.lit("lon_d"), num("lon")),
-        F.struct(F.lit("created_date"), F.date_format(created, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        pair("title_t", F.col("title")),
+        pair("body_t", F.col("body")),
+        pair("price_d", num("price")),
+        pair("lat_d", num("lat")),
+        pair("lon_d", num("lon")),
+        pair("created_date", F.date_format(created, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
     )
     tags = F.transform(F.coalesce("tags", F.array().cast("array<string>")),
                        lambda t: F.struct(F.lit("tags_ms").alias("field"), t.alias("value")))

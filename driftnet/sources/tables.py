@@ -48,3 +48,23 @@ def scan_periods(spark: SparkSession, root: str, frequency: str, start, end) ->
     return df.filter((F.col("frequency") == frequency)
                      & (F.col("period_start") >= F.lit(start).cast("timestamp"))
                      & (F.col("period_start") < F.lit(end).cast("timestamp")))
+
+
+# Avro's data source class; the short name "avro" is not registered in every deployment.
+AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
+
+
+def scan_keyed(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """Keyed Avro datasets of (key, value) records as flat columns: key, then the value's
+    fields. Folders are searched recursively; sparse index files are skipped. A record that
+    is not a pair gets a null key and keeps its fields."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    df = (spark.read.format(AVRO).option("recursiveFileLookup", "true")
+          .option("pathGlobFilter", "*.avro").load(paths)
+          .filter(~F.col("_metadata.file_name").startswith("index")))
+    if "key" in df.columns and "value" in df.columns:
+        value = df.schema["value"].dataType
+        fields = [F.col(f"value.{f.name}").alias(f.name) for f in value.fields] if hasattr(value, "fields") \
+            else [F.col("value")]
+        return df.select("key", *fields)
+    return df.select(F.lit(None).cast("string").alias("key"), "*")

@@ -168,3 +168,32 @@ def test_suggest_equals_brute_force(spark, sf001):
         for rank, (_, _, t) in enumerate(cands[:3], 1):
             want.add((q["query_id"], rank, t))
     assert {(r.query_id, r.rank, r.term) for r in P.suggest_terms(spark, sf001).collect()} == want
+
+
+def _created_text(raw):
+    """Expected created_date for a raw created string: first 19 chars as a timestamp or 8 digits as a date."""
+    if raw is None:
+        return None
+    for text, layout in ((raw[:19], "%Y-%m-%d %H:%M:%S"), (raw, "%Y%m%d")):
+        if layout == "%Y%m%d" and not (len(raw) == 8 and raw.isdigit()):
+            continue
+        if layout != "%Y%m%d" and len(text) != 19:
+            continue
+        try:
+            return dt.datetime.strptime(text, layout).strftime("%Y-%m-%dT%H:%M:%SZ")
+        except ValueError:
+            continue
+    return None
+
+
+def test_flatten_documents_against_python(spark, sf001):
+    want = set()
+    for k, r in _current(sf001).items():
+        fields = [("title_t", r["title"]), ("body_t", r["body"]), ("created_date", _created_text(r["created"]))]
+        fields += [(f"{c}_d", None if r[c] is None or r[c] != r[c] else str(r[c])) for c in ("price", "lat", "lon")]
+        fields += [("tags_ms", t) for t in r["tags"] or []]
+        fields += [(f"attrs_{a}_s", v) for a, v in (r["attrs"] or [])]
+        want |= {(k, f, v) for f, v in fields if v not in (None, "")}
+    got = [(x.record_key, x.field, x.value) for x in P.flatten_documents(spark, sf001).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
