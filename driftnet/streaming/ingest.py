@@ -58,6 +58,11 @@ def ingest_buckets(stream: DataFrame, out: str, checkpoint: str, rows_per_file:
     """
     df = bucket_columns(stamp_events(stream)).select("event_id", "headers", "body", "received_at", "event_time",
                                                      "topic", "day", "hour")
+    # Range partitioning on the folder columns gives each task a contiguous run of folders
+    # (one file per folder per batch), while the trailing event_id splits a hot folder
+    # across several tasks instead of funnelling it through one.
+    df = df.repartitionByRange(stream.sparkSession.sparkContext.defaultParallelism,
+                               "topic", "day", "hour", "event_id")
     w = (df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
          .partitionBy("topic", "day", "hour").trigger(availableNow=True))
     if rows_per_file > 0:
