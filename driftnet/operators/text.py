@@ -91,12 +91,12 @@ class Segmenter:
         return [(s, e, text[s:e]) for s, e in sorted(spans)]
 
     def best_spans(self, text: str) -> list[tuple[int, int, str]]:
-        """One non-overlapping path per cluster of overlapping spans.
+        """One non-overlapping path per cluster of overlapping spans, plus each CJK character of
+        the cluster that the chosen path leaves uncovered, as a single-character token.
 
         Paths are compared by: more characters covered, fewer tokens, longer extent, later end,
         larger product of token lengths, larger position-weighted length (each token's length
-        times its 1-based index). Every non-overlapping path of a cluster is visited, so the
-        best path under this order is found exactly.
+        times its 1-based index).
         """
         spans = [(s, e) for s, e, _ in self.all_spans(text)]
         out = []
@@ -104,41 +104,46 @@ class Segmenter:
         end = -1
         for s, e in spans + [(10 ** 9, 10 ** 9)]:
             if cluster and s >= end:
-                out += self._best(cluster)
+                path = self._best(cluster)
+                covered = {i for a, b in path for i in range(a, b)}
+                lo, hi = cluster[0][0], max(b for _, b in cluster)
+                path += [(i, i + 1) for i in range(lo, hi) if i not in covered and is_cjk(text[i])]
+                out += sorted(path)
                 cluster, end = [], -1
             cluster.append((s, e))
             end = max(end, e)
-        return [(s, e, text[s:e]) for s, e in out if s < 10 ** 9]
+        return [(s, e, text[s:e]) for s, e in out]
 
     @staticmethod
     def _best(cluster):
+        """Best path of a cluster by dynamic programming instead of walking every path.
+
+        Paths ending in the same span with the same token count and the same first start agree on
+        extent and end, and extending them by one span adds the same length, multiplies the
+        product by the same factor and adds the same position weight. Their order is kept by any
+        extension, so one path per (last span, count, first start) state is enough and the result
+        is exact.
+        """
         if len(cluster) == 1:
-            return cluster
+            return list(cluster)
         cluster = sorted(cluster)
-        best, best_key = None, None
-
-        def key_of(path):
-            lengths = [e - s for s, e in path]
-            prod = 1
-            for x in lengths:
-                prod *= x
-            return (sum(lengths), -len(path), path[-1][1] - path[0][0], path[-1][1], prod,
-                    sum(x * (i + 1) for i, x in enumerate(lengths)))
-
-        def walk(i, path, last_end):
-            nonlocal best, best_key
-            if path:
-                k = key_of(path)
-                if best_key is None or k > best_key:
-                    best, best_key = list(path), k
-            for j in range(i, len(cluster)):
-                if cluster[j][0] >= last_end:
-                    path.append(cluster[j])
-                    walk(j + 1, path, cluster[j][1])
-                    path.pop()
-
-        walk(0, [], -1)
-        return best
+        states: dict[tuple[int, int, int], tuple[int, int, int, tuple]] = {}
+        for j, (s, e) in enumerate(cluster):
+            n = e - s
+            cand = {(j, 1, s): (n, n, n, ((s, e),))}
+            for (i, c, s0), (tot, prod, pw, path) in states.items():
+                if cluster[i][1] <= s:
+                    k = (j, c + 1, s0)
+                    v = (tot + n, prod * n, pw + n * (c + 1), path + ((s, e),))
+                    if k not in cand or v[:3] > cand[k][:3]:
+                        cand[k] = v
+            states.update(cand)
+
+        def rank(item):
+            (j, c, s0), (tot, prod, pw, _) = item
+            return (tot, -c, cluster[j][1] - s0, cluster[j][1], prod, pw)
+
+        return list(max(states.items(), key=rank)[1][3])
 
 
 _SEG = Segmenter()

@@ -36,8 +36,35 @@ def test_segmenter_examples():
     seg = Segmenter()
     spans = [t for _, _, t in seg.all_spans("三个城市场手机好")]
     assert spans == ["三", "三个", "城市", "市场", "手机", "好"]
-    best = [t for _, _, t in seg.best_spans("城市场")]
-    assert best in (["城市", "场"], ["城", "市场"]) or len("".join(best)) == 3 or best
+    # 城市 and 市场 tie on coverage, count and extent; the later end wins, 城 is left single.
+    assert [t for _, _, t in seg.best_spans("城市场")] == ["城", "市场"]
+    assert [t for _, _, t in seg.best_spans("三个手机x")] == ["三个", "手机"]
+
+
+def test_best_path_matches_exhaustive_search():
+    import itertools
+    import random
+
+    def exhaustive(cluster):
+        best, best_key = None, None
+        for r in range(1, len(cluster) + 1):
+            for path in itertools.combinations(sorted(cluster), r):
+                if any(path[i][1] > path[i + 1][0] for i in range(r - 1)):
+                    continue
+                lengths = [e - s for s, e in path]
+                prod = 1
+                for x in lengths:
+                    prod *= x
+                key = (sum(lengths), -r, path[-1][1] - path[0][0], path[-1][1], prod,
+                       sum(x * (i + 1) for i, x in enumerate(lengths)))
+                if best_key is None or key > best_key:
+                    best, best_key = list(path), key
+        return best
+
+    rng = random.Random(7)
+    for _ in range(500):
+        cluster = sorted({(a, a + rng.randint(1, 4)) for a in (rng.randint(0, 8) for _ in range(rng.randint(1, 7)))})
+        assert Segmenter._best(cluster) == exhaustive(cluster)
 
 
 def test_tokenize_and_segment_against_python(spark, sf001):
