@@ -7,11 +7,12 @@ import time
 import duckdb
 import pytest
 
+from driftnet.session import build_session
+
+# Sessions and DuckDB both read timestamps in UTC; the JVM starts later, in the fixture.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from driftnet.session import build_session  # noqa: E402
-
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
