@@ -27,14 +27,40 @@ _CONNECTORS = set("#&+-.@_")
 
 def fold(text: str) -> str:
     """NFKC (full-width to ASCII), accents removed (NFD, combining marks dropped), lower-cased."""
+    if text.isascii():
+        return text.lower()
     t = unicodedata.normalize("NFD", unicodedata.normalize("NFKC", text))
-    return "".join(c for c in t if not unicodedata.combining(c)).lower()
+    if t.isascii():
+        return t.lower()
+    return _COMBINING.sub("", t).lower()
+
+
+def _char_class(codes) -> str:
+    """A regular-expression character class of the given ascending code points, as ranges."""
+    parts, start, prev = [], None, None
+    for c in codes:
+        if start is not None and c == prev + 1:
+            prev = c
+            continue
+        if start is not None:
+            parts.append(f"{re.escape(chr(start))}-{re.escape(chr(prev))}")
+        start = prev = c
+    if start is not None:
+        parts.append(f"{re.escape(chr(start))}-{re.escape(chr(prev))}")
+    return "[" + "".join(parts) + "]"
+
+
+# Every code point with a non-zero canonical combining class (the marks NFD splits off).
+_COMBINING = re.compile(_char_class(c for c in range(0x110000) if unicodedata.combining(chr(c))))
+
+
+_HAS_LETTER = re.compile(r"[a-z]")
+_HAS_DIGIT = re.compile(r"[0-9]")
 
 
 def span_type(term: str) -> str:
-    has_l = any("a" <= c <= "z" for c in term)
-    has_d = any("0" <= c <= "9" for c in term)
-    if any(c in _CONNECTORS for c in term) or (has_l and has_d):
+    has_l = _HAS_LETTER.search(term) is not None
+    if not _CONNECTORS.isdisjoint(term) or (has_l and _HAS_DIGIT.search(term) is not None):
         return "mixed"
     return "letter" if has_l else "arabic"
 
@@ -42,16 +68,27 @@ def span_type(term: str) -> str:
 def latin_spans(text: str) -> list[tuple[int, int, str, str]]:
     """Distinct letter, digit and mixed spans of the folded text, sorted by (start, end)."""
     f = fold(text)
-    spans = {}
-    for rx in (_LETTERS, _DIGITS, _MIXED):
-        for m in rx.finditer(f):
-            spans[(m.start(), m.end())] = m.group(0)
-    return [(s, e, t, span_type(t)) for (s, e), t in sorted(spans.items())]
+    spans = {m.span(): (m.group(0), "letter") for m in _LETTERS.finditer(f)}
+    for m in _DIGITS.finditer(f):
+        t = m.group(0)
+        spans[m.span()] = (t, "mixed" if "." in t else "arabic")
+    for m in _MIXED.finditer(f):
+        k = m.span()
+        if k not in spans:
+            t = m.group(0)
+            spans[k] = (t, span_type(t))
+    return [(s, e, t, ty) for (s, e), (t, ty) in sorted(spans.items())]
+
+
+# Code point ranges treated as Chinese characters.
+CJK_RANGES = ((0x4E00, 0x9FFF), (0x3400, 0x4DBF), (0xF900, 0xFAFF), (0x20000, 0x2FA1F))
+
+
+_CJK_CHAR = re.compile("[" + "".join(f"{chr(lo)}-{chr(hi)}" for lo, hi in CJK_RANGES) + "]")
 
 
 def is_cjk(c: str) -> bool:
-    o = ord(c)
-    return 0x4E00 <= o <= 0x9FFF or 0x3400 <= o <= 0x4DBF or 0xF900 <= o <= 0xFAFF or 0x20000 <= o <= 0x2FA1F
+    return _CJK_CHAR.match(c) is not None
 
 
 class Segmenter:
@@ -60,34 +97,44 @@ class Segmenter:
         self.max_len = max((len(w) for w in self.words), default=1)
         self.measures = set(measures)
         self.numerals = set(numerals)
+        chars = set("".join(self.words)) | self.measures | self.numerals
+        ranges = "".join(f"{chr(lo)}-{chr(hi)}" for lo, hi in CJK_RANGES)
+        self._runs = re.compile("[" + ranges + "".join(re.escape(c) for c in sorted(chars)) + "]+")
 
     def all_spans(self, text: str) -> list[tuple[int, int, str]]:
         """Every dictionary word (overlaps too), numeral runs, numeral + measure word, and each
-        CJK character no span covers, as distinct (start, end, term) sorted by (start, end)."""
-        n = len(text)
+        CJK character no span covers, as distinct (start, end, term) sorted by (start, end).
+
+        Only runs of Chinese or dictionary characters can hold a span, so the scan visits those
+        runs and skips Latin text in one regular-expression step.
+        """
         spans = set()
-        for i in range(n):
-            for j in range(i + 1, min(n, i + self.max_len) + 1):
-                if text[i:j] in self.words:
-                    spans.add((i, j))
-        i = 0
-        while i < n:
-            if text[i] in self.numerals:
-                j = i
-                while j < n and text[j] in self.numerals:
-                    j += 1
-                spans.add((i, j))
-                if j < n and text[j] in self.measures:
-                    spans.add((i, j + 1))
-                i = j
-            else:
-                i += 1
-        covered = set()
-        for s, e in spans:
-            covered.update(range(s, e))
-        for i, c in enumerate(text):
-            if is_cjk(c) and i not in covered:
-                spans.add((i, i + 1))
+        for run in self._runs.finditer(text):
+            lo, hi = run.span()
+            found = set()
+            for i in range(lo, hi):
+                for j in range(i + 1, min(hi, i + self.max_len) + 1):
+                    if text[i:j] in self.words:
+                        found.add((i, j))
+            i = lo
+            while i < hi:
+                if text[i] in self.numerals:
+                    j = i
+                    while j < hi and text[j] in self.numerals:
+                        j += 1
+                    found.add((i, j))
+                    if j < hi and text[j] in self.measures:
+                        found.add((i, j + 1))
+                    i = j
+                else:
+                    i += 1
+            covered = set()
+            for s, e in found:
+                covered.update(range(s, e))
+            for i in range(lo, hi):
+                if i not in covered and is_cjk(text[i]):
+                    found.add((i, i + 1))
+            spans |= found
         return [(s, e, text[s:e]) for s, e in sorted(spans)]
 
     def best_spans(self, text: str) -> list[tuple[int, int, str]]:
@@ -180,7 +227,7 @@ def text_terms(text: str) -> list[tuple[int, str, int, int, bool]]:
         spans.setdefault(k, t)
     out = []
     for pos, ((s, e), t) in enumerate(sorted(spans.items()), 1):
-        out.append((pos, t, s, e, len(t) == 1 and is_cjk(t) and (s, e) in cjk))
+        out.append((pos, t, s, e, e - s == 1 and (s, e) in cjk and is_cjk(t)))
     return out
 
 
