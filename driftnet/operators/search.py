@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftnet.operators.columns import small_side
-from driftnet.operators.text import index_terms, tokenize_latin
+from driftnet.operators.text import POSTINGS, index_terms, text_postings_of, tokenize_latin
 
 TEXT_FIELDS = ("title", "body")
 
@@ -26,26 +26,44 @@ def current_documents(records: DataFrame, key: str = "record_key") -> DataFrame:
     return best.select(key, "_d.*").filter(~F.coalesce(F.col("deleted"), F.lit(False)))
 
 
-def text_postings(docs: DataFrame, field: str, key: str = "record_key", as_field: str | None = None) -> DataFrame:
-    """Postings of one text field: tf and ascending 1-based positions per (term, document)."""
-    terms = docs.filter(F.col(field).isNotNull()).select(key, F.inline(index_terms(F.col(field))))
-    return (terms.groupBy(F.lit(as_field or field).alias("field"), "term", key)
-            .agg(F.count("*").alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions")))
+def _field_postings(field: str, postings: Column) -> Column:
+    return F.transform(F.coalesce(postings, F.array().cast(POSTINGS)),
+                       lambda p: F.struct(F.lit(field).alias("field"), p["term"].alias("term"),
+                                          p["tf"].alias("tf"), p["positions"].alias("positions")))
+
+
+def _text_field(field: str, as_field: str | None = None) -> Column:
+    """Postings of a text field of one document, computed where the document is (no shuffle)."""
+    return _field_postings(as_field or field, F.when(F.col(field).isNotNull(), text_postings_of(F.col(field))))
 
 
-def tag_postings(docs: DataFrame, field: str = "tags", key: str = "record_key") -> DataFrame:
-    """Postings of a list field: each lower-cased item is a term at its 1-based index."""
-    items = docs.select(key, F.posexplode(field).alias("pos", "item")).filter(F.col("item").isNotNull())
-    return (items.groupBy(F.lit(field).alias("field"), F.lower("item").alias("term"), key)
-            .agg(F.count("*").alias("tf"), F.array_sort(F.collect_list((F.col("pos") + 1).cast("int"))).alias("positions")))
+def _list_field(field: str) -> Column:
+    """Postings of a list field of one document: each lower-cased item is a term at its 1-based
+    index; repeated items add to one term's frequency."""
+    items = F.filter(F.transform(F.coalesce(F.col(field), F.array().cast("array<string>")),
+                                 lambda x, i: F.struct(F.lower(x).alias("term"), (i + 1).cast("int").alias("pos"))),
+                     lambda x: x["term"].isNotNull())
+    terms = F.array_distinct(F.transform(items, lambda x: x["term"]))
+    per_term = F.transform(terms, lambda t: F.struct(
+        t.alias("term"), F.transform(F.filter(items, lambda x: x["term"] == t), lambda x: x["pos"]).alias("positions")))
+    return _field_postings(field, F.transform(per_term, lambda p: F.struct(
+        p["term"].alias("term"), F.size(p["positions"]).cast("long").alias("tf"), p["positions"].alias("positions"))))
+
+
+def text_postings(docs: DataFrame, field: str, key: str = "record_key", as_field: str | None = None) -> DataFrame:
+    """Postings of one text field: tf and ascending 1-based positions per (term, document)."""
+    return docs.select(key, F.inline(_text_field(field, as_field))).select("field", "term", key, "tf", "positions")
 
 
 def build_postings(docs: DataFrame, text_fields=TEXT_FIELDS, list_fields=("tags",), key: str = "record_key") -> DataFrame:
-    parts = [text_postings(docs, f, key) for f in text_fields] + [tag_postings(docs, f, key) for f in list_fields]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("field", "term", key, F.col("tf").cast("long"), F.col("positions").cast("array<int>"))
+    """Postings (field, term, key, tf, positions) of every text and list field, one pass over docs.
+
+    A document's postings depend on that document alone, so they are built row by row where
+    the document already is: one scan, one tokenizer pass, and no shuffle.
+    """
+    fields = [_text_field(f) for f in text_fields] + [_list_field(f) for f in list_fields]
+    return (docs.select(key, F.inline(F.concat(*fields)))
+            .select("field", "term", key, F.col("tf").cast("long"), F.col("positions").cast("array<int>")))
 
 
 def write_index(docs: DataFrame, postings: DataFrame, out: str, shards: int = 8, key: str = "record_key") -> None:
@@ -57,6 +75,17 @@ def write_index(docs: DataFrame, postings: DataFrame, out: str, shards: int = 8,
     fs.touch(docs.sparkSession, f"{out}/_COMMITTED")
 
 
+def index_documents(docs: DataFrame, out: str, shards: int = 8, key: str = "record_key") -> None:
+    """Write the document table, then the postings built from the written table, then the
+    commit marker; documents are computed once however many fields are indexed."""
+    from driftnet.sources import fs
+    docs.write.mode("overwrite").parquet(f"{out}/docs")
+    stored = docs.sparkSession.read.parquet(f"{out}/docs")
+    build_postings(stored, key=key).repartition(shards, key).sortWithinPartitions("field", "term") \
+        .write.mode("overwrite").parquet(f"{out}/postings")
+    fs.touch(docs.sparkSession, f"{out}/_COMMITTED")
+
+
 def upsert_documents(docs: DataFrame, postings: DataFrame, batch: DataFrame, key: str = "record_key"):
     """Replace documents with the batch's ids; batch tombstones remove them.
 

@@ -232,3 +232,17 @@ def text_terms(text: str) -> list[tuple[int, str, int, int, bool]]:
 
 
 index_terms = _spans_udf(text_terms, TERMS, ("pos", "term", "start_off", "end_off", "cjk_single"))
+
+
+def term_postings(text: str) -> list[tuple[str, int, list[int]]]:
+    """Postings of one text: each index term with its frequency and ascending positions."""
+    positions: dict[str, list[int]] = {}
+    for pos, term, _, _, _ in text_terms(text):
+        positions.setdefault(term, []).append(pos)
+    return [(t, len(p), p) for t, p in positions.items()]
+
+
+POSTINGS = T.ArrayType(T.StructType([
+    T.StructField("term", T.StringType()), T.StructField("tf", T.LongType()),
+    T.StructField("positions", T.ArrayType(T.IntegerType()))]))
+text_postings_of = _spans_udf(term_postings, POSTINGS, ("term", "tf", "positions"))

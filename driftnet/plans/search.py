@@ -37,8 +37,7 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
 def _index(spark: SparkSession, root: str, name: str):
     """Build and write the index of current documents; return (docs, postings) read back."""
     out = work_dir(spark, name)
-    docs = _docs(spark, root)
-    X.write_index(docs, X.build_postings(docs), out)
+    X.index_documents(_docs(spark, root), out)
     return spark.read.parquet(f"{out}/docs"), spark.read.parquet(f"{out}/postings")
 
 
@@ -109,7 +108,7 @@ def index_upsert(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(
     recs = _read(spark, root, "index_records")
     out = work_dir(spark, "index_upsert")
     base_docs = X.current_documents(recs.filter(F.col("updated_at") < F.lit(cut)))
-    X.write_index(base_docs, X.build_postings(base_docs), f"{out}/v1")
+    X.index_documents(base_docs, f"{out}/v1")
     batch = recs.filter(F.col("updated_at") >= F.lit(cut))
     cols = [c for c in batch.columns if c != "record_key"]
     latest = batch.groupBy("record_key").agg(F.max_by(F.struct(*cols), F.struct("updated_at", "body")).alias("_d")) \
@@ -200,7 +199,7 @@ def index_crawled_pages(spark: SparkSession, root: str) -> DataFrame:
     docs = parsed.join(latest.select("response_id", F.col("curl").alias("url"), "segment"), "response_id") \
         .select("url", "title", "text", "segment")
     out = work_dir(spark, "index_crawled_pages")
-    postings = X.text_postings(docs, "title", "url").unionByName(X.text_postings(docs, "text", "url"))
+    postings = X.build_postings(docs, text_fields=("title", "text"), list_fields=(), key="url")
     X.write_index(docs.select("url", "title", "segment"), postings, out, key="url")
     return spark.read.parquet(f"{out}/postings").select("field", "term", "url", F.col("tf").cast("long"),
                                                         F.col("positions").cast("array<int>"))
