@@ -77,11 +77,16 @@ def write_index(docs: DataFrame, postings: DataFrame, out: str, shards: int = 8,
 
 def index_documents(docs: DataFrame, out: str, shards: int = 8, key: str = "record_key") -> None:
     """Write the document table, then the postings built from the written table, then the
-    commit marker; documents are computed once however many fields are indexed."""
+    commit marker; documents are computed once however many fields are indexed.
+
+    Stored documents are hashed into their shards before tokenizing: a document's postings
+    stay in its shard, so the one shuffle moves documents and the tokenizer runs as `shards`
+    parallel tasks however few files the document table has.
+    """
     from driftnet.sources import fs
     docs.write.mode("overwrite").parquet(f"{out}/docs")
-    stored = docs.sparkSession.read.parquet(f"{out}/docs")
-    build_postings(stored, key=key).repartition(shards, key).sortWithinPartitions("field", "term") \
+    stored = docs.sparkSession.read.parquet(f"{out}/docs").repartition(shards, key)
+    build_postings(stored, key=key).sortWithinPartitions("field", "term") \
         .write.mode("overwrite").parquet(f"{out}/postings")
     fs.touch(docs.sparkSession, f"{out}/_COMMITTED")
 
