@@ -13,7 +13,6 @@ shuffle; a hot key (one application holding a large share of rows) is reduced pe
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -235,9 +234,7 @@ def written_periods(df: DataFrame) -> list[dt.datetime]:
 def mark_ready(spark: SparkSession, root: str, frequency: str, periods) -> None:
     """One marker file per period, created after the period's rows are written. A backfill can
     publish hundreds of periods at once, so the markers are created by a few threads."""
-    paths = [f"{root}/_ready/{frequency}/{period_label(p)}.ready" for p in periods]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(lambda path: fs.touch(spark, path), paths))
+    fs.touch_all(spark, [f"{root}/_ready/{frequency}/{period_label(p)}.ready" for p in periods])
 
 
 def ready_periods(spark: SparkSession, root: str, frequency: str) -> set[str]:

@@ -6,6 +6,8 @@ through Spark readers and writers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,12 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def touch_all(spark: SparkSession, paths, threads: int = 8) -> None:
+    """Create many marker files; each is one file-system round trip, so a few threads overlap them."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(lambda path: touch(spark, path), paths))
+
+
 def read_small(spark: SparkSession, path: str) -> str | None:
     """Contents of a small marker file, or None when it is absent."""
     p, fs = _path(spark, path)

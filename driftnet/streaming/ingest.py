@@ -82,8 +82,8 @@ def ready_hours(stream: DataFrame, markers: str, checkpoint: str, grace: str = "
     closed = stamped.groupBy(F.window("event_time", "1 hour")).agg(F.count("*").alias("events"))
 
     def mark(batch: DataFrame, batch_id: int) -> None:
-        for row in batch.select(F.col("window.start").alias("h")).collect():
-            fs.touch(spark, f"{markers}/{row.h.strftime('%Y%m%dT%H')}.ready")
+        hours = [row.h for row in batch.select(F.col("window.start").alias("h")).collect()]
+        fs.touch_all(spark, [f"{markers}/{h.strftime('%Y%m%dT%H')}.ready" for h in hours])
 
     return (closed.writeStream.outputMode("append").foreachBatch(mark)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
