@@ -66,11 +66,33 @@ def build_postings(docs: DataFrame, text_fields=TEXT_FIELDS, list_fields=("tags"
             .select("field", "term", key, F.col("tf").cast("long"), F.col("positions").cast("array<int>")))
 
 
+SHARD = "shard"
+
+
+def _to_shards(df: DataFrame, shards: int, key: str) -> DataFrame:
+    """Rows hashed on the key into a multiple of `shards` partitions, as many as the cluster
+    has cores: a partition's rows all fall in one shard (hash mod n mod shards = hash mod
+    shards), while the work is spread over every core rather than `shards` tasks."""
+    n = shards * max(1, df.sparkSession.sparkContext.defaultParallelism // shards)
+    return df.repartition(n, key)
+
+
+def _write_postings(postings: DataFrame, out: str, shards: int, key: str) -> None:
+    """Postings under out/postings/shard=<hash(key) mod shards>, sorted by (field, term)."""
+    (postings.withColumn(SHARD, F.pmod(F.hash(F.col(key)), F.lit(shards)))
+     .sortWithinPartitions(SHARD, "field", "term")
+     .write.mode("overwrite").partitionBy(SHARD).parquet(f"{out}/postings"))
+
+
+def read_index(spark, out: str) -> tuple[DataFrame, DataFrame]:
+    """(docs, postings) of a written index; the shard folders are layout, not data."""
+    return spark.read.parquet(f"{out}/docs"), spark.read.parquet(f"{out}/postings").drop(SHARD)
+
+
 def write_index(docs: DataFrame, postings: DataFrame, out: str, shards: int = 8, key: str = "record_key") -> None:
-    """Postings in `shards` files hashed by document key, the document table, then a commit marker."""
+    """Postings in `shards` shards hashed by document key, the document table, then a commit marker."""
     from driftnet.sources import fs
-    postings.repartition(shards, key).sortWithinPartitions("field", "term").write.mode("overwrite").parquet(
-        f"{out}/postings")
+    _write_postings(_to_shards(postings, shards, key), out, shards, key)
     docs.write.mode("overwrite").parquet(f"{out}/docs")
     fs.touch(docs.sparkSession, f"{out}/_COMMITTED")
 
@@ -79,15 +101,13 @@ def index_documents(docs: DataFrame, out: str, shards: int = 8, key: str = "reco
     """Write the document table, then the postings built from the written table, then the
     commit marker; documents are computed once however many fields are indexed.
 
-    Stored documents are hashed into their shards before tokenizing: a document's postings
-    stay in its shard, so the one shuffle moves documents and the tokenizer runs as `shards`
-    parallel tasks however few files the document table has.
+    Stored documents are hashed to their shards before tokenizing: a document's postings
+    stay in its partition, so the one shuffle moves documents, not postings.
     """
     from driftnet.sources import fs
     docs.write.mode("overwrite").parquet(f"{out}/docs")
-    stored = docs.sparkSession.read.parquet(f"{out}/docs").repartition(shards, key)
-    build_postings(stored, key=key).sortWithinPartitions("field", "term") \
-        .write.mode("overwrite").parquet(f"{out}/postings")
+    stored = _to_shards(docs.sparkSession.read.parquet(f"{out}/docs"), shards, key)
+    _write_postings(build_postings(stored, key=key), out, shards, key)
     fs.touch(docs.sparkSession, f"{out}/_COMMITTED")
 
 

@@ -38,7 +38,7 @@ def _index(spark: SparkSession, root: str, name: str):
     """Build and write the index of current documents; return (docs, postings) read back."""
     out = work_dir(spark, name)
     X.index_documents(_docs(spark, root), out)
-    return spark.read.parquet(f"{out}/docs"), spark.read.parquet(f"{out}/postings")
+    return X.read_index(spark, out)
 
 
 def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +113,7 @@ def index_upsert(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(
     cols = [c for c in batch.columns if c != "record_key"]
     latest = batch.groupBy("record_key").agg(F.max_by(F.struct(*cols), F.struct("updated_at", "body")).alias("_d")) \
         .select("record_key", "_d.*")
-    docs, postings = X.upsert_documents(spark.read.parquet(f"{out}/v1/docs"), spark.read.parquet(f"{out}/v1/postings"),
+    docs, postings = X.upsert_documents(*X.read_index(spark, f"{out}/v1"),
                                         latest)
     X.write_index(docs, postings, f"{out}/v2")
     return spark.read.parquet(f"{out}/v2/docs").select("record_key", "updated_at", "title")
@@ -201,7 +201,7 @@ def index_crawled_pages(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "index_crawled_pages")
     postings = X.build_postings(docs, text_fields=("title", "text"), list_fields=(), key="url")
     X.write_index(docs.select("url", "title", "segment"), postings, out, key="url")
-    return spark.read.parquet(f"{out}/postings").select("field", "term", "url", F.col("tf").cast("long"),
+    return X.read_index(spark, out)[1].select("field", "term", "url", F.col("tf").cast("long"),
                                                         F.col("positions").cast("array<int>"))
 
 
