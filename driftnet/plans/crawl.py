@@ -164,6 +164,7 @@ def host_politeness_slots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reschedule_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed schedule of fetched and not-modified rows: next fetch = last fetch + interval."""
     return K.reschedule_fixed(_read(spark, root, "crawl_db"))
 
 
@@ -182,10 +183,13 @@ def reschedule_adaptive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reschedule_failed(spark: SparkSession, root: str) -> DataFrame:
+    """Gone pages back off x1.5 (forced refetch beyond the maximum interval); retried fetches
+    try again a day later."""
     return K.reschedule_failed(_read(spark, root, "crawl_db"), MAX_INTERVAL_S)
 
 
 def select_due(spark: SparkSession, root: str) -> DataFrame:
+    """Rows due for refetch now: far-future fetch times pulled back, oversized intervals cut."""
     return K.select_due(_read(spark, root, "crawl_db"), NOW, MAX_INTERVAL_S)
 
 
