@@ -53,6 +53,8 @@ def stream_ready_hours(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "stream_ready_hours")
     b = run_buckets(spark, _events(spark, root), out)
     S.ready_hours(_events(spark, root), f"{out}/ready", f"{out}/checkpoints/ready").awaitTermination()
+    # One marker per closed hour: a folder listing (as any file read does on the driver) whose
+    # size grows with elapsed hours, not with events; reading thousands of tiny files costs more.
     names = [n[:-len(".ready")] for n in fs.list_names(spark, f"{out}/ready") if n.endswith(".ready")]
     ready = spark.createDataFrame([(n,) for n in names], "label string") \
         .select(F.to_timestamp("label", "yyyyMMdd'T'HH").alias("hour"))
