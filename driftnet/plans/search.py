@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from driftnet.functions.urls import canon_url
 from driftnet.operators import html as H
 from driftnet.operators import search as X
+from driftnet.operators.columns import small_side
 from driftnet.operators.crawl import latest_response
 from driftnet.operators.text import segment_all, segment_best, tokenize_latin
 from driftnet.session import use_utc, work_dir
@@ -177,10 +178,13 @@ def highlight_snippets(spark: SparkSession, root: str) -> DataFrame:
     """About 100 characters around the first match of each keyword hit, query terms in <em>."""
     docs, postings = _index(spark, root, "highlight_snippets")
     reqs = _requests(spark, root).filter(F.col("field").isin("title", "body"))
-    hits = X.keyword_search(reqs, postings)
+    # Hits are few next to the documents: store them once, and broadcast them against the
+    # document table when the stored count proves them small, so documents are not shuffled.
+    stored = work_dir(spark, "highlight_snippets_hits")
+    X.keyword_search(reqs, postings).write.parquet(stored)
     terms = X.query_terms(reqs).groupBy("query_id").agg(F.collect_set("term").alias("terms"))
-    j = hits.join(reqs.select("query_id", "field"), "query_id").join(terms, "query_id") \
-        .join(docs.select("record_key", "title", "body"), "record_key")
+    hits = spark.read.parquet(stored).join(reqs.select("query_id", "field"), "query_id").join(terms, "query_id")
+    j = small_side(hits).join(docs.select("record_key", "title", "body"), "record_key")
     j = j.withColumn("text", F.when(F.col("field") == "title", F.col("title")).otherwise(F.col("body")))
     return X.highlight(j, "text", F.col("terms")).select("query_id", "record_key", "field", "snippet")
 
