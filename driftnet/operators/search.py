@@ -268,15 +268,18 @@ def ranked_search(requests: DataFrame, docs: DataFrame, postings: DataFrame, spe
     Document score = best field + tie x the other fields, plus phrase_boost when all query
     terms occur at consecutive title positions. A document must match at least
     ceil(min_match x terms) distinct terms. Ties rank by key. Top-k keeps k per request
-    after a per-task partial limit.
+    after a per-task partial limit (Spark's window group limit).
     """
     n_docs = docs.count()
     qt = requests.select("query_id", "k", F.inline(index_terms(F.col("query_text")))).select("query_id", "k", "term", "pos")
     nterms = qt.groupBy("query_id").agg(F.count_distinct("term").alias("_nt"))
     boosts = F.create_map(*[x for f, b in spec.boosts for x in (F.lit(f), F.lit(b))])
     fields = [f for f, _ in spec.boosts]
-    df_ = postings.filter(F.col("field").isin(fields)).groupBy("field", "term").agg(F.count("*").alias("_df"))
     qterms = small_side(qt.select("query_id", "term").distinct())
+    # Document frequencies of the query terms only: postings are cut to those terms first,
+    # never aggregated whole (one postings row per document, field and term).
+    asked = postings.filter(F.col("field").isin(fields)).join(qterms.select("term").distinct(), "term", "left_semi")
+    df_ = asked.groupBy("field", "term").agg(F.count("*").alias("_df"))
     hits = postings.filter(F.col("field").isin(fields)).join(qterms, "term").join(df_, ["field", "term"])
     hits = hits.withColumn("_s", boosts[F.col("field")] * (1 + F.log("tf")) * F.log(1 + F.lit(n_docs) / F.col("_df")))
     per_field = hits.groupBy("query_id", key, "field").agg(F.sum("_s").alias("_fs"))
@@ -293,8 +296,12 @@ def ranked_search(requests: DataFrame, docs: DataFrame, postings: DataFrame, spe
               .join(phrase, ["query_id", key], "left")
               .withColumn("score", F.col("_best") + spec.tie * (F.col("_sum") - F.col("_best")) + F.coalesce("_ph", F.lit(0.0))))
     ks = requests.select("query_id", F.coalesce("k", F.lit(10)).alias("_k"))
+    # A literal bound (the largest k) lets Spark keep the top rows per request in each task
+    # before the window's shuffle, so a request matching most documents is not sorted whole.
+    max_k = ks.agg(F.max("_k")).first()[0] or 0
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc(key))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).join(ks, "query_id").filter(F.col("rank") <= F.col("_k"))
+    ranked = (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(max_k))
+              .join(ks, "query_id").filter(F.col("rank") <= F.col("_k")))
     return ranked.select("query_id", F.col("rank").cast("int"), key, "score")
 
 
