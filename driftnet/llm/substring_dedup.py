@@ -28,20 +28,25 @@ CHUNKS = "array<struct<digest:binary,start:int,end:int>>"
 GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, np.uint32)
 
 
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Marks the bytes that end a chunk."""
+def chunk_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Marks the bytes that end a chunk. Texts stand between bounds; none depends on the one before it."""
     rolled, width = GEAR[data], 1
     while width < WINDOW:  # doubles the window: two bits of shift for each byte
         rolled[width:] = rolled[width:] + (rolled[:-width] << np.uint32(2 * width))
         width *= 2
     ends = rolled < np.uint32((1 << 32) // CHUNK)
     ends[1:] &= ~ends[:-1]  # repeated characters would end a chunk at each byte
-    cuts = np.concatenate([[0], np.flatnonzero(ends), [len(data)]])
+    whole = np.append((data[1:] & 0xC0) != 0x80, True)  # bytes that end a character
+    ends &= whole
+    starts = bounds[:-1][np.diff(bounds) > 0]
+    for i in range(WINDOW):
+        ends[np.minimum(starts + i, len(data) - 1)] = False
+    ends[np.append(starts[1:], len(data)) - 1] = True
+    cuts = np.append(0, np.flatnonzero(ends) + 1)
     for i in np.flatnonzero(np.diff(cuts) > 8 * CHUNK):
         # Mostly a few words over and over, whose hashes are never small: cut at the lowest one each time.
         gap, middle = rolled[cuts[i]:cuts[i + 1]], (cuts[i + 1] - cuts[i]) // 2
-        ends[cuts[i]:cuts[i + 1]] |= gap == gap[middle:middle + 4 * CHUNK].min()
-    ends[:-1] &= (data[1:] & 0xC0) != 0x80
+        ends[cuts[i]:cuts[i + 1]] |= (gap == gap[middle:middle + 4 * CHUNK].min()) & whole[cuts[i]:cuts[i + 1]]
     return ends
 
 
@@ -51,9 +56,7 @@ def chunks(texts: pa.Array) -> pa.Array:
     for part in text_slices(texts):
         data, bounds = flat_bytes(part)
         if len(data):
-            ends = chunk_ends(data)
-            ends[bounds[1:][np.diff(bounds) > 0] - 1] = True
-            cuts = np.concatenate([[0], np.flatnonzero(ends) + 1])
+            cuts = np.append(0, np.flatnonzero(chunk_ends(data, bounds)) + 1)
         else:
             cuts = np.zeros(1, np.int64)
         raw, at = data.tobytes(), cuts.tolist()
