@@ -31,7 +31,7 @@ from driftnet.llm.shingles import shingles
 from driftnet.llm.tables import documents, stored, text_slices
 
 #: Words in an n-gram; percentage of the union that two sets must share.
-WORDS, PERCENT = 4, 85
+WORDS, PERCENT = 5, 80
 COUNTERS, PART = 1 << 20, 1 << 12
 MOST_SHARED = 8
 #: Work of verifying an n-gram of a candidate, in lookups.
@@ -194,6 +194,12 @@ def alike_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def drop_alike(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The rows of docs without those that are linked to a document with a smaller doc_id, directly or not."""
+    gone = alike_documents(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def alike_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with the class of documents that are nearly the same."""
-    return alike_documents(documents(spark, sf_dir))
+    """Every document with the class of documents that share 85 % of their runs of four words."""
+    return alike_documents(documents(spark, sf_dir), words=4, percent=85)
