@@ -105,12 +105,14 @@ class ToxicWords:
 
 
 def first_of_copies(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Marks the texts that have half of their word pairs, or more, before any other text of the sample."""
+    """Marks the texts that have half of their runs of five words, or more, before any other text of the sample."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    pairs = features[:-1, 0] * FEATURES + features[1:, 0]
-    _, first, place = np.unique(pairs, return_index=True, return_inverse=True)
-    own = text[first[place]] == text[:-1]
-    return np.bincount(text[:-1], own, len(bounds) - 1) >= 0.5 * np.bincount(text[:-1], minlength=len(bounds) - 1)
+    runs = np.zeros(len(features), np.uint64)
+    for i in range(min(5, len(features))):
+        runs[:len(runs) - i] = runs[:len(runs) - i] * np.uint64(0x9E3779B97F4A7C15) + features[i:, 0].astype(np.uint64)
+    _, first, place = np.unique(runs, return_index=True, return_inverse=True)
+    own = text[first[place]] == text
+    return np.bincount(text, own, len(bounds) - 1) >= 0.5 * np.bincount(text, minlength=len(bounds) - 1)
 
 
 def toxic_features(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
