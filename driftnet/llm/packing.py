@@ -16,6 +16,7 @@ Null and empty texts consist of the separator alone. Rows may repeat: each row i
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -33,36 +34,66 @@ SEQUENCE = 4096
 #: Rounds of pricing, step of the weights, and how close to the best a combination must come.
 ROUNDS, STEP, NEAR = 40, 0.2, 0.005
 #: Words whose ids a task remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
+#: Bytes of text whose words are encoded at a time.
+SLICE = 1 << 20
 #: Buckets in which the pieces of a length are numbered, and rows for which there is one more.
 BUCKETS, BUCKET_ROWS = 256, 10_000_000
 
 
-def token_ids(spark: SparkSession, tokenizer: str, separator: int = SEPARATOR) -> Callable[[Column], Column]:
-    """A column function: the ids of a text and the separator, as little-endian unsigned 32-bit numbers.
+class WordIds(dict):
+    """Token ids of words (little-endian unsigned 32-bit numbers), as far as they are remembered."""
+
+    def __init__(self, tokenizer: str) -> None:
+        """tokenizer: content of a tokenizers JSON file with an end-of-word suffix, for which white space parts words."""
+        from tokenizers import Tokenizer
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(tokenizer)["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return found
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words. Those of letters alone go to the tokenizer in one text, which is much faster."""
+        new = [w for w in words if w not in self]
+        stems = [w.decode().rstrip(",.") for w in new]
+        plain = list({s for s in stems if s.isalpha()})
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
+        if len(cuts) != len(plain) + 1:
+            return  # a letter that the tokenizer takes for something else: each word is encoded by itself
+        raw = ids.tobytes()
+        found = {s: raw[a:b] for s, a, b in zip(plain, cuts[:-1], cuts[1:])}
+        for word, stem in zip(new, stems):
+            if stem in found:
+                tail = word[len(stem.encode()):]
+                self[word] = found[stem] + self[tail] if tail else found[stem]
+
+    def encode(self, texts: list[str], end: bytes) -> list[bytes]:
+        parts = [t.encode().split() for t in texts]
+        if len(self) > REMEMBERED:
+            self.clear()
+        self.learn(set().union(*parts))
+        return [b"".join(map(self.__getitem__, p)) + end for p in parts]
+
 
-    tokenizer: content of a tokenizers JSON file whose ids don't depend on what stands beyond white
-    space, so that each word needs to be encoded only once.
-    """
-    shared = spark.sparkContext.broadcast(tokenizer)
-    end = np.array([separator], "<u4").tobytes()
+def token_ids(spark: SparkSession, tokenizer: str, separator: int = SEPARATOR) -> Callable[[Column], Column]:
+    """A column function: the ids of a text and the separator, as little-endian unsigned 32-bit numbers."""
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     @F.arrow_udf("binary")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        from tokenizers import Tokenizer
-        encode = Tokenizer.from_str(shared.value).encode
-        known: dict[bytes, bytes] = {}
-
-        def ids(word: bytes) -> bytes:
-            if (found := known.get(word)) is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known[word] = found = np.array(encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-            return found
-
+        worker = shared.value  # stays with the Python worker, so the words that one task learns serve the next
+        if "words" not in worker:
+            worker["words"] = WordIds(worker["tokenizer"])
+        words, end = worker["words"], np.array([separator], "<u4").tobytes()
         for texts in columns:
-            yield pa.array([b"".join(map(ids, (t or "").encode().split())) + end for part in text_slices(texts) for t in part.to_pylist()], pa.binary())
+            yield pa.array([ids for part in text_slices(texts, SLICE) for ids in words.encode([t or "" for t in part.to_pylist()], end)], pa.binary())
 
     return encoded
 
@@ -124,7 +155,9 @@ def fractional_plan(lengths: np.ndarray, counts: np.ndarray, size: int) -> dict[
 def whole_plan(lengths: np.ndarray, counts: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
     """Combinations and their numbers of uses that place every piece exactly once."""
     left = dict(zip(lengths.tolist(), counts.tolist()))
-    plan = []
+    plan: list[tuple[tuple[int, ...], int]] = []
+    if not left:
+        return plan
 
     def use(chosen: tuple[int, ...], most: float) -> None:
         times = int(min(most, *(left[v] // chosen.count(v) for v in set(chosen))))
