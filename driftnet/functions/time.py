@@ -46,11 +46,15 @@ def week_start(day, start: dt.date) -> Column:
     return F.date_add(F.lit(start), (F.floor(offset / 7) * 7).cast("int"))
 
 
+#: The last millisecond that a timestamp in microseconds can hold.
+LAST_MILLIS = (2**63 - 1) // 1000
+
+
 def epoch_millis_text(text) -> Column:
     """A text of ASCII digits read as epoch milliseconds; anything else gives null."""
     t = _col(text)
-    ok = t.rlike("^[0-9]+$") & (F.length(t) <= 18)
-    return F.when(ok, F.timestamp_millis(t.cast("long")))
+    millis = F.regexp_replace(t, "^0+(?=[0-9])", "").try_cast("long")
+    return F.when(t.rlike(r"^[0-9]+\z") & (millis <= LAST_MILLIS), F.timestamp_millis(millis))
 
 
 # Bucket-path template tags and the datetime pattern each one stands for.

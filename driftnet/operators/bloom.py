@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftnet.operators.columns import small_side
 
 
 def filter_bits(n: int, fpp: float, hashes: int) -> int:
@@ -40,7 +39,7 @@ def might_contain(probes: DataFrame, key: str, bits: DataFrame, m: int, hashes:
     """Adds `maybe_seen`: false means certainly not in the filter's key set."""
     p = probes.select(key, F.explode(_positions(F.col(key), m, hashes)).alias("p"))
     p = p.select(key, (F.col("p") / 64).cast("long").alias("word"), (F.col("p") % 64).cast("int").alias("b"))
-    j = p.join(small_side(bits, max_rows=2_000_000), "word", "left")
+    j = p.join(bits, "word", "left")
     set_ = F.coalesce(F.expr("shiftright(mask, b) & 1") == 1, F.lit(False))
     flags = j.groupBy(key).agg(F.bool_and(set_).alias("maybe_seen"))
     return probes.join(flags, key, "left")

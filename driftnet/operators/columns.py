@@ -1,7 +1,6 @@
 """Column jobs: allow-list bucketing and filtering, union branches, copies, profiles, cleaning.
 
-Allow-lists are small named tables; they join through a broadcast only after their size is
-checked (`small_side`), otherwise through an ordinary shuffle join.
+Allow-lists join like any table: adaptive execution broadcasts them when their real size allows it.
 """
 
 from __future__ import annotations
@@ -12,17 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a join side when it is proven small; leave it to a shuffle join otherwise.
-
-    The check counts at most max_rows + 1 rows, so it stays cheap for large inputs.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def allow_items(allow_lists: DataFrame, name: str, trim: bool = False, lower: bool = True) -> DataFrame:
     """Distinct items of every allow-list row named `name`, split on ';' (column `item`)."""
@@ -37,7 +25,7 @@ def allow_items(allow_lists: DataFrame, name: str, trim: bool = False, lower: bo
 
 def bucket_other(df: DataFrame, col: str, items: DataFrame, out: str) -> DataFrame:
     """Values whose lower case is not a (lower-cased) item become 'other'; listed values keep their case."""
-    listed = small_side(items.select(F.col("item").alias("_item"), F.lit(True).alias("_listed")))
+    listed = items.select(F.col("item").alias("_item"), F.lit(True).alias("_listed"))
     joined = df.join(listed, F.lower(F.col(col)) == F.col("_item"), "left")
     return (joined.withColumn(out, F.when(F.col(col).isNull(), F.lit(None).cast("string"))
                               .when(F.col("_listed"), F.col(col)).otherwise(F.lit("other")))
@@ -46,7 +34,7 @@ def bucket_other(df: DataFrame, col: str, items: DataFrame, out: str) -> DataFra
 
 def filter_allowed(df: DataFrame, col: Column, items: DataFrame) -> DataFrame:
     """Rows whose value, lower-cased, is an item; no list keeps nothing."""
-    listed = small_side(items.select(F.col("item").alias("_item")))
+    listed = items.select(F.col("item").alias("_item"))
     return df.join(listed, F.lower(col) == F.col("_item"), "left_semi")
 
 
@@ -83,13 +71,13 @@ def duplicate_groups(df: DataFrame, id_col: str) -> DataFrame:
     """Groups of rows equal in every column with more than one member: id and copies.
 
     Rows are grouped by their id and a 96-bit fingerprint of all columns (two independent
-    hashes over the columns in groupable form), so the shuffle carries ~20 bytes per row
+    hashes of the row as JSON, which shows where nulls stand), so the shuffle carries ~20 bytes per row
     instead of the whole row; rows with equal fingerprints and ids are equal rows. Partial
     aggregation counts copies per task first, so a group holding a large share of all rows
     costs no more than any other.
     """
-    cols = comparable(df)
-    fp = [F.xxhash64(*cols).alias("_h1"), F.hash(F.lit(0x2545F491), *cols).alias("_h2")]
+    row = F.to_json(F.struct(*comparable(df)), {"ignoreNullFields": "false"})
+    fp = [F.xxhash64(row).alias("_h1"), F.hash(F.lit(0x2545F491), row).alias("_h2")]
     return (df.select(F.col(id_col), *fp).groupBy(id_col, "_h1", "_h2").agg(F.count("*").alias("copies"))
             .filter(F.col("copies") > 1).select(id_col, F.col("copies").cast("long")))
 

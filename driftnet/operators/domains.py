@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftnet.functions.urls import is_ipv4, url_host, url_path
-from driftnet.operators.columns import small_side
 
 
 def suffix_table(spark: SparkSession, suffixes: list[str]) -> DataFrame:
@@ -30,7 +29,7 @@ def longest_suffix(df: DataFrame, host: str, suffixes: DataFrame, out: str = "su
     """
     hosts = df.select(F.col(host).alias("_host")).filter(F.col("_host").isNotNull()).distinct()
     tails = hosts.select("_host", F.explode(host_suffixes(F.col("_host"))).alias("_tail"))
-    hits = tails.join(small_side(suffixes.select(F.col("suffix").alias("_tail"))), "_tail")
+    hits = tails.join(suffixes.select(F.col("suffix").alias("_tail")), "_tail")
     best = hits.groupBy("_host").agg(F.max_by("_tail", F.length("_tail")).alias(out))
     return df.join(best, F.col(host) == F.col("_host"), "left").drop("_host")
 

@@ -98,6 +98,7 @@ class PageWalker(HTMLParser):
         self.meta_name: dict[str, str] = {}
         self.meta_equiv: dict[str, str] = {}
         self.base: str | None = None
+        self.head_base: str | None = None  # page metadata counts in the head only
         self.links: list[tuple[str, str, int | None]] = []  # (kind, href, anchor index)
         self.anchors: list[list[str]] = []
         self._open_a: list[int] = []
@@ -131,8 +132,10 @@ class PageWalker(HTMLParser):
                 self.meta_name[a["name"].lower()] = a.get("content", "")
             if "http-equiv" in a:
                 self.meta_equiv[a["http-equiv"].lower()] = a.get("content", "")
-        if tag == "base" and self.base is None and "href" in a:
-            self.base = a["href"]
+        if tag == "base" and "href" in a:
+            self.base = self.base if self.base is not None else a["href"]
+            if self.in_head and self.head_base is None:
+                self.head_base = a["href"]
         kind, idx = None, None
         if tag in ("a", "area", "link") and "href" in a:
             if tag == "a":
@@ -233,7 +236,7 @@ def analyze_page(url: str, headers, content: bytes, full: bool = True) -> dict:
     if ref:
         m = re.match(r"\s*(\d+)\s*(?:[;,]\s*(?:url\s*=\s*)?['\"]?([^'\"]*)['\"]?)?", ref, re.I)
         if m:
-            refresh_s = int(m.group(1)) if len(m.group(1)) < 10 else None
+            refresh_s = int(m.group(1)) if int(m.group(1)) < 2**31 else None
             target = (m.group(2) or "").strip()
             refresh_url = urljoin(url, target) if target else None
     base = urljoin(url, jtrim(w.base)) if w.base else url
@@ -254,7 +257,7 @@ def analyze_page(url: str, headers, content: bytes, full: bool = True) -> dict:
         "title": w.title, "text": " ".join(w.texts),
         "noindex": noindex, "nofollow": nofollow, "noarchive": "noarchive" in robots,
         "no_cache": w.meta_equiv.get("pragma", "").strip().lower() == "no-cache",
-        "refresh_s": refresh_s, "refresh_url": refresh_url, "base_url": w.base,
+        "refresh_s": refresh_s, "refresh_url": refresh_url, "base_url": w.head_base,
         "description": w.meta_name.get("description"), "links": links,
         "heading": "\n".join(heads) if heads else None,
         "price": jtrim("".join(w.price[0])) if w.price else None,

@@ -211,19 +211,21 @@ def period_label(ts: dt.datetime) -> str:
     return ts.strftime("%Y%m%dT%H%M")
 
 
-def write_periods(df: DataFrame, root: str, frequency: str) -> None:
+def write_periods(df: DataFrame, root: str, frequency: str, periods: list[dt.datetime] | None = None) -> None:
     """Write rows of one frequency into (frequency, day) folders, replacing only the days present.
 
-    Hours stay a sorted column inside their day's folder, so an hour filter prunes row groups
-    while a month of hourly state is ~30 folders rather than ~720. A rebalance on the day keeps
-    one day in few files without fixing a partition count.
+    `periods` names those that were computed: their days are replaced too where nothing is left to
+    write, by a row without period that readers skip. Hours stay a sorted column inside their day's
+    folder, so an hour filter prunes row groups while a month of hourly state is ~30 folders rather
+    than ~720. A rebalance on the day keeps one day in few files without fixing a partition count.
     """
-    (df.withColumn("frequency", F.lit(frequency))
-       .withColumn("day", F.to_date(F.col(PERIOD)))
-       .hint("rebalance", "frequency", "day")
-       .sortWithinPartitions("frequency", "day", PERIOD)
+    df = df.withColumn("day", F.to_date(F.col(PERIOD)))
+    if periods:
+        days = df.sparkSession.createDataFrame([(d,) for d in sorted({p.date() for p in periods})], "day date")
+        df = df.unionByName(days, allowMissingColumns=True)
+    (df.hint("rebalance", "day").sortWithinPartitions("day", PERIOD)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("frequency", "day").parquet(root))
+       .partitionBy("day").parquet(f"{root}/frequency={frequency}"))
 
 
 def written_periods(df: DataFrame) -> list[dt.datetime]:
@@ -243,7 +245,7 @@ def ready_periods(spark: SparkSession, root: str, frequency: str) -> set[str]:
 
 def read_periods(spark: SparkSession, root: str, frequency: str, periods=None) -> DataFrame:
     """Stored rows of one frequency, optionally limited to some periods (pruned by day folder)."""
-    df = spark.read.parquet(root).filter(F.col("frequency") == frequency)
+    df = spark.read.option("basePath", root).parquet(f"{root}/frequency={frequency}").filter(F.col(PERIOD).isNotNull())
     if periods is not None:
         periods = list(periods)
         df = df.filter(F.col("day").isin(sorted({p.date() for p in periods})))

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftnet.operators.columns import small_side
 from driftnet.operators.text import POSTINGS, index_terms, text_postings_of, tokenize_latin
 
 TEXT_FIELDS = ("title", "body")
@@ -234,7 +233,7 @@ def keyword_search(requests: DataFrame, postings: DataFrame, key: str = "record_
     need = qt.groupBy("query_id").agg(F.count_distinct(F.struct(F.coalesce("phrase", F.lit(-1)).alias("p"),
                                                               F.when(F.col("phrase").isNull(), F.col("term")).alias("t")))
                                       .alias("_need"))
-    hits = postings.join(small_side(qt.select("query_id", "field", "term", "phrase", "offset")), ["field", "term"])
+    hits = postings.join(qt.select("query_id", "field", "term", "phrase", "offset"), ["field", "term"])
     plain = hits.filter(F.col("phrase").isNull()).select("query_id", key, F.lit(-1).alias("p"), F.col("term").alias("t"))
     ph = hits.filter(F.col("phrase").isNotNull()).select("query_id", key, "phrase", "term", "offset",
                                                          F.explode("positions").alias("_p"))
@@ -275,7 +274,7 @@ def ranked_search(requests: DataFrame, docs: DataFrame, postings: DataFrame, spe
     nterms = qt.groupBy("query_id").agg(F.count_distinct("term").alias("_nt"))
     boosts = F.create_map(*[x for f, b in spec.boosts for x in (F.lit(f), F.lit(b))])
     fields = [f for f, _ in spec.boosts]
-    qterms = small_side(qt.select("query_id", "term").distinct())
+    qterms = qt.select("query_id", "term").distinct()
     # Document frequencies of the query terms only: postings are cut to those terms first,
     # never aggregated whole (one postings row per document, field and term).
     asked = postings.filter(F.col("field").isin(fields)).join(qterms.select("term").distinct(), "term", "left_semi")

@@ -82,9 +82,9 @@ def clean_session_fields(spark: SparkSession, root: str) -> DataFrame:
     s = _read(spark, root, "sessions").select("record_id", "os_sys", "cver", "url", "stime", "timings",
                                               "duration_ms").dropDuplicates(["record_id"])
     os_clean = F.lower(F.trim("os_sys"))
-    query = F.substring_index(F.col("url"), "?", -1)
-    has_query = F.col("url").contains("?")
-    q_raw = F.when(has_query & query.rlike("(^|&)q="), F.regexp_extract(query, "(?:^|&)q=([^&]*)", 1))
+    # The query starts at the first '?' and ends at the fragment.
+    query = F.regexp_extract(F.substring_index("url", "#", 1), r"(?s)^[^?]*\?(.*)\z", 1)
+    q_raw = F.when(query.rlike("(^|&)q="), F.regexp_extract(query, "(?:^|&)q=([^&]*)", 1))
     stime = F.substring("stime", 1, 19)
     stime_ts = F.when(stime.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
                       F.try_to_timestamp(stime, F.lit("yyyy-MM-dd HH:mm:ss")))

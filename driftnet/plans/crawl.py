@@ -99,7 +99,7 @@ def crawl_generate(spark: SparkSession, root: str) -> DataFrame:
     db = _read(spark, root, "crawl_db")
     out = work_dir(spark, "crawl_generate")
     assigned = K.assign_segments(K.select_frontier(db, NOW).select("url"), SEED, 1000, 4)
-    (assigned.repartition("segment", "fetcher").sortWithinPartitions("url")
+    (assigned.repartition("segment", "fetcher").sortWithinPartitions("segment", "fetcher", "url")
      .write.partitionBy("segment", "fetcher").parquet(f"{out}/crawl_generate"))
     lists = spark.read.parquet(f"{out}/crawl_generate")
     CrawlStore(spark, f"{out}/crawl_db").install(K.lease(db, lists, NOW))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftnet.operators import bloom
-from driftnet.operators.columns import small_side, union_branch
+from driftnet.operators.columns import union_branch
 from driftnet.session import use_utc, work_dir
 from driftnet.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def dictionary_encode_procs(spark: SparkSession, root: str) -> DataFrame:
     proc = F.when(branch == "perf", F.col("perf.proc")).when(branch == "proc", F.col("proc.proc")) \
         .otherwise(F.col("request.proc"))
     rows = logs.filter(branch.isin("perf", "proc", "request")).select("log_id", F.lower(F.trim(proc)).alias("item"))
-    codes = small_side(dictionary(_read(spark, root, "allow_lists"), "component"))
+    codes = dictionary(_read(spark, root, "allow_lists"), "component")
     return rows.join(codes, "item", "left").select("log_id", "code")
 
 

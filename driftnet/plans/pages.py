@@ -182,10 +182,10 @@ def crawl_rounds(spark: SparkSession, root: str) -> DataFrame:
     return final.select("url", "status")
 
 
-def fetch_and_parse_fused(spark: SparkSession, root: str, max_depth: int = 10) -> DataFrame:
+def fetch_and_parse_fused(spark: SparkSession, root: str) -> DataFrame:
     """Fetch the frontier and parse it in the same pass; links of pages whose crawl hints say
-    `fetch_right_now=true` are fetched in the same round (following such links further, to at
-    most `max_depth` hops), skipping URLs already visited this round. One row per fetched URL
+    `fetch_right_now=true` are fetched in the same round, and so on until no such link
+    is left, skipping URLs already visited this round. One row per fetched URL
     with its hop depth (0 for the frontier)."""
     pages = _read(spark, root, "fetched_pages")
     db = K.normalize_db(_read(spark, root, "crawl_db")).drop("raw_url")
@@ -196,7 +196,7 @@ def fetch_and_parse_fused(spark: SparkSession, root: str, max_depth: int = 10) -
     level.write.parquet(f"{out}/depth=0")
     visited = spark.read.parquet(f"{out}/depth=0").select("url")
     depth = 0
-    while depth < max_depth:
+    while True:
         cur = spark.read.parquet(f"{out}/depth={depth}")
         ok = pages.join(cur.filter(F.col("status") == "fetch_success").select("response_id"), "response_id", "left_semi")
         flagged = ok.filter(F.lower(F.col("extend")["fetch_right_now"]) == "true")

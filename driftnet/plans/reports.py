@@ -9,6 +9,7 @@ distinct user counts are exact at every grain.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,26 +275,38 @@ def scheduled_run(spark: SparkSession, events: DataFrame, spec: R.ReportSpec, ou
             state = R.merge_state(finer_state.withColumn("_p", bucket)
                                   .filter(F.col("_p").isin([F.lit(p) for p in todo])).drop("_p"),
                                   spec, bucket)
-        R.write_periods(state, state_root, grain)
+        R.write_periods(state, state_root, grain, todo)
         stored = R.read_periods(spark, state_root, grain, todo)
         report = R.finalize(stored, spec)
-        R.write_periods(report, report_root, grain)
+        R.write_periods(report, report_root, grain, todo)
         R.mark_ready(spark, state_root, grain, todo)
         R.mark_ready(spark, report_root, grain, todo)
         written.append(R.read_periods(spark, report_root, grain, todo).withColumn("frequency", F.lit(grain)))
     if not written:
         return spark.createDataFrame([], "frequency string, period_start timestamp, appid string, "
                                          "events bigint, active_users bigint")
-    from functools import reduce
     allw = reduce(lambda a, b: a.unionByName(b), written)
     return allw.select("frequency", R.PERIOD, "appid", "events", "active_users")
 
 
+#: Reports that scheduled runs know by name.
+SCHEDULED = {ACTIVITY.name: ACTIVITY}
+
+
+def scheduled_runs(spark: SparkSession, events: DataFrame, names: list[str], out: str, start: dt.datetime,
+                   frequency: str, force: bool = False) -> DataFrame:
+    """Run the named reports for one scheduled period, each in its own folder; `report` tells their rows apart."""
+    if unknown := sorted(set(names) - set(SCHEDULED)):
+        raise ValueError(f"unknown reports: {', '.join(unknown)}")
+    runs = [scheduled_run(spark, events, SCHEDULED[n], f"{out}/{n}", start, frequency, force).withColumn("report", F.lit(n)) for n in names]
+    return reduce(DataFrame.unionByName, runs)
+
+
 def scheduled_report_run(spark: SparkSession, root: str) -> DataFrame:
     """The weekly run starting 2026-03-01 00:00 UTC with no earlier output: hours, days and the week."""
     sessions = _sessions(spark, root)
     out = work_dir(spark, "scheduled_report_run")
-    return scheduled_run(spark, sessions, ACTIVITY, out, dt.datetime(2026, 3, 1, tzinfo=UTC), "weekly", force=False)
+    return scheduled_runs(spark, sessions, [ACTIVITY.name], out, dt.datetime(2026, 3, 1, tzinfo=UTC), "weekly").drop("report")
 
 
 # ----------------------------------------------------------------------------------------
@@ -311,6 +324,7 @@ def report_export(spark: SparkSession, rows: DataFrame, target: str, exceptions:
     accepted ones for periods not yet exported (forced: replace those periods), and write
     rejects with their context and error text to the exception table."""
     from driftnet.sources import sinks
+    rows = sinks.new_periods(rows, target, "timestamp", force, spark, fmt, options)
     good, bad = sinks.quarantine(rows, not_null=["os_sys"], max_bytes={"os_sys": 8})
     bad.withColumn("table", F.lit("ByOsDaily")).write.mode("append").parquet(exceptions)
     return sinks.export_table(good, target, "timestamp", force, spark, fmt=fmt, options=options)

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftnet.functions.urls import canon_url
 from driftnet.operators import html as H
 from driftnet.operators import search as X
-from driftnet.operators.columns import small_side
 from driftnet.operators.crawl import latest_response
 from driftnet.operators.text import segment_all, segment_best, tokenize_latin
 from driftnet.session import use_utc, work_dir
@@ -42,10 +41,17 @@ def _index(spark: SparkSession, root: str, name: str):
     return X.read_index(spark, out)
 
 
+def decimal_text(number: Column) -> Column:
+    """A double as plain decimal text, without an exponent where 18 decimals can hold it."""
+    text = number.cast("string")
+    plain = F.regexp_replace(number.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+\z", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
     """Current documents as typed search fields: text, multi-valued tags, map keys, numbers, dates."""
     d = _docs(spark, root)
-    num = lambda c: F.when(F.col(c).isNotNull() & ~F.isnan(c), F.col(c).cast("string"))
+    num = lambda c: F.when(F.col(c).isNotNull() & ~F.isnan(c), decimal_text(F.col(c)))
     c19 = F.substring("created", 1, 19)
     created = F.coalesce(
         F.when(c19.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.try_to_timestamp(c19, F.lit("yyyy-MM-dd HH:mm:ss"))),
@@ -184,7 +190,7 @@ def highlight_snippets(spark: SparkSession, root: str) -> DataFrame:
     X.keyword_search(reqs, postings).write.parquet(stored)
     terms = X.query_terms(reqs).groupBy("query_id").agg(F.collect_set("term").alias("terms"))
     hits = spark.read.parquet(stored).join(reqs.select("query_id", "field"), "query_id").join(terms, "query_id")
-    j = small_side(hits).join(docs.select("record_key", "title", "body"), "record_key")
+    j = hits.join(docs.select("record_key", "title", "body"), "record_key")
     j = j.withColumn("text", F.when(F.col("field") == "title", F.col("title")).otherwise(F.col("body")))
     return X.highlight(j, "text", F.col("terms")).select("query_id", "record_key", "field", "snippet")
 

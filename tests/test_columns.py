@@ -35,9 +35,10 @@ def test_odd_rows_match_sql(spark, folder):
 
 
 def _q(url):
-    if url is None or "?" not in url:
+    url = (url or "").split("#")[0]
+    if "?" not in url:
         return None
-    query = url.split("?")[-1]
+    query = url.split("?", 1)[1]
     for part in query.split("&"):
         if part.startswith("q="):
             raw = part[2:]
@@ -84,3 +85,16 @@ def test_export_json_records_round_trip(spark, sf001):
     for r in rows:
         want = {k: clean(v) for k, v in r.items() if v is not None}
         assert got[r["log_id"]] == want
+
+
+def test_epoch_text_of_any_length(spark):
+    from driftnet.functions.time import epoch_millis_text
+    rows = spark.createDataFrame([("1772323200000",), ("0" * 30 + "1772323200000",), ("9" * 25,), ("12\n",), ("x",), (None,)], "t string")
+    got = [r[0] for r in rows.select(epoch_millis_text("t").cast("long")).collect()]
+    assert got == [1772323200, 1772323200, None, None, None, None]
+
+
+def test_rows_that_differ_in_where_nulls_stand_are_no_copies(spark):
+    from driftnet.operators.columns import duplicate_groups
+    rows = [(1, "x", None), (1, None, "x"), (2, "y", None), (2, "y", None)]
+    assert duplicate_groups(spark.createDataFrame(rows, "id long, a string, b string"), "id").collect() == [(2, 2)]

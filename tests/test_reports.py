@@ -1,3 +1,6 @@
+import datetime as dt
+
+import pyarrow.parquet as pq
 import pytest
 
 from driftnet.plans import reports as P
@@ -39,4 +42,26 @@ def test_export_skips_exported_periods_unless_forced(spark, sf001):
     assert again.count() == 0 and spark.read.parquet(f"{out}/t").first().events == 3
     P.report_export(spark, rows.withColumn("events", F.lit(9).cast("long")), f"{out}/t", f"{out}/x", force=True)
     assert [r.events for r in spark.read.parquet(f"{out}/t").collect()] == [9]
-    assert spark.read.parquet(f"{out}/x").count() == 6
+    assert spark.read.parquet(f"{out}/x").count() == 5  # 2, then the null key's period again, then 2 forced
+
+
+def test_scheduled_reports_are_safe_to_rerun(spark, tmp_path):
+    """A week without input gives no rows; a forced rerun drops days whose input has gone; hours are sorted on disk."""
+    utc, out = dt.timezone.utc, str(tmp_path / "reports")
+    start = dt.datetime(2026, 3, 1, tzinfo=utc)
+    at = [start + dt.timedelta(hours=7 * i % 72) for i in range(60)]
+    events = spark.createDataFrame([(i, "app", f"u{i % 7}", 0, 10, 5, t) for i, t in enumerate(at)],
+                                   "record_id long, appid string, uid string, ret int, duration_ms long, bytes_up long, ts timestamp")
+    run = lambda rows, week=start, **more: P.scheduled_runs(spark, rows, ["activity"], out, week, "weekly", **more)
+    assert run(events, start + dt.timedelta(days=7)).count() == 0
+    assert run(events).where("frequency = 'weekly'").first().events == 60
+    assert run(events).count() == 0
+    left = events.where("ts < '2026-03-02' or ts >= '2026-03-03'")
+    assert run(left, force=True).where("frequency = 'weekly'").first().events == left.count() < 60
+    stored = spark.read.parquet(f"{out}/activity/report/frequency=daily").where("period_start is not null")
+    assert stored.where("day = '2026-03-02'").count() == 0
+    for path in (tmp_path / "reports/activity/state/frequency=hourly").rglob("*.parquet"):
+        hours = pq.read_table(path, columns=["period_start"]).column(0).to_pylist()
+        assert [h for h in hours if h] == sorted(h for h in hours if h)
+    with pytest.raises(ValueError, match="unknown reports"):
+        P.scheduled_runs(spark, events, ["nothing"], out, start, "weekly")
