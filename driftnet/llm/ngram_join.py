@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from driftnet.llm.graphs import components, roots, whole_groups
 from driftnet.llm.shingles import shingles
-from driftnet.llm.tables import documents, stored, text_slices
+from driftnet.llm.tables import checked_broadcast, documents, stored, text_slices
 
 #: Words in an n-gram; percentage of the union that two sets must share.
 WORDS, PERCENT = 5, 80
@@ -164,8 +164,8 @@ def alike_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int) ->
     groups = components(met.where(F.col("n") > FEW).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     groups = stored(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "groups")
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(groups.select("doc_id")).distinct()
-    sets = stored(full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), words), "sets")
+    wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(groups.select("doc_id")).distinct(), "candidate-ids")
+    sets = stored(full_sets(docs.select("doc_id", "text").join(checked_broadcast(wanted), "doc_id", "left_semi"), words), "sets")
 
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in ("a", "b"))
     verified = (pairs.join(left, "a").join(right, "b")
@@ -196,8 +196,8 @@ def alike_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 def drop_alike(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of docs without those that are linked to a document with a smaller doc_id, directly or not."""
-    gone = alike_documents(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = stored(alike_documents(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(checked_broadcast(gone), "doc_id", "left_anti").select(docs.columns)
 
 
 def alike_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

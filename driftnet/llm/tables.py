@@ -29,6 +29,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Ids that may be broadcast; as a lookup table they take about 32 MB.
+FEW_IDS = 1_000_000
+
+
+def checked_broadcast(ids: DataFrame) -> DataFrame:
+    """Broadcast a stored table of ids if it is small, so that the texts it selects needn't be shuffled."""
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
 def row_of(df: DataFrame) -> Column:
     """The whole row as one struct, so that working columns can't clash with the columns of df."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])
