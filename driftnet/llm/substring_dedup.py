@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftnet.llm.tables import documents, flat_bytes, text_slices
+from driftnet.llm.tables import documents, flat_bytes, stored, text_slices
 
 #: Mean size of a chunk, the bytes that its end depends on, and the size of the shortest span.
-CHUNK, WINDOW, SHORTEST = 32, 16, 90
-CHUNKS = "array<struct<digest:binary,start:int,end:int>>"
+CHUNK, WINDOW, SHORTEST = 24, 16, 90
+CHUNKS = "array<struct<digest:long,start:int,end:int>>"
 GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, np.uint32)
 
 
@@ -60,12 +60,12 @@ def chunks(texts: pa.Array) -> pa.Array:
         else:
             cuts = np.zeros(1, np.int64)
         raw, at = data.tobytes(), cuts.tolist()
-        digests = [hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(at[:-1], at[1:])]
+        digests = np.frombuffer(b"".join(hashlib.blake2b(raw[a:b], digest_size=8).digest() for a, b in zip(at[:-1], at[1:])), np.int64)
         first = np.searchsorted(cuts, bounds)
         base = np.repeat(bounds[:-1], np.diff(first))
-        rows = pa.StructArray.from_arrays([pa.array(digests, pa.binary()), pa.array((cuts[:-1] - base).astype(np.int32)), pa.array((cuts[1:] - base).astype(np.int32))], names=["digest", "start", "end"])
+        rows = pa.StructArray.from_arrays([pa.array(digests), pa.array((cuts[:-1] - base).astype(np.int32)), pa.array((cuts[1:] - base).astype(np.int32))], names=["digest", "start", "end"])
         out.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), rows))
-    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([("digest", pa.binary()), ("start", pa.int32()), ("end", pa.int32())])))
+    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([("digest", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])))
 
 
 def shared_chunks(docs: DataFrame) -> DataFrame:
@@ -73,20 +73,26 @@ def shared_chunks(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.inline(F.arrow_udf(chunks, CHUNKS)("text")))
     owners = (rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
               .where("first_id < last_id").select("digest", "first_id"))
-    return rows.join(owners, "digest").select("doc_id", "start", "end", "first_id")
+    # The chunks of a passage that many documents share are split among tasks only where the join starts from tables.
+    return rows.join(stored(owners, "shared-chunks"), "digest").select("doc_id", "start", "end", "first_id")
 
 
 def shared_spans(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """doc_id, start, end, first_id, repeated and kept of each shared passage.
 
-    repeated lists the parts (start, end) that another document keeps; kept says that there are none.
+    repeated lists the parts (start, end), again of `shortest` bytes or more, that other documents
+    keep; kept says that there are none.
     """
-    order = Window.partitionBy("doc_id").orderBy("start")
-    new_run = F.coalesce(F.lag("end").over(order) != F.col("start"), F.lit(True)).cast("int")
-    elsewhere = F.when(F.col("doc_id") != F.col("first_id"), F.struct("start", "end"))
-    return (shared_chunks(docs).withColumn("new_run", new_run).withColumn("run", F.sum("new_run").over(order))
-            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"),
-                                          F.array_sort(F.collect_list(elsewhere)).alias("repeated"))
+    order, own = Window.partitionBy("doc_id").orderBy("start"), F.col("doc_id") == F.col("first_id")
+    new_run = F.coalesce(F.lag("end").over(order) != F.col("start"), F.lit(True))
+    new_part = new_run | (F.lag("own").over(order) != F.col("own"))
+    parts = (shared_chunks(docs).withColumn("own", own)
+             .withColumns({"new_run": new_run.cast("int"), "new_part": new_part.cast("int")})
+             .withColumns({"run": F.sum("new_run").over(order), "part": F.sum("new_part").over(order)})
+             .groupBy("doc_id", "run", "part", "own").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id")))
+    elsewhere = F.when(~F.col("own") & (F.col("end") - F.col("start") >= shortest), F.struct("start", "end"))
+    return (parts.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"),
+                                               F.array_sort(F.collect_list(elsewhere)).alias("repeated"))
             .where(F.col("end") - F.col("start") >= shortest).drop("run").withColumn("kept", F.size("repeated") == 0))
 
 
