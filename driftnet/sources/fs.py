@@ -58,6 +58,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where they are missing."""
+    p, fs = _path(spark, path)
+    fs.mkdirs(p)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     p, fs = _path(spark, src)
     q, _ = _path(spark, dst)

@@ -135,25 +135,28 @@ def rolled(stream: DataFrame, root: str, checkpoint: str, rows: int = 100_000, b
     """Roll output files by event count (and approximately by size), moving closed files from
     current/ to stable/.
 
-    Each batch is written to current/batch=<id>; a file is closed when its batch commits and
-    then moved to stable/. `interval` triggers batches by time, so files also roll by age and
-    an idle stream leaves no file open.
+    Each batch is written to current/batch=<id>; when its files are closed, the folder moves to
+    stable/ as a whole. A replayed batch that has moved already is left alone, so no event is kept
+    twice. `interval` triggers batches by time, so files also roll by age and an idle stream
+    leaves no file open.
     """
     spark = stream.sparkSession
 
     def roll(batch: DataFrame, batch_id: int) -> None:
+        cur, closed = f"{root}/current/batch={batch_id}", f"{root}/stable/batch={batch_id}"
+        if fs.exists(spark, closed):
+            return
         limit = rows
         if bytes_ > 0:
             est = max(1, int(batch.select(F.avg(F.length("body")).alias("b")).first().b or 1) + 64)
             limit = min(limit, max(1, bytes_ // est)) if limit > 0 else max(1, bytes_ // est)
-        cur = f"{root}/current/batch={batch_id}"
         w = batch.write.mode("overwrite")
         if limit > 0:
             w = w.option("maxRecordsPerFile", limit)
         w.parquet(cur)
-        for name in fs.list_names(spark, cur):
-            if name.endswith(".parquet"):
-                fs.rename(spark, f"{cur}/{name}", f"{root}/stable/batch={batch_id}-{name}")
+        fs.make_folder(spark, f"{root}/stable")
+        if not fs.rename(spark, cur, closed):
+            raise OSError(f"could not move {cur} to {closed}")
 
     w = stream.writeStream.foreachBatch(roll).option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=interval) if interval else w.trigger(availableNow=True)
