@@ -54,14 +54,17 @@ def frequent_words(counts: DataFrame, most: int) -> pd.DataFrame:
 
 
 def pairs_of(spark: SparkSession, vocabulary: np.ndarray) -> Callable:
-    """A column function: the different word pairs of a text and how often each occurs."""
+    """A column function: the different word pairs of a text, each with its number above 2 * BITS bits.
+
+    One number for both makes the rows of the join a quarter smaller.
+    """
     order = np.argsort(vocabulary)
     shared = spark.sparkContext.broadcast((vocabulary[order], order + 2))
 
-    @F.arrow_udf("array<struct<pair:long,n:int>>")
+    @F.arrow_udf("array<long>")
     def pairs(texts: pa.Array) -> pa.Array:
         known, numbers = shared.value
-        found, counts, sizes = [], [], [0]
+        found, sizes = [], [0]
         for part in text_slices(texts):
             hashes, bounds = words(part)
             hashes = hashes.view(np.int64)
@@ -72,35 +75,31 @@ def pairs_of(spark: SparkSession, vocabulary: np.ndarray) -> Callable:
             both = before << BITS | ids
             for a, b in zip(bounds[:-1], bounds[1:]):
                 pair, n = np.unique(both[a:b], return_counts=True)
-                found.append(pair)
-                counts.append(n)
+                found.append(n << 2 * BITS | pair)
                 sizes.append(len(pair))
-        rows = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (found, counts)]
-        rows = pa.StructArray.from_arrays([pa.array(rows[0], pa.int64()), pa.array(rows[1].astype(np.int32))], names=["pair", "n"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), rows)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
 
     return pairs
 
 
 def score_documents(docs: DataFrame, most: int = VOCABULARY) -> DataFrame:
-    """doc_id, n_words, n_backed_off (words whose pair no other document has) and score of each row of docs."""
+    """doc_id, n_words and score of each row of docs."""
     spark, vocabulary = docs.sparkSession, frequent_words(stored(word_counts(docs), "word-counts"), most)
-    pairs = docs.select("doc_id", F.inline(pairs_of(spark, vocabulary["word"].to_numpy()[2:])("text")))
-    shared = (pairs.groupBy("pair").agg(F.sum("n").alias("all"), F.count("*").alias("texts"))
-              .where("texts > 1").select("pair", "all"))
+    pairs = docs.select("doc_id", F.explode(pairs_of(spark, vocabulary["word"].to_numpy()[2:])("text")).alias("counted"))
+    pair, n = F.col("counted").bitwiseAND(F.lit((1 << 2 * BITS) - 1)), F.shiftright("counted", 2 * BITS)
+    shared = pairs.groupBy(pair.alias("pair")).agg(F.sum(n).alias("all")).where("all > 1")
     # Two small tables of VOCABULARY rows: the words before, and the words that are scored.
     known = spark.createDataFrame(pa.Table.from_pandas(vocabulary[["id", "n", "share"]]))
     before = F.broadcast(known.select(F.col("id").alias("first"), F.log("n").alias("log_before")))
     scored = F.broadcast(known.select(F.col("id").alias("second"), F.log(BACKOFF * F.col("share")).alias("log_alone")))
-    others = F.col("all") - F.col("n")
-    rows = (pairs.join(shared, "pair", "left")
-            .withColumns({"first": F.shiftright("pair", BITS), "second": F.col("pair").bitwiseAND(F.lit((1 << BITS) - 1).cast("long"))})
-            .join(before, "first").join(scored, "second"))
+    others = F.col("all") - n
+    rows = (pairs.join(shared, pair == F.col("pair"), "left")
+            .join(before, F.shiftright(pair, BITS) == F.col("first")).join(scored, pair.bitwiseAND(F.lit((1 << BITS) - 1).cast("long")) == F.col("second")))
     sums = rows.groupBy("doc_id").agg(
-        F.sum("n").alias("n_words"), F.sum(F.when(others > 0, 0).otherwise(F.col("n"))).alias("n_backed_off"),
-        F.sum(F.col("n") * F.when(others > 0, F.log(others) - F.col("log_before")).otherwise(F.col("log_alone"))).alias("sum"))
+        F.sum(n).alias("n_words"),
+        F.sum(n * F.when(others > 0, F.log(others) - F.col("log_before")).otherwise(F.col("log_alone"))).alias("sum"))
     return (docs.select("doc_id").join(sums, "doc_id", "left")
-            .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("n_backed_off", F.lit(0)).alias("n_backed_off"), (F.col("sum") / F.col("n_words")).alias("score")))
+            .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("score")))
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
