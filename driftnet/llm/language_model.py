@@ -4,102 +4,101 @@ A word scores as the share of its predecessor's occurrences that it follows. Whe
 has the pair, it scores BACKOFF times its own share of all words. A document's score is the mean
 logarithm over its words: text unlike the rest of the corpus scores low.
 
-The VOCABULARY most frequent words have numbers, which fit into a table that is broadcast; all others
-count together as one unknown word. Pairs are counted over the whole corpus in tables that are
-partitioned by hash, and joined to each document's pairs. A document brings a pair once, with its
-number, so the most frequent pair has no more rows than there are documents; the join may split it.
+All words and pairs count, however rare, as 64-bit hashes. Documents are stored in blocks of about
+BLOCK words, and each block asks once how often the corpus has its different words and pairs.
 
 A document's own pairs don't speak for it. Words are parted by white space, A-Z in lower case. Null and
-empty texts have no words and a null score. Rows with one doc_id are one document.
+empty texts have no words and a null score. Rows with one doc_id are one document with one score, to
+which each row adds its words; rows without a doc_id count as one, too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftnet.llm.shingles import words
+from driftnet.llm.block_counts import block_counts, packed, totals_of, unpacked
+from driftnet.llm.shingles import BASE, mix, words
 from driftnet.llm.tables import documents, stored, text_slices
 
-VOCABULARY = (1 << 18) - 2
 BACKOFF = 0.4
-#: Numbers of the unknown word and of the start of a text; frequent words come after them.
-UNKNOWN, START, BITS = 0, 1, 18
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """word (its hash) and n over the whole corpus; the null word counts the texts that have words."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: Words of a block, and of the corpus for each bucket.
+BLOCK = 1 << 21
+#: Stands for the word before the first one.
+START = np.uint64(0x5851F42D4C957F2D)
+
+
+def word_blocks(docs: DataFrame) -> DataFrame:
+    """Documents as blocks of words: doc_ids and their numbers of words (sizes), and the words as places in a vocabulary."""
+    def block(number: int, ids: list, sizes: list, hashes: list) -> pa.RecordBatch:
+        ids, sizes, hashes = pa.concat_arrays(ids), np.concatenate(sizes), np.concatenate(hashes)
+        vocabulary, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")  # frequent words get small numbers
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return pa.RecordBatch.from_arrays([
+            pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([packed(sizes)]),
+            pa.array([packed(vocabulary[order])]), pa.array([packed(place[at])]), pa.array([len(hashes)]), pa.array([np.count_nonzero(sizes)], pa.int64()),
+        ], names=["block", "doc_ids", "sizes", "vocabulary", "words", "n_words", "n_texts"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, ids, sizes, hashes = 0, [], [], []
         for batch in batches:
+            at = 0
             for part in text_slices(batch.column("text")):
-                hashes, bounds = words(part)
-                found, n = np.unique(hashes.view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([*found.tolist(), None], pa.int64()), pa.array(np.append(n, np.count_nonzero(np.diff(bounds))), pa.int64())], names=["word", "n"])
-
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def frequent_words(counts: DataFrame, most: int) -> pd.DataFrame:
-    """id, word, n and share of the most frequent words (ties go to the smaller hash), UNKNOWN and START."""
-    known = counts.where("word is not null").orderBy(F.desc("n"), "word").limit(most).toArrow().to_pandas()
-    total = counts.agg(F.sum(F.when(F.col("word").isNotNull(), F.col("n"))).alias("words"), F.sum(F.when(F.col("word").isNull(), F.col("n"))).alias("texts")).first()
-    others = pd.DataFrame({"word": [0, 0], "n": [(total["words"] or 0) - known["n"].sum(), total["texts"] or 0]})
-    out = pd.concat([others, known], ignore_index=True).astype("int64")
-    return out.assign(id=np.arange(len(out)), share=out["n"] / max(1, total["words"] or 0))
-
-
-def pairs_of(spark: SparkSession, vocabulary: np.ndarray) -> Callable:
-    """A column function: the different word pairs of a text, each with its number above 2 * BITS bits.
-
-    One number for both makes the rows of the join a quarter smaller.
-    """
-    order = np.argsort(vocabulary)
-    shared = spark.sparkContext.broadcast((vocabulary[order], order + 2))
-
-    @F.arrow_udf("array<long>")
-    def pairs(texts: pa.Array) -> pa.Array:
-        known, numbers = shared.value
-        found, sizes = [], [0]
-        for part in text_slices(texts):
-            hashes, bounds = words(part)
-            hashes = hashes.view(np.int64)
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            ids = np.where(known[at] == hashes, numbers[at], UNKNOWN) if len(known) else np.full(len(hashes), UNKNOWN)
-            before = np.append(START, ids[:-1])[:len(ids)]
-            before[bounds[:-1][np.diff(bounds) > 0]] = START
-            both = before << BITS | ids
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                pair, n = np.unique(both[a:b], return_counts=True)
-                found.append(n << 2 * BITS | pair)
-                sizes.append(len(pair))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
-
-    return pairs
-
-
-def score_documents(docs: DataFrame, most: int = VOCABULARY) -> DataFrame:
+                found, bounds = words(part)
+                ids.append(batch.column("doc_id").slice(at, len(part)))
+                sizes.append(np.diff(bounds))
+                hashes.append(found)
+                at += len(part)
+                if sum(map(len, hashes)) >= BLOCK:
+                    yield block(number, ids, sizes, hashes)
+                    number, ids, sizes, hashes = number + 1, [], [], []
+        if ids:
+            yield block(number, ids, sizes, hashes)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(blocks, f"block long, doc_ids array<{id_type}>, sizes binary, vocabulary binary, words binary, n_words long, n_texts long")
+
+
+def words_and_pairs(sizes: bytes, vocabulary: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a block: the number of words of each document, the hashes of all words followed by those of their pairs, and which words are first."""
+    sizes = unpacked(sizes).astype(np.int64)
+    hashes = unpacked(vocabulary)[unpacked(places).astype(np.int64)]
+    first = np.zeros(len(hashes), bool)
+    first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+    before = np.where(first, START, np.roll(hashes, 1))
+    return sizes, np.concatenate([hashes, mix(before * BASE + hashes)]), first
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_words and score of each row of docs."""
-    spark, vocabulary = docs.sparkSession, frequent_words(stored(word_counts(docs), "word-counts"), most)
-    pairs = docs.select("doc_id", F.explode(pairs_of(spark, vocabulary["word"].to_numpy()[2:])("text")).alias("counted"))
-    pair, n = F.col("counted").bitwiseAND(F.lit((1 << 2 * BITS) - 1)), F.shiftright("counted", 2 * BITS)
-    shared = pairs.groupBy(pair.alias("pair")).agg(F.sum(n).alias("all")).where("all > 1")
-    # Two small tables of VOCABULARY rows: the words before, and the words that are scored.
-    known = spark.createDataFrame(pa.Table.from_pandas(vocabulary[["id", "n", "share"]]))
-    before = F.broadcast(known.select(F.col("id").alias("first"), F.log("n").alias("log_before")))
-    scored = F.broadcast(known.select(F.col("id").alias("second"), F.log(BACKOFF * F.col("share")).alias("log_alone")))
-    others = F.col("all") - n
-    rows = (pairs.join(shared, pair == F.col("pair"), "left")
-            .join(before, F.shiftright(pair, BITS) == F.col("first")).join(scored, pair.bitwiseAND(F.lit((1 << BITS) - 1).cast("long")) == F.col("second")))
-    sums = rows.groupBy("doc_id").agg(
-        F.sum(n).alias("n_words"),
-        F.sum(n * F.when(others > 0, F.log(others) - F.col("log_before")).otherwise(F.col("log_alone"))).alias("sum"))
-    return (docs.select("doc_id").join(sums, "doc_id", "left")
-            .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("score")))
+    blocks = stored(word_blocks(docs), "word-blocks")
+    all_words, all_texts = (n or 0 for n in blocks.agg(F.sum("n_words"), F.sum("n_texts")).first())
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes, hashes, first = words_and_pairs(*(block[c][0].as_py() for c in ("sizes", "vocabulary", "words")))
+        of, sums = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(sizes))
+        if len(of):
+            keys, at = np.unique(hashes, return_inverse=True)
+            totals = totals_of(answers)
+            word, pair = totals[at[:len(of)]], at[len(of):]
+            _, own, n = np.unique(of * len(keys) + pair, return_inverse=True, return_counts=True)
+            others, before = totals[pair] - n[own], np.where(first, all_texts, np.roll(word, 1))
+            sums = np.bincount(of, np.log(np.where(others > 0, others / before, BACKOFF * word / all_words)), len(sizes))
+        return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "n_words": sizes, "sum": sums})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    counts = block_counts(blocks, ["sizes", "vocabulary", "words"], lambda *block: words_and_pairs(*block)[1], 1 + all_words // BLOCK)
+    rows = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, n_words long, sum double")
+    same = Window.partitionBy("doc_id")
+    n_words = F.sum("n_words").over(same)
+    return rows.select("doc_id", n_words.alias("n_words"), F.when(n_words > 0, F.sum("sum").over(same) / n_words).alias("score"))
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -90,20 +90,27 @@ def test_token_counts_match_the_library(spark):
     assert token_counts.count_tokens(no_docs(spark), tokenizer).count() == 0
 
 
-def test_language_model_matches_brute_force(spark):
+def test_language_model_matches_brute_force(monkeypatch, spark):
+    monkeypatch.setattr(language_model, "BLOCK", 300)  # so that there are several blocks and buckets
     texts = [prose(i, 40, 50) for i in range(30)] + [None, "", "alone", "alone"]
     words = [(t or "").lower().split() for t in texts]
-    single = Counter(w for t in words for w in t)
-    known = {w for w, n in single.items() if n >= 5}
-    most = len(known)
-    words = [[w if w in known else "?" for w in t] for t in words]
     single, total = Counter(w for t in words for w in t), sum(map(len, words))
     single["^"] = sum(map(bool, words))
     own = [Counter(zip(["^", *t], t)) for t in words]
     pairs = sum(own, Counter())
-    for r in language_model.score_documents(docs_of(spark, texts), most).collect():
+    rows = language_model.score_documents(docs_of(spark, texts)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    for r in rows:
         logs = [n * (math.log((pairs[p] - n) / single[p[0]]) if pairs[p] > n else math.log(language_model.BACKOFF * single[p[1]] / total)) for p, n in own[r.doc_id].items()]
         assert r.n_words == len(words[r.doc_id])
         assert r.score is None if not logs else abs(r.score - sum(logs) / r.n_words) < 1e-9
     assert language_model.score_documents(odd_docs(spark)).count() == odd_docs(spark).count()
     assert language_model.score_documents(no_docs(spark)).count() == 0
+
+
+def test_rare_words_score_low_in_a_large_vocabulary(spark):
+    # Made-up words, each in one text only, and more of them than 2^18.
+    texts = [" ".join(f"w{i}x{j}" for j in range(3000)) for i in range(100)] + ["the same few words"] * 50
+    scores = {r.doc_id: r.score for r in language_model.score_documents(docs_of(spark, texts)).collect()}
+    alone = math.log(language_model.BACKOFF / (100 * 3000 + 50 * 4))
+    assert all(abs(scores[i] - alone) < 1e-9 for i in range(100)) and min(scores[i] for i in range(100, 150)) > -2
