@@ -2,29 +2,36 @@
 
 A gear hash rolls over the bytes of a text and ends a chunk where its value is small. It depends on
 the last WINDOW bytes only, so two texts that share a passage cut it alike, whatever stands before
-it or was inserted elsewhere. Chunks are counted by digest over the whole corpus; those that occur in
-more than one document are looked up again, and neighbouring ones join to spans.
-
-A span is reported from SHORTEST bytes on, which single chunks of common words don't reach. Of each
-chunk, the document with the smallest doc_id keeps its copy. Repeats within one document don't
-count. Offsets are bytes of the UTF-8 text and never part a character. Null and empty texts have no
+it or was inserted elsewhere. Chunks are far shorter than a passage, and common words share some by
+chance. What counts are runs of neighbouring chunks that only just reach SHORTEST bytes: from each chunk
+on, and up to each chunk. A run is shared if another document has it whole; runs that overlap or touch
+join to spans.
+
+Runs are counted by hash over the whole corpus first, and only those that occur again are compared by
+document. Of each run, the document with the smallest doc_id keeps its copy. Repeats within one document
+don't count. Offsets are bytes of the UTF-8 text and never part a character. Null and empty texts have no
 spans; rows with one doc_id are one document.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftnet.llm.block_counts import block_counts, packed, totals_of, unpacked
+from driftnet.llm.shingles import BASE, mix
 from driftnet.llm.tables import documents, flat_bytes, stored, text_slices
 
 #: Mean size of a chunk, the bytes that its end depends on, and the size of the shortest span.
 CHUNK, WINDOW, SHORTEST = 24, 16, 90
-CHUNKS = "array<struct<digest:long,start:int,end:int>>"
+#: Chunks of a block of documents, and of the corpus for each bucket of counts.
+BLOCK = 1 << 20
 GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, np.uint32)
 
 
@@ -50,31 +57,80 @@ def chunk_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return ends
 
 
-def chunks(texts: pa.Array) -> pa.Array:
-    """The chunks of a text, each with the digest of its bytes."""
-    out = []
-    for part in text_slices(texts):
-        data, bounds = flat_bytes(part)
-        if len(data):
-            cuts = np.append(0, np.flatnonzero(chunk_ends(data, bounds)) + 1)
-        else:
-            cuts = np.zeros(1, np.int64)
-        raw, at = data.tobytes(), cuts.tolist()
-        digests = np.frombuffer(b"".join(hashlib.blake2b(raw[a:b], digest_size=8).digest() for a, b in zip(at[:-1], at[1:])), np.int64)
-        first = np.searchsorted(cuts, bounds)
-        base = np.repeat(bounds[:-1], np.diff(first))
-        rows = pa.StructArray.from_arrays([pa.array(digests), pa.array((cuts[:-1] - base).astype(np.int32)), pa.array((cuts[1:] - base).astype(np.int32))], names=["digest", "start", "end"])
-        out.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), rows))
-    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([("digest", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])))
-
-
-def shared_chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, start, end and first_id (the document that keeps it) of every chunk that documents share."""
-    rows = docs.select("doc_id", F.inline(F.arrow_udf(chunks, CHUNKS)("text")))
-    owners = (rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-              .where("first_id < last_id").select("digest", "first_id"))
-    # The chunks of a passage that many documents share are split among tasks only where the join starts from tables.
-    return rows.join(stored(owners, "shared-chunks"), "digest").select("doc_id", "start", "end", "first_id")
+def chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of chunks of each text, and the length and digest of each chunk."""
+    data, bounds = flat_bytes(texts)
+    cuts = np.append(0, np.flatnonzero(chunk_ends(data, bounds)) + 1) if len(data) else np.zeros(1, np.int64)
+    raw, at = data.tobytes(), cuts.tolist()
+    digests = np.frombuffer(b"".join(hashlib.blake2b(raw[a:b], digest_size=8).digest() for a, b in zip(at[:-1], at[1:])), np.uint64)
+    return np.diff(np.searchsorted(cuts, bounds)), np.diff(cuts), digests
+
+
+def chunk_blocks(docs: DataFrame) -> DataFrame:
+    """Documents as blocks of about BLOCK chunks: doc_ids, their numbers of chunks (sizes), and the chunks' lengths and digests."""
+    def block(number: int, ids: list, found: list) -> pa.RecordBatch:
+        ids, (sizes, lengths, digests) = pa.concat_arrays(ids), map(np.concatenate, zip(*found))
+        return pa.RecordBatch.from_arrays([
+            pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+            pa.array([packed(sizes)]), pa.array([packed(lengths)]), pa.array([digests.tobytes()]), pa.array([len(digests)]),
+        ], names=["block", "doc_ids", "sizes", "lengths", "digests", "n_chunks"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, ids, found = 0, [], []
+        for batch in batches:
+            at = 0
+            for part in text_slices(batch.column("text")):
+                ids.append(batch.column("doc_id").slice(at, len(part)))
+                found.append(chunks(part))
+                at += len(part)
+                if sum(len(digests) for _, _, digests in found) >= BLOCK:
+                    yield block(number, ids, found)
+                    number, ids, found = number + 1, [], []
+        if ids:
+            yield block(number, ids, found)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(blocks, f"block long, doc_ids array<{id_type}>, sizes binary, lengths binary, digests binary, n_chunks long")
+
+
+def runs(sizes: bytes, lengths: bytes, digests: bytes, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a block: the place of the document, start, end and hash of each run of chunks that only just reaches `shortest` bytes."""
+    sizes, digests = unpacked(sizes).astype(np.int64), np.frombuffer(digests, np.uint64)
+    cuts, of = np.append(0, np.cumsum(unpacked(lengths).astype(np.int64))), np.repeat(np.arange(len(sizes)), sizes)
+    last = np.cumsum(sizes)
+    first, each = last - sizes, np.arange(len(of))
+    until = np.searchsorted(cuts, cuts[:-1] + shortest)  # runs from each chunk on
+    since = np.searchsorted(cuts, cuts[1:] - shortest, side="right") - 1  # and up to each chunk, if they aren't the same
+    onward, back = until <= last[of], (since >= first[of]) & (until[since] != each + 1)
+    a, b = np.concatenate([each[onward], since[back]]), np.concatenate([until[onward], each[back] + 1])
+    # The sum of digest * BASE^(place in the run), out of sums from the start of the block.
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(of), BASE)))
+    inverse = np.cumprod(np.append(np.uint64(1), np.full(len(of), np.uint64(pow(int(BASE), -1, 1 << 64)))))
+    sums = np.append(np.uint64(0), np.cumsum(digests * powers[:-1], dtype=np.uint64))
+    base = cuts[first[of[a]]]
+    return of[a], cuts[a] - base, cuts[b] - base, mix((sums[b] - sums[a]) * inverse[a])
+
+
+def shared_runs(docs: DataFrame, shortest: int) -> DataFrame:
+    """doc_id, start, end and first_id (the document that keeps it) of every run that documents share."""
+    blocks = stored(chunk_blocks(docs), "chunk-blocks")
+    n_chunks = blocks.agg(F.sum("n_chunks")).first()[0] or 0
+    columns = ["sizes", "lengths", "digests"]
+
+    def again(block: pa.Table, answers: pa.Table) -> pa.Table:
+        of, start, end, hashes = runs(*(block[c][0].as_py() for c in columns), shortest)
+        _, at = np.unique(hashes, return_inverse=True)
+        more = totals_of(answers)[at] > 1
+        ids = block["doc_ids"].combine_chunks().flatten().take(pa.array(of[more]))
+        return pa.table({"run": hashes[more].view(np.int64), "doc_id": ids, "start": start[more].astype(np.int32), "end": end[more].astype(np.int32)})
+
+    counts = block_counts(blocks, columns, lambda *block: runs(*block, shortest)[-1], 1 + n_chunks // BLOCK)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = stored(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(again, f"run long, doc_id {id_type}, start int, end int"), "repeated-runs")
+    owners = (rows.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+              .where("first_id < last_id").select("run", "first_id"))
+    # The runs of a passage that many documents share are split among tasks only where the join starts from tables.
+    return rows.join(stored(owners, "shared-runs"), "run").select("doc_id", "start", "end", "first_id")
 
 
 def shared_spans(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
@@ -83,17 +139,18 @@ def shared_spans(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     repeated lists the parts (start, end), again of `shortest` bytes or more, that other documents
     keep; kept says that there are none.
     """
-    order, own = Window.partitionBy("doc_id").orderBy("start"), F.col("doc_id") == F.col("first_id")
-    new_run = F.coalesce(F.lag("end").over(order) != F.col("start"), F.lit(True))
-    new_part = new_run | (F.lag("own").over(order) != F.col("own"))
-    parts = (shared_chunks(docs).withColumn("own", own)
-             .withColumns({"new_run": new_run.cast("int"), "new_part": new_part.cast("int")})
-             .withColumns({"run": F.sum("new_run").over(order), "part": F.sum("new_part").over(order)})
-             .groupBy("doc_id", "run", "part", "own").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id")))
-    elsewhere = F.when(~F.col("own") & (F.col("end") - F.col("start") >= shortest), F.struct("start", "end"))
-    return (parts.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"),
-                                               F.array_sort(F.collect_list(elsewhere)).alias("repeated"))
-            .where(F.col("end") - F.col("start") >= shortest).drop("run").withColumn("kept", F.size("repeated") == 0))
+    order, own = Window.partitionBy("doc_id").orderBy("start", "end"), F.col("doc_id") == F.col("first_id")
+    before, so_far = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, 0)
+    new_span = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True))
+    new_part = ~F.col("own") & F.coalesce(F.col("start") > F.max(F.when(~F.col("own"), F.col("end"))).over(before), F.lit(True))
+    parts = (shared_runs(docs, shortest).withColumn("own", own)
+             .withColumns({"new_span": new_span.cast("int"), "new_part": new_part.cast("int")})
+             .withColumns({"span": F.sum("new_span").over(so_far), "part": F.sum("new_part").over(so_far)})
+             .groupBy("doc_id", "span", "part", "own").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id")))
+    elsewhere = F.when(~F.col("own"), F.struct("start", "end"))
+    return (parts.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"),
+                                                F.array_sort(F.collect_list(elsewhere)).alias("repeated"))
+            .drop("span").withColumn("kept", F.size("repeated") == 0))
 
 
 def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

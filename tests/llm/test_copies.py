@@ -107,6 +107,15 @@ def test_shared_passages_are_found_and_nothing_else(spark):
         assert found[5:-5] in texts[s.doc_id ^ 1]
 
 
+def test_short_pieces_shared_with_different_documents_are_no_passage(spark):
+    texts = [prose(i, 100, 10**6) for i in range(10)]
+    # Each piece is shorter than a passage, but together they cover the text that they are from.
+    pieces = [f"{prose(10**6 + 1000 * i + at, 20, 10**6)}#{texts[i][at:at + 80]}#{prose(10**6 + 1000 * i + at + 1, 20, 10**6)}" for i in range(10) for at in range(0, 400, 10)]
+    whole = f"{prose(99, 30, 10**6)} {texts[0][100:400]}"
+    assert {s.doc_id for s in substring_dedup.shared_spans(docs_of(spark, texts + pieces)).collect()} == set()
+    assert {s.doc_id for s in substring_dedup.shared_spans(docs_of(spark, [*texts, *pieces, whole])).collect()} == {0, 410}
+
+
 def test_dropping_shared_passages_keeps_one_copy(spark):
     passage = prose(99, 200, 10**6)
     texts = [f"{prose(1, 80, 10**6)} {passage}", f"{passage} {prose(2, 80, 10**6)}", None, "short é"]
