@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_INFLATED = 2_000_000
+INFLATE_STEP = 1 << 14
 META_SCAN_BYTES = 2_000
 # Declared charset names replaced by the encoding actually used for them.
 CHARSET_ALIASES = {"iso-8859-1": "windows-1252", "gbk": "gb18030", "euc-cn": "gb18030", "euc-kr": "windows-949"}
@@ -37,15 +38,25 @@ def jtrim(text: str) -> str:
 
 
 def inflate(raw: bytes) -> bytes:
-    """gzip bodies (magic 1f 8b) inflated best-effort up to MAX_INFLATED bytes; raw on failure."""
-    if not raw.startswith(b"\x1f\x8b"):
-        return raw
+    """gzip bodies (magic 1f 8b), all members, inflated best-effort up to MAX_INFLATED bytes.
+
+    Raw when the first member fails; a later one that fails ends the body.
+    """
+    out, at, members = bytearray(), 0, 0
     try:
-        d = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        out = d.decompress(raw, MAX_INFLATED)
-        return out if out else raw
+        while len(out) < MAX_INFLATED and raw.startswith(b"\x1f\x8b", at):
+            d = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            while len(out) < MAX_INFLATED and at < len(raw) and not d.eof:
+                step = raw[at:at + INFLATE_STEP]
+                out += d.decompress(step, MAX_INFLATED - len(out))
+                at += len(step) - len(d.unused_data)
+            members += 1
+            while raw.startswith(b"\0", at):  # members may be padded
+                at += 1
     except zlib.error:
-        return raw
+        if not members:
+            return raw
+    return bytes(out) or raw
 
 
 def header_values(headers, name: str) -> list[str]:

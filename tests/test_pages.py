@@ -80,6 +80,15 @@ def test_decoding_charsets_and_gzip(spark):
     assert got[5] == ("utf-8", "plain � text")
 
 
+def test_gzip_bodies_with_several_members():
+    first, second = b"<p>one</p>" * 9000, bytes(random.Random(1).randbytes(50000))
+    both = gzip.compress(first) + gzip.compress(second)
+    assert H.inflate(both) == first + second
+    assert H.inflate(gzip.compress(first) + b"\0" * 5 + gzip.compress(b"")  + gzip.compress(second)) == first + second
+    assert H.inflate(gzip.compress(first) + b"\x1f\x8bnot gzip") == first
+    assert len(H.inflate(gzip.compress(b"a" * 1_500_000) * 2)) == H.MAX_INFLATED
+
+
 def test_triangles_equal_brute_force(spark):
     rnd = random.Random(7)
     nodes = [f"h{i}" for i in range(14)]
