@@ -313,7 +313,7 @@ def deletions(term: Column, max_edits: int = 2) -> Column:
     for _ in range(max_edits):
         out = F.array_distinct(F.flatten(F.transform(out, lambda t: F.array_union(
             F.array(t), F.transform(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))),
-                                    lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.lit(1 << 20))))))))
+                                    lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))))))
     return out
 
 

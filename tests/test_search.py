@@ -2,8 +2,10 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same
+from driftnet.operators.search import deletions
 from driftnet.operators.text import Segmenter, latin_spans, text_terms
 from driftnet.plans import search as P
 
@@ -179,6 +181,12 @@ def _lev(a, b):
     return prev[-1]
 
 
+def test_deletions_have_no_fixed_length(spark):
+    variants = deletions(F.col("t"), 1)
+    assert str(1 << 20) not in str(variants)
+    assert set(spark.createDataFrame([("abca",)], "t string").select(variants).first()[0]) == {"abca", "bca", "aca", "aba", "abc"}
+
+
 def test_suggest_equals_brute_force(spark, sf001):
     post = _python_index(_current(sf001))
     df = {}
