@@ -1,4 +1,4 @@
-"""Lookup jobs: dictionary encoding, Bloom pre-filtering and fuzzy header-name matching."""
+"""Lookup jobs: dictionary encoding, unseen URLs and fuzzy header-name matching."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftnet.operators import bloom
 from driftnet.operators.columns import union_branch
-from driftnet.session import use_utc, work_dir
+from driftnet.plans.crawl import filter_unseen_urls
+from driftnet.session import use_utc
 from driftnet.sources.tables import read_table
 
 # Standard HTTP header names that misspelled response headers are matched to, in order.
@@ -41,19 +41,9 @@ def dictionary_encode_procs(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(codes, "item", "left").select("log_id", "code")
 
 
-def bloom_prefilter_unseen(spark: SparkSession, root: str, fpp: float = 0.005, hashes: int = 5) -> DataFrame:
-    """Archived URLs judged unseen by a Bloom filter over the stored crawl URLs.
-
-    The filter never misses a stored URL, so no stored URL is returned; a false positive
-    can drop an unseen URL (rate fpp).
-    """
-    stored = _read(spark, root, "crawl_db").select("url")
-    m = bloom.filter_bits(stored.count(), fpp, hashes)
-    out = work_dir(spark, "bloom_prefilter_unseen")
-    bloom.build(stored, "url", m, hashes).write.parquet(f"{out}/filter")
-    bits = spark.read.parquet(f"{out}/filter")
-    probes = _read(spark, root, "fetched_pages").select("url").distinct()
-    return bloom.might_contain(probes, "url", bits, m, hashes).filter(~F.col("maybe_seen")).select("url")
+def bloom_prefilter_unseen(spark: SparkSession, root: str) -> DataFrame:
+    """Archived URLs absent from the stored crawl URLs, exactly; Spark adds a Bloom filter to the join where one pays."""
+    return filter_unseen_urls(spark, root)
 
 
 def _norm(c):

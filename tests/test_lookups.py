@@ -14,12 +14,11 @@ def test_lookup_matches_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
-def test_bloom_prefilter_bounds(spark, sf001):
+def test_bloom_prefilter_loses_no_unseen_url(spark, sf001):
     truth = {r[0] for r in duck_rows(sf001, P.FILTER_UNSEEN_TRUTH_SQL)}
     got = [r.url for r in P.bloom_prefilter_unseen(spark, sf001).collect()]
     assert len(got) == len(set(got))
-    assert set(got) <= truth
-    assert len(truth - set(got)) <= 0.005 * len(truth) + 3
+    assert set(got) == truth
 
 
 def test_bloom_never_misses_a_key(spark):
@@ -32,3 +31,10 @@ def test_bloom_never_misses_a_key(spark):
     assert all(flags[f"k{i}"] for i in range(20000))
     false_pos = sum(flags[f"k{i}"] for i in range(20000, 40000)) / 20000
     assert false_pos < 0.01
+
+
+def test_every_unseen_url_of_a_large_archive_is_found(spark, tmp_path):
+    # Made-up URLs, enough that a filter with 0.5 % of false positives would lose some.
+    for name, kind in (("crawl_db", "old"), ("fetched_pages", "new")):
+        spark.range(20000).selectExpr(f"concat('http://{kind}.test/', id) AS url").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert P.bloom_prefilter_unseen(spark, str(tmp_path)).count() == 20000
