@@ -48,7 +48,7 @@ def back_to_rows(df: DataFrame, like: DataFrame, row: str = "row") -> DataFrame:
     return df.select(*[F.col(f"{row}.`{c}`").alias(c) for c in like.columns])
 
 
-def text_slices(texts: pa.Array, limit: int = 1 << 23) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
     """Cut an Arrow array of texts into slices of about `limit` bytes, so that long texts don't add up in memory."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0

@@ -3,14 +3,15 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from conftest import rows_of
 from made_up import docs_of, no_docs, odd_docs, prose
 
-from driftnet.llm import exact_dedup, ngram_join, substring_dedup
-from driftnet.llm.shingles import shingles
+from driftnet.llm import exact_dedup, ngram_join, shingles, substring_dedup
 
 
 def squeezed(text):
@@ -87,9 +88,9 @@ def test_near_copies_of_odd_rows(spark):
 
 def test_shingles_don_t_depend_on_neighbours():
     texts = ["a b c d e", "b c d", "", None, "a b c d e f"]
-    together, bounds = shingles(pa.array(texts), 4)
+    together, bounds = shingles.shingles(pa.array(texts), 4)
     for i, text in enumerate(texts):
-        alone, _ = shingles(pa.array([text], pa.string()), 4)
+        alone, _ = shingles.shingles(pa.array([text], pa.string()), 4)
         assert together[bounds[i]:bounds[i + 1]].tolist() == alone.tolist()
 
 
@@ -129,3 +130,20 @@ def test_shared_passages_of_odd_rows(spark):
     assert substring_dedup.shared_spans(odd).count() == 0
     assert substring_dedup.drop_shared_passages(odd).columns == odd.columns
     assert substring_dedup.shared_spans(none).count() == 0
+
+
+def test_hashing_words_takes_bounded_memory_and_windows_change_nothing(monkeypatch):
+    texts = pa.array(["one two", None, "", "  Three\nfour five ", "x" * 40 + " y", "six"])
+    whole = [shingles.words(texts), shingles.shingles(texts, 2)]
+    for window in (1, 3, 8):
+        monkeypatch.setattr(shingles, "WINDOW", window)
+        for got, want in zip([shingles.words(texts), shingles.shingles(texts, 2)], whole):
+            assert all(np.array_equal(a, b) for a, b in zip(got, want))
+    monkeypatch.undo()
+    long = pa.array(["lorem ipsum dolor sit amet " * 2_400_000])  # 64 MB in one text
+    tracemalloc.start()
+    hashes, bounds = shingles.shingles(long, 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(hashes) == 12_000_000 - 4 and list(bounds) == [0, len(hashes)] and len(np.unique(hashes)) == 5
+    assert most < 300_000_000
