@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftnet.operators.fields import FieldPath, FieldWalk, RecordParser
+
 MAX_INFLATED = 2_000_000
 INFLATE_STEP = 1 << 14
 META_SCAN_BYTES = 2_000
@@ -97,11 +99,15 @@ def decode(body: bytes, charset: str) -> str:
         return body.decode("utf-8", errors="replace")
 
 
+_CUT_TAG = re.compile(r"<[A-Za-z/!?]")
+
+
 class PageWalker(HTMLParser):
-    """Collects text, title, head metadata, links and path fields in one walk."""
+    """Collects text, title, head metadata, links and the values of paths in one walk."""
 
-    def __init__(self):
+    def __init__(self, paths: list[FieldPath] | None = None):
         super().__init__(convert_charrefs=True)
+        self.fields = FieldWalk(paths) if paths else None
         self.texts: list[str] = []
         self.title: str | None = None
         self._title_buf: list[str] | None = None
@@ -112,24 +118,27 @@ class PageWalker(HTMLParser):
         self.head_base: str | None = None  # page metadata counts in the head only
         self.links: list[tuple[str, str, int | None]] = []  # (kind, href, anchor index)
         self.anchors: list[list[str]] = []
-        self._open_a: list[int] = []
-        self.h1: list[list[str]] = []
-        self.price: list[list[str]] = []
-        self.a_hrefs: list[str] = []
-        self._stack: list[tuple[str, str | None, int | None]] = []
+        self._stack: list[tuple[str, int | None]] = []  # open elements, with the anchor that takes their text
         self._skip = 0
 
-    # element stack for captured element text (h1, the price div, anchors)
-    def _push(self, tag, kind=None, idx=None):
-        if tag not in VOID:
-            self._stack.append((tag, kind, idx))
+    def walk(self, html: str) -> None:
+        """Read a whole page. A tag that the page's end cuts off is neither element nor text."""
+        self.feed(html)
+        if not _CUT_TAG.match(self.rawdata):
+            self.close()
 
     def _pop(self, tag):
         for i in range(len(self._stack) - 1, -1, -1):
             if self._stack[i][0] == tag:
                 del self._stack[i:]
+                if self.fields:
+                    self.fields.end(i)
                 return
 
+    def handle_comment(self, data):
+        if self.fields:
+            self.fields.flush()
+
     def handle_starttag(self, tag, attrs):
         a = {k.lower(): (v if v is not None else "") for k, v in attrs}
         if tag == "body":
@@ -147,28 +156,22 @@ class PageWalker(HTMLParser):
             self.base = self.base if self.base is not None else a["href"]
             if self.in_head and self.head_base is None:
                 self.head_base = a["href"]
-        kind, idx = None, None
+        idx = None
         if tag in ("a", "area", "link") and "href" in a:
-            if tag == "a":
-                self.a_hrefs.append(a["href"])
             rel = a.get("rel", "").lower().split()
             if not (tag == "a" and "nofollow" in rel):
                 if tag == "a":
                     idx = len(self.anchors)
                     self.anchors.append([])
-                    kind = "a"
                 self.links.append((tag, a["href"], idx))
         elif tag == "form" and "action" in a and a.get("method", "").lower() != "post":
             self.links.append((tag, a["action"], None))
         elif tag in ("frame", "iframe", "script", "img") and "src" in a:
             self.links.append((tag, a["src"], None))
-        if tag == "h1":
-            kind, idx = "h1", len(self.h1)
-            self.h1.append([])
-        elif tag == "div" and a.get("class") == "price":
-            kind, idx = "price", len(self.price)
-            self.price.append([])
-        self._push(tag, kind, idx)
+        if self.fields:
+            self.fields.start(tag, a, tag in VOID)
+        if tag not in VOID:
+            self._stack.append((tag, idx))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -193,13 +196,19 @@ class PageWalker(HTMLParser):
             self.texts.append(t)
         if self._title_buf is not None:
             self._title_buf.append(data)
-        for _, kind, idx in self._stack:
-            if kind == "a":
+        if self.fields:
+            self.fields.add_text(data)
+        for _, idx in self._stack:
+            if idx is not None:
                 self.anchors[idx].append(data)
-            elif kind == "h1":
-                self.h1[idx].append(data)
-            elif kind == "price":
-                self.price[idx].append(data)
+
+
+def resolve(base: str, ref: str) -> str | None:
+    """A reference resolved against the base; null if either is malformed."""
+    try:
+        return urljoin(base, jtrim(ref))
+    except ValueError:
+        return None
 
 
 def _params_of_last_segment(url: str) -> str:
@@ -223,96 +232,134 @@ def resolve_link(base: str, href: str) -> str | None:
         return None
 
 
-def analyze_page(url: str, headers, content: bytes, full: bool = True) -> dict:
-    url = jtrim(url)
+_REFRESH = re.compile(r"\s*0*(\d+)\s*(?:[;,]\s*(?:url\s*=\s*)?['\"]?([^'\"]*)['\"]?)?", re.I)
+
+
+def refresh_of(value: str | None, url: str) -> tuple[int | None, str | None]:
+    """Seconds and target of a refresh value; the seconds are null where they exceed 32 bits."""
+    m = _REFRESH.match(value or "")
+    if not m:
+        return None, None
+    seconds = int(m[1]) if len(m[1]) <= 10 else 1 << 31
+    target = jtrim(m[2] or "")
+    return seconds if seconds < 1 << 31 else None, resolve(url, target) if target else None
+
+
+def walk_page(headers, content: bytes, paths: list[FieldPath] | None = None) -> tuple[str, str, PageWalker]:
+    """Charset, decoded text and walked markup of a page's bytes."""
     body = inflate(content)
     charset = detect_charset(headers, body)
     html = decode(body, charset)
-    out = {"charset": charset, "decoded": html}
-    if not full:
-        return out
-    w = PageWalker()
+    w = PageWalker(paths)
     try:
-        w.feed(html)
-        w.close()
+        w.walk(html)
     except Exception:  # a page the walker cannot finish keeps what was collected
         pass
     if w._title_buf is not None and w.title is None:
         w.title = collapse("".join(w._title_buf))
+    return charset, html, w
+
+
+def analyze_page(url: str, headers, content: bytes, paths: list[FieldPath] | None = None) -> dict:
+    """Everything that a page's markup tells. Links, bases and refresh targets that are malformed count as absent."""
+    url = jtrim(url or "")
+    charset, _, w = walk_page(headers, content, paths)
     robots = {t for t in re.split(r"[\s,]+", w.meta_name.get("robots", "").lower()) if t}
-    noindex = "noindex" in robots or "none" in robots
     nofollow = "nofollow" in robots or "none" in robots
-    refresh_s, refresh_url = None, None
-    ref = w.meta_equiv.get("refresh")
-    if ref:
-        m = re.match(r"\s*(\d+)\s*(?:[;,]\s*(?:url\s*=\s*)?['\"]?([^'\"]*)['\"]?)?", ref, re.I)
-        if m:
-            refresh_s = int(m.group(1)) if int(m.group(1)) < 2**31 else None
-            target = (m.group(2) or "").strip()
-            refresh_url = urljoin(url, target) if target else None
-    base = urljoin(url, jtrim(w.base)) if w.base else url
+    refresh_s, refresh_url = refresh_of(w.meta_equiv.get("refresh"), url)
+    base = (resolve(url, w.base) if w.base else None) or url
     links = []
     if not nofollow:
-        for pos, (kind, href, idx) in enumerate(w.links):
-            if not jtrim(href):
-                continue
-            resolved = resolve_link(base, href)
-            if resolved is None:
-                continue
-            anchor = collapse("".join(w.anchors[idx])) if idx is not None else ""
-            links.append({"pos": pos, "url": resolved, "anchor": anchor})
-    heads = [jtrim("".join(t)) for t in w.h1]
-    heads = [h for h in heads if h]
-    hrefs = [urljoin(url, jtrim(h)) for h in w.a_hrefs]
-    out.update({
-        "title": w.title, "text": " ".join(w.texts),
-        "noindex": noindex, "nofollow": nofollow, "noarchive": "noarchive" in robots,
+        for pos, (_, href, idx) in enumerate(w.links):
+            resolved = resolve_link(base, href) if jtrim(href) else None
+            if resolved is not None:
+                anchor = collapse("".join(w.anchors[idx])) if idx is not None else ""
+                links.append({"pos": pos, "url": resolved, "anchor": anchor})
+    return {
+        "charset": charset, "title": w.title, "text": " ".join(w.texts),
+        "noindex": "noindex" in robots or "none" in robots, "nofollow": nofollow, "noarchive": "noarchive" in robots,
         "no_cache": w.meta_equiv.get("pragma", "").strip().lower() == "no-cache",
         "refresh_s": refresh_s, "refresh_url": refresh_url, "base_url": w.head_base,
         "description": w.meta_name.get("description"), "links": links,
-        "heading": "\n".join(heads) if heads else None,
-        "price": jtrim("".join(w.price[0])) if w.price else None,
-        "hrefs": "\n".join(hrefs) if hrefs else None,
-    })
-    return out
+    }
 
 
 DECODED_SCHEMA = "response_id long, charset string, text string"
 PARSED_SCHEMA = (
     "response_id long, charset string, title string, text string, noindex boolean, nofollow boolean, "
     "noarchive boolean, no_cache boolean, refresh_s int, refresh_url string, base_url string, "
-    "description string, links array<struct<pos:int,url:string,anchor:string>>, heading string, "
-    "price string, hrefs string")
+    "description string, links array<struct<pos:int,url:string,anchor:string>>")
 
 
-def _pages_ok(pages: DataFrame) -> DataFrame:
+def _pages_ok(pages: DataFrame, *more: str) -> DataFrame:
     return pages.filter((F.col("http_code") == 200) & F.col("content").isNotNull()) \
-        .select("response_id", "url", "headers", "content")
+        .select("response_id", "url", "headers", "content", *more)
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Successful pages decoded to text: inflated, charset detected and aliased."""
     def run(batches):
         for b in batches:
-            rows = [analyze_page(u, h, bytes(c), full=False) for u, h, c in zip(b["url"], b["headers"], b["content"])]
-            yield pd.DataFrame({"response_id": b["response_id"], "charset": [r["charset"] for r in rows],
-                                "text": [r["decoded"] for r in rows]})
+            bodies = [inflate(bytes(c)) for c in b["content"]]
+            charsets = [detect_charset(h, body) for h, body in zip(b["headers"], bodies)]
+            yield pd.DataFrame({"response_id": b["response_id"], "charset": charsets,
+                                "text": [decode(body, c) for body, c in zip(bodies, charsets)]})
     return _pages_ok(pages).mapInPandas(run, DECODED_SCHEMA)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Successful pages walked once: text, title, head metadata, raw outlinks and path fields."""
-    cols = ["response_id", "charset", "title", "text", "noindex", "nofollow", "noarchive", "no_cache", "refresh_s",
-            "refresh_url", "base_url", "description", "heading", "price", "hrefs"]
+    """Successful pages walked once: text, title, head metadata and raw outlinks."""
+    cols = [c.split()[0] for c in PARSED_SCHEMA.split(", ")]
 
     def run(batches):
         for b in batches:
-            rows = []
-            for rid, u, h, c in zip(b["response_id"], b["url"], b["headers"], b["content"]):
-                r = analyze_page(u, h, bytes(c))
-                r["response_id"] = rid
-                rows.append(r)
-            frame = pd.DataFrame({k: [r.get(k) for r in rows] for k in cols})
-            frame["links"] = [r["links"] for r in rows]
-            yield frame[cols[:12] + ["links"] + cols[12:]]
+            rows = [{**analyze_page(u, h, bytes(c)), "response_id": i}
+                    for i, u, h, c in zip(b["response_id"], b["url"], b["headers"], b["content"])]
+            yield pd.DataFrame({k: [r[k] for r in rows] for k in cols})
     return _pages_ok(pages).mapInPandas(run, PARSED_SCHEMA)
+
+
+def page_fields(pages: DataFrame, paths: dict[str, str], links: tuple[str, ...] = ()) -> DataFrame:
+    """response_id and, for each name, what its path finds on a successful page: trimmed values in document order.
+
+    Values of the names in `links` are resolved against the page's url; malformed ones are dropped.
+    """
+    parsed = [FieldPath.parse(p) for p in paths.values()]
+
+    def run(batches):
+        for b in batches:
+            rows = []
+            for url, headers, content in zip(b["url"], b["headers"], b["content"]):
+                values = walk_page(headers, bytes(content), parsed)[2].fields.found()
+                resolved = ((resolve(jtrim(url or ""), v) for v in found) if name in links else map(jtrim, found)
+                            for name, found in zip(paths, values))
+                rows.append([[v for v in found if v is not None] for found in resolved])
+            yield pd.DataFrame({"response_id": b["response_id"], **{name: [r[i] for r in rows] for i, name in enumerate(paths)}})
+    return _pages_ok(pages).mapInPandas(run, ", ".join(["response_id long", *(f"`{n}` array<string>" for n in paths)]))
+
+
+RECORD_SCHEMA = "response_id long, record_type string, pos int, field string, value string"
+
+
+def typed_records(pages: DataFrame, parsers: dict[str, RecordParser]) -> DataFrame:
+    """Fields of the records that each successful page's parser finds; its `parse_class` picks the parser.
+
+    One row per field that has text: its non-empty values joined by line ends. pos numbers a page's
+    records from 1.
+    """
+    ready = {name: (p, [FieldPath.parse(path) for path in p.fields.values()]) for name, p in parsers.items()}
+
+    def records(parser: RecordParser, paths: list[FieldPath], headers, content: bytes):
+        found = [[t for t in map(jtrim, values) if t] for values in walk_page(headers, content, paths)[2].fields.found()]
+        if parser.each:
+            return [(pos, name, value) for name, values in zip(parser.fields, found) for pos, value in enumerate(values, 1)]
+        return [(1, name, "\n".join(values)) for name, values in zip(parser.fields, found) if values]
+
+    def run(batches):
+        for b in batches:
+            rows = [(i, ready[c][0].record_type, *r) for i, c, headers, content in zip(b["response_id"], b["parse_class"], b["headers"], b["content"])
+                    for r in records(*ready[c], headers, bytes(content))]
+            yield pd.DataFrame(rows, columns=["response_id", "record_type", "pos", "field", "value"])
+
+    known = pages.withColumn("parse_class", F.col("extend")["parse_class"]).filter(F.col("parse_class").isin(list(parsers)))
+    return _pages_ok(known, "parse_class").mapInPandas(run, RECORD_SCHEMA)

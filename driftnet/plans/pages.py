@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from driftnet.functions.urls import canon_url, url_host
 from driftnet.operators import crawl as K
 from driftnet.operators import html as H
+from driftnet.operators.fields import PARSERS, RecordParser
 from driftnet.operators.graph import find_triangles
 from driftnet.plans.crawl import NOW, SEED, CrawlStore, _fetch_round
 from driftnet.session import use_utc, work_dir
-from driftnet.sources import fs
+from driftnet.sources import fs, sinks
 from driftnet.sources.tables import read_table
 
 WEB_SCHEMES = ("http", "https", "ftp")
@@ -55,9 +56,16 @@ def page_links(spark: SparkSession, root: str) -> DataFrame:
     return links_of(H.parse_pages(_read(spark, root, "fetched_pages")))
 
 
+#: Fields that page_xpath_fields takes from every page.
+PAGE_FIELDS = {"heading": "//h1", "price": "//div[@class='price']", "hrefs": "//a/@href"}
+
+
 def page_xpath_fields(spark: SparkSession, root: str) -> DataFrame:
     """Fields by path: joined h1 texts, the first price div's text, resolved a/@href values."""
-    return H.parse_pages(_read(spark, root, "fetched_pages")).select("response_id", "heading", "price", "hrefs")
+    found = H.page_fields(_read(spark, root, "fetched_pages"), PAGE_FIELDS, links=("hrefs",))
+    joined = lambda name: F.when(F.size(name) > 0, F.array_join(name, "\n"))
+    return found.withColumn("heading", F.filter("heading", lambda t: t != "")).select(
+        "response_id", joined("heading").alias("heading"), F.try_element_at("price", F.lit(1)).alias("price"), joined("hrefs").alias("hrefs"))
 
 
 def content_as_text(spark: SparkSession, root: str) -> DataFrame:
@@ -92,27 +100,25 @@ def host_link_triangles(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 # Crawl steps that need page links.
 
-# Parsers by parse_class: each maps the pages of its class to typed record tables. Pages of
-# other classes go to the default parser, which yields no records.
-PARSERS: dict = {}
+def run_parsers(pages: DataFrame, out: str, parsers: dict[str, RecordParser] | None = None) -> DataFrame:
+    """Typed records of the pages, by their parsers, written to one table per record type under `out`.
+
+    A run without any records leaves no table, and reads back as no rows.
+    """
+    sinks.write_routed(H.typed_records(pages, PARSERS if parsers is None else parsers), "record_type", out)
+    return pages.sparkSession.read.schema(H.RECORD_SCHEMA).parquet(out)
 
 
-def run_parsers(pages: DataFrame, out: str) -> list[str]:
-    """Typed records of each registered parser written to one table per record type."""
-    written = []
-    for name, parser in PARSERS.items():
-        mine = pages.filter(F.col("extend")["parse_class"] == name)
-        for record_type, records in parser(mine).items():
-            records.write.mode("overwrite").parquet(f"{out}/records/{record_type}")
-            written.append(record_type)
-    return written
+def scrape_typed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of archived articles, products and news lists: one row per field of a record."""
+    return run_parsers(_read(spark, root, "fetched_pages"), work_dir(spark, "scrape_typed_records"))
 
 
 def parse_segment(pages: DataFrame, out: str | None = None) -> DataFrame:
     """Outlink candidates of successful pages, inheriting each page's crawl hints."""
     ok = pages.filter(F.col("http_code") == 200)
     if out is not None:
-        run_parsers(ok, out)
+        run_parsers(ok, f"{out}/records")
     return K.links_to_frontier(links_of(H.parse_pages(ok)), ok)
 
 

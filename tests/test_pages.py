@@ -3,14 +3,17 @@ import gzip
 import itertools
 import random
 import re
+from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from driftnet.operators import html as H
+from driftnet.operators.fields import FieldPath, RecordParser
 from driftnet.operators.graph import find_triangles
 from driftnet.plans import pages as P
+from driftnet.session import work_dir
 from urlref import canon, host_of
 
 PAGE_SCHEMA = ("response_id long, url string, segment string, fetched_at timestamp, http_code int, "
@@ -50,7 +53,9 @@ def test_walk_of_a_troubled_page(spark):
     assert (p.noindex, p.nofollow, p.noarchive, p.no_cache) == (True, False, True, True)
     assert (p.refresh_s, p.refresh_url) == (5, "http://site.test/next.html")
     assert p.base_url == "http://base.test/dir/page;sid=7" and p.description == "second"
-    assert p.heading == "Top\nSecond" and p.price == "12.50 EUR"
+    fields = {r.response_id: r for r in H.page_fields(pages, P.PAGE_FIELDS, ("hrefs",)).collect()}
+    assert fields[1].heading == ["Top", "", "Second"] and fields[1].price == ["12.50 EUR"]
+    assert fields[1].hrefs[:2] == ["http://site.test/rel.html", "http://site.test/abs"] and fields[2].price == []
     links = {r.url: r.anchor for r in P.links_of(H.parse_pages(pages)).filter("response_id = 1").collect()}
     assert links == {
         "http://base.test/dir/rel.html;sid=7": "Rel link",
@@ -63,6 +68,108 @@ def test_walk_of_a_troubled_page(spark):
     assert P.links_of(H.parse_pages(pages)).filter("response_id = 2").count() == 0
 
 
+def found(html, *paths):
+    """What each path finds in a page."""
+    return H.walk_page({}, html.encode(), [FieldPath.parse(p) for p in paths])[2].fields.found()
+
+
+def test_paths():
+    html = """<HTML><body><div CLASS="price" id=1>a<b>b</b>c<!-- no -->d &lt; e < f</div><div class="Price">x</div>
+<ul><li>one<li data-n='5'>two<br>three</ul><div><p><a href="1">A</a></p></div><a href=2 title>B</a></body></HTML>"""
+    assert found(html, "//div[@class='price']/text()") == [["a", "c", "d < e < f"]]
+    assert found(html, "//div[@class='price']", "//DIV[@CLASS='Price']") == [["abcd < e < f"], ["x"]]
+    assert found(html, "//div//a/@href", "//div/a/@href", "/html/body/a/@HREF", "/body") == [["1"], [], ["2"], []]
+    assert found(html, "//li[@data-n]/text()", "//*[@title]", "//ul//text()") == [["two", "three"], ["B"], ["one", "two", "three"]]
+    assert found(html, '//div[@class="price"][@id="1"]/b', "//div[@id]/@id", "//div//@href") == [["b"], ["1"], ["1"]]
+    assert found("<h1>a</h1><h1>b</h1", "//h1/text()") == [["a", "b"]]  # the end cuts the tag off
+    for bad in ("", "h1", "//h1/text()/b", "//h1[", "//h1/@a/b", "//h1[@a='x]"):
+        with pytest.raises(ValueError):
+            FieldPath.parse(bad)
+
+
+# Links, bases and refresh values that are broken on purpose.
+BROKEN = [b'<a href="http://[x">bad</a><a href="/ok">ok</a>', b'<base href="http://[::1"><a href="ok">ok</a>',
+          b'<meta http-equiv="refresh" content="5; url=http://[x"><a href="/ok">ok</a>',
+          b'<meta http-equiv=refresh content="' + b"9" * 5000 + b'; url=/next"><a href="/ok">ok</a>',
+          b'<meta http-equiv=refresh content="' + b"0" * 5000 + b'7"><a href="/ok">ok</a><a href="x', b"<", b"\x00<a href>\xff</a></a></b>"]
+
+
+def test_broken_markup_stops_no_page(spark):
+    rng = random.Random(3)
+    bits = [b"<a href=", b"<base href='http://[", b"</", b">", b"'", b'"', b"<!--", b"-->", b"<![CDATA[", b"&#x", b"&#99999999;", b"http://[", b"]", b"<script>", b"<meta http-equiv=refresh content=", b"=", b"\x80", b"<h1", b" "]
+    noise = [b"".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(400)]
+    pages = _pages(spark, [("http://site.test/p", {}, c) for c in [*BROKEN, *noise]] + [("http://[broken", {}, BROKEN[0]), (None, {}, BROKEN[0])])
+    parsed = {r.response_id: r for r in H.parse_pages(pages).collect()}
+    assert len(parsed) == pages.count() == H.page_fields(pages, P.PAGE_FIELDS, ("hrefs",)).count()
+    for i in range(1, 6):
+        assert [x.url for x in parsed[i].links] == ["http://site.test/ok"], i
+    assert (parsed[3].refresh_s, parsed[3].refresh_url) == (5, None)
+    assert (parsed[4].refresh_s, parsed[4].refresh_url) == (None, "http://site.test/next")
+    assert parsed[5].refresh_s == 7 and parsed[2].base_url == "http://[::1"
+    assert P.links_of(H.parse_pages(pages)).count() >= 5
+
+
+class Elements(HTMLParser):
+    """Plain lists of the texts directly inside h1, a and price elements, and of descriptions."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.open, self.pieces, self.last = [], {"h1": [], "a": [], "price": [], "description": []}, None
+        self.feed(html)
+        if not re.match("<[A-Za-z/!?]", self.rawdata):
+            self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.last = None
+        if tag == "meta" and dict(attrs).get("name") == "description" and "content" in dict(attrs):
+            self.pieces["description"].append(dict(attrs)["content"])
+        if tag not in H.VOID:
+            self.open.append((tag, "price" if tag == "div" and dict(attrs).get("class") == "price" else tag))
+
+    def handle_endtag(self, tag):
+        self.last = None
+        if tag in [t for t, _ in self.open]:
+            while self.open.pop()[0] != tag:
+                pass
+
+    def handle_comment(self, data):
+        self.last = None
+
+    def handle_data(self, data):
+        kind = self.open[-1][1] if self.open else None
+        if kind in self.pieces:
+            if self.last is None:
+                self.pieces[kind].append("")
+            self.pieces[kind][-1] += data
+            self.last = kind
+
+
+def test_typed_records_against_python(spark, sf001):
+    want = set()
+    for r in pq.read_table(f"{sf001}/fetched_pages.parquet").to_pylist():
+        kind = dict(r["extend"] or {}).get("parse_class")
+        if r["http_code"] != 200 or r["content"] is None or kind not in ("article", "product", "news_list"):
+            continue
+        body = H.inflate(r["content"])
+        pieces = {k: [t.strip() for t in v if t.strip()] for k, v in Elements(H.decode(body, H.detect_charset(r["headers"], body))).pieces.items()}
+        if kind == "news_list":
+            want |= {(r["response_id"], i, "headline", "news", t) for i, t in enumerate(pieces["a"], 1)}
+        else:
+            fields = {"title": "h1", "summary": "description"} if kind == "article" else {"name": "h1", "price": "price"}
+            want |= {(r["response_id"], 1, f, kind, "\n".join(pieces[p])) for f, p in fields.items() if pieces[p]}
+    got = P.scrape_typed_records(spark, sf001).select("response_id", "pos", "field", "record_type", "value").collect()
+    assert len(got) == len(want) > 50 and {tuple(r) for r in got} == want
+
+
+def test_parsers_are_data(spark):
+    pages = _pages(spark, [("http://site.test/p", {}, b"<i>one</i><b>two</b>")]).withColumn("extend", F.expr("map('parse_class', 'odd')"))
+    out = work_dir(spark, "test-parsers")
+    assert P.run_parsers(pages, f"{out}/a").count() == 0
+    rows = P.run_parsers(pages, f"{out}/b", {"odd": RecordParser("thing", {"x": "//i", "y": "//b/text()", "z": "//u"})}).collect()
+    assert sorted((r.record_type, r.pos, r.field, r.value) for r in rows) == [("thing", 1, "x", "one"), ("thing", 1, "y", "two")]
+    assert spark.read.parquet(f"{out}/b/record_type=thing").count() == 2
+
+
 def test_decoding_charsets_and_gzip(spark):
     zh = "中文页面".encode("gb18030")
     rows = [
