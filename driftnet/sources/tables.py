@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftnet.sources.schemas import TABLES
 
@@ -35,19 +37,16 @@ def scan_multi(inputs: Iterable[tuple[DataFrame, Callable[[DataFrame], DataFrame
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), mapped)
 
 
-def scan_periods(spark: SparkSession, root: str, frequency: str, start, end) -> DataFrame | None:
-    """Stored periods of one frequency in [start, end). Missing periods are simply absent.
+def scan_periods(spark: SparkSession, root: str, frequency: str, periods: Iterable[dt.datetime], schema: StructType) -> DataFrame:
+    """Stored rows of one frequency with the given period_start, of all batches under `root`.
 
-    The filter is on partition columns, so only the folders of those periods are listed and read.
-    Returns None when nothing has been stored yet.
+    The table's folders are batch=.../frequency=..., and rows lie in order of their period, so that the
+    filter skips most of a file. A period that a batch doesn't have is simply absent. `batch` tells which
+    one a row came from.
     """
-    from driftnet.sources import fs
-    if not fs.exists(spark, root):
-        return None
-    df = spark.read.parquet(root)
-    return df.filter((F.col("frequency") == frequency)
-                     & (F.col("period_start") >= F.lit(start).cast("timestamp"))
-                     & (F.col("period_start") < F.lit(end).cast("timestamp")))
+    stored = (spark.read.schema(f"{schema.toDDL()}, batch long, frequency string").option("basePath", root)
+              .parquet(f"{root}/batch=*/frequency={frequency}"))
+    return stored.filter(F.col("period_start").isin([F.lit(p) for p in sorted(periods)])).drop("frequency")
 
 
 # Avro's data source class; the short name "avro" is not registered in every deployment.
