@@ -15,6 +15,7 @@ from driftnet.functions.urls import canon_url, java_trim, resolve_url, url_host
 from driftnet.operators import crawl as K
 from driftnet.operators import domains as D
 from driftnet.operators.columns import header_value
+from driftnet.operators.prefixes import match_prefixes
 from driftnet.session import use_utc, work_dir
 from driftnet.sources import fs, sinks
 from driftnet.sources.tables import read_table
@@ -278,6 +279,23 @@ def latest_status_lookup(spark: SparkSession, root: str) -> DataFrame:
     return pages.join(table, "url", "left").select("response_id", "status", "fetch_interval")
 
 
+def seed_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the crawl has come under each injected URL: pages that start with it, those fetched and those gone.
+
+    A page counts for its longest seed, and in top_pages for its shortest.
+    """
+    seeds = K.parse_seeds(_read(spark, root, "inject_lines")).select(canon_url("url").alias("seed")).filter(F.col("seed").isNotNull()).distinct()
+    pages = match_prefixes(K.normalize_db(_read(spark, root, "crawl_db")).select("url", "status"), "url", seeds)
+    count = lambda found: found.cast("long")
+    nearest = F.struct(F.col("longest").alias("seed"), count(F.lit(1)).alias("pages"), count(F.col("status").isin("db_fetched", "db_notmodified")).alias("fetched"),
+                       count(F.col("status") == "db_gone").alias("gone"), count(F.lit(0)).alias("top_pages"))
+    zero = count(F.lit(0))
+    top = F.struct(F.col("shortest").alias("seed"), zero.alias("pages"), zero.alias("fetched"), zero.alias("gone"), count(F.lit(1)).alias("top_pages"))
+    sums = ["pages", "fetched", "gone", "top_pages"]
+    totals = pages.filter(F.col("longest").isNotNull()).select(F.inline(F.array(nearest, top))).groupBy("seed").agg(*[F.sum(c).alias(c) for c in sums])
+    return seeds.join(totals, "seed", "left").select("seed", *[F.coalesce(c, F.lit(0)).alias(c) for c in sums])
+
+
 def filter_unseen_urls(spark: SparkSession, root: str) -> DataFrame:
     """Archived response URLs absent from the stored crawl state (exact text)."""
     pages = _read(spark, root, "fetched_pages").select("url").distinct()

@@ -7,6 +7,8 @@ Each job reads its table as a file stream, runs to the end of the available inpu
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from driftnet.session import use_utc, work_dir
 from driftnet.sources import fs
 from driftnet.sources.schemas import LOG_EVENTS, SESSIONS
 from driftnet.streaming import ingest as S
+from driftnet.streaming.encode import ENCODINGS, read_encoded, write_encoded
 
 BUCKET_SCHEMA = T.StructType(LOG_EVENTS.fields + [
     T.StructField("event_time", T.TimestampType()), T.StructField("topic", T.StringType()),
@@ -103,6 +106,16 @@ def stream_hourly_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.select(F.col(R.PERIOD).alias("hour"), "appid", "events", "active_users")
 
 
+def stream_encode_formats(spark: SparkSession, root: str) -> DataFrame:
+    """Collector events as JSON lines and as Parquet, read back: per format and event its copies and values."""
+    out = work_dir(spark, "stream_encode_formats")
+    queries = [write_encoded(_events(spark, root), name, f"{out}/{name}", f"{out}/checkpoints/{name}") for name in ENCODINGS]
+    for query in queries:
+        query.awaitTermination()
+    rows = reduce(DataFrame.unionByName, [read_encoded(spark, name, f"{out}/{name}", LOG_EVENTS).withColumn("format", F.lit(name)) for name in ENCODINGS])
+    return rows.groupBy("format", "event_id").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("headers", "body", "received_at")])
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -133,3 +146,9 @@ SELECT date_trunc('hour', timezone('UTC', ts)) AS hour, appid, count(*)::BIGINT
        count(DISTINCT uid)::BIGINT AS active_users
 FROM sessions WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+ENCODE_SQL = """
+SELECT f.format, e.event_id, count(*)::BIGINT AS copies, any_value(e.headers) AS headers, any_value(e.body) AS body,
+       any_value(timezone('UTC', e.received_at)) AS received_at
+FROM log_events e, (VALUES ('json'), ('parquet')) f(format) GROUP BY f.format, e.event_id
+"""

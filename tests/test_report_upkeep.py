@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from driftnet.operators import reports as R
 from driftnet.plans import exports, late_reports
+from driftnet.plans import retention as W
 
 UTC = dt.timezone.utc
-CASES = [(late_reports.refresh_late_reports, late_reports.REFRESH_LATE_SQL), (exports.export_usage_reports, exports.EXPORT_USAGE_SQL)]
+CASES = [(late_reports.refresh_late_reports, late_reports.REFRESH_LATE_SQL), (exports.export_usage_reports, exports.EXPORT_USAGE_SQL),
+         (W.user_retention_weekly, W.RETENTION_SQL)]
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
@@ -58,3 +60,12 @@ def test_any_report_can_be_exported(spark, tmp_path):
     got = spark.read.parquet(f"{tmp_path}/OddMonthly").select("timestamp", "who", "n1", "h").collect()
     april, march = (int(dt.datetime(2026, m, 1, tzinfo=UTC).timestamp()) for m in (4, 3))
     assert sorted(tuple(r) for r in got) == [(march, "U0", 3, "1,0"), (march, "U1", 3, "1,0"), (april, "U2", 3, "1,0")]
+
+
+def test_retention_from_merged_states(spark, tmp_path):
+    first, late = rows(spark, [-3, 0, 1, 8, 9, 22]), rows(spark, [2, 3, 4, 23])
+    whole = rows_of(W.retention(W.active_weeks(first.unionByName(late))))
+    parts = [W.active_weeks(d) for d in (late, first, first, late.limit(0))]  # repeats change nothing
+    assert rows_of(W.retention(W.merge_active_weeks(*parts))) == whole
+    plan = W.retention(W.active_weeks(first))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan

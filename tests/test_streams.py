@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import os
 import re
 import tempfile
@@ -12,12 +13,14 @@ from driftnet.plans import serverlog as L
 from driftnet.plans import streams as P
 from driftnet.sources.schemas import LOG_EVENTS, SESSIONS
 from driftnet.streaming import ingest as S
+from driftnet.streaming.encode import ENCODINGS, read_encoded, write_encoded
 
 CASES = [
     (P.log_ingest_buckets, P.LOG_INGEST_SQL),
     (P.stream_ready_hours, P.READY_HOURS_SQL),
     (P.stream_fan_out, P.FAN_OUT_SQL),
     (P.stream_hourly_report, P.STREAM_HOURLY_SQL),
+    (P.stream_encode_formats, P.ENCODE_SQL),
     (L.server_perf_hourly, L.SERVER_PERF_SQL),
 ]
 
@@ -98,3 +101,26 @@ def test_collector_report_against_python(spark, sf001):
         g = got[k]
         assert (g.calls, g.failures, g.users) == (calls, fails, len(users))
         assert (g.cost_avg is None and not costs) or abs(g.cost_avg - sum(costs) / len(costs)) < 1e-6
+
+
+@pytest.mark.parametrize("name", list(ENCODINGS))
+def test_formats_give_back_anything_across_a_restart(spark, tmp_path, name):
+    """Bodies and headers made up of what text formats like to lose; the query stops and starts again."""
+    utc = dt.timezone.utc
+    rows = [(1, {"a": "", "b": None, "": "x\ny"}, b"", dt.datetime(2026, 3, 1, 0, 0, 0, 1, utc)), (2, {}, b"\xff\x00\r\n\xe2\x80\xa8{", None),
+            (3, None, None, dt.datetime(1969, 12, 31, 23, 59, 59, 999999, utc)), (4, {'"\\': "\u2028\x01é漢"}, "漢\n".encode(), dt.datetime(2026, 3, 29, 1, 30, tzinfo=utc))]
+    df, landing, out = spark.createDataFrame(rows, LOG_EVENTS), str(tmp_path / "in"), str(tmp_path / "out")
+    for part in (df.where("event_id < 3"), df.where("event_id >= 3"), None):
+        if part is not None:
+            part.write.mode("append").parquet(landing)
+        write_encoded(S.read_stream(spark, landing, LOG_EVENTS), name, out, str(tmp_path / "checkpoint")).awaitTermination()
+    key = lambda r: r.event_id
+    assert sorted(read_encoded(spark, name, out, LOG_EVENTS).collect(), key=key) == sorted(df.collect(), key=key)
+    if name == "json":
+        lines = [r.value for r in spark.read.text(out).collect()]
+        assert len(lines) == 4 and all(json.loads(line)["event_id"] for line in lines)
+
+
+def test_unknown_formats_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="unknown format"):
+        write_encoded(spark.readStream.format("rate").load(), "xml", str(tmp_path), str(tmp_path))
