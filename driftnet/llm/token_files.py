@@ -228,7 +228,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end: int = END) -
         yield pa.RecordBatch.from_pylist([{"file": name, "part": part, "place": i, "n_tokens": n} for i, (name, n) in enumerate(written)],
                                          pa.schema([("file", pa.string()), ("part", pa.int32()), ("place", pa.int32()), ("n_tokens", pa.int64())]))
 
-    ids = stored(docs.select("doc_id", token_ids(docs.sparkSession, tokenizer, end)("text").alias("ids")), "token-ids")
+    ids = stored(docs.select("doc_id", token_ids(docs.sparkSession, tokenizer, end)("text").alias("ids")), "token-ids", "zstd")
     order = ["doc_id", F.xxhash64("ids")]  # the hash parts rows of one doc_id among tasks
     ids.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, "file string, part int, place int, n_tokens long").write.parquet(f"{folder}/index")
 
