@@ -9,10 +9,11 @@ Frequencies are estimated by a table of COUNTERS shared counters over the whole
 order and the costs, not the result.
 
 Documents with equal sets are joined once. An n-gram in the prefixes of up to FEW documents gives
-pairs, which are counted and then verified. One in more prefixes (copies with small changes by the
-hundred) gives links to its smallest document; what hangs together by them is compared as a group,
-in pairs of blocks, and yields a tree of links. So no task holds a whole group, and no table all its
-pairs. Documents without words, and null texts, link with nothing. Rows with one doc_id are one
+pairs, which are counted; small sketches of the sets then tell most chance pairs apart for certain. One
+in more prefixes (copies with small changes by the hundred) gives links to its smallest document. What
+hangs together by pairs or links is compared as a group, in pairs of blocks, and yields a tree of links.
+So each set is sent once a block, no task holds a large group, and no table all its pairs. Documents
+without words, and null texts, link with nothing. Rows with one doc_id are one
 document.
 """
 
@@ -105,13 +106,43 @@ def prefixes(spark: SparkSession, words: int, percent: int, classes: np.ndarray)
     return prefix
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """A bit for each place that an odd number of the hashes falls on; there are about as many places as hashes."""
+    places = 1 << max(6, int(len(hashes)).bit_length())
+    odd = np.bincount((hashes & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def most_common(a: bytes, b: bytes, together: int) -> float:
+    """The most n-grams that two sets of `together` can have in common, by their sketches.
+
+    Common ones cancel out, so each place where the sketches differ takes one that is in one set only.
+    The places of the longer sketch are folded onto those of the shorter.
+    """
+    short = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, short), axis=0) for x in (a, b))
+    return (together - int(np.bitwise_count(a ^ b).sum())) / 2
+
+
+def may_be_alike(percent: int) -> Callable:
+    """A column function of two sketches and the sizes of their sets: false only if the sets are surely not alike."""
+    def near(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
+        together = n_a.to_numpy().astype(np.int64) + n_b.to_numpy()
+        common = np.array([most_common(x, y, n) for x, y, n in zip(a.to_pylist(), b.to_pylist(), together.tolist())])
+        return pa.array(100 * common >= percent * (together - common))
+
+    return F.arrow_udf(near, "boolean")
+
+
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and grams, the sorted hashes of its n-grams."""
+    """doc_id, grams (the sorted hashes of its n-grams) and their sketch."""
     def grams(texts: pa.Array) -> pa.Array:
-        sets = [np.unique(h[a:b]).view(np.int64) for part in text_slices(texts) for h, bounds in [shingles(part, words)] for a, b in zip(bounds[:-1], bounds[1:])]
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64)))
+        sets = [np.unique(h[a:b]) for part in text_slices(texts) for h, bounds in [shingles(part, words)] for a, b in zip(bounds[:-1], bounds[1:])]
+        flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(flat)), pa.array(map(sketch, sets), pa.binary())],
+                                          names=["grams", "sketch"])
 
-    return docs.select("doc_id", F.arrow_udf(grams, "array<long>")("text").alias("grams"))
+    return docs.select("doc_id", F.arrow_udf(grams, "grams array<long>, sketch binary")("text").alias("set")).select("doc_id", "set.*")
 
 
 def links_in_groups(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -161,24 +192,21 @@ def alike_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int) ->
              .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
              .agg(F.count("*").alias("both"), F.min(F.least("a.shared", "b.shared")).alias("wanted")).where("both >= wanted"))
     pairs = stored(pairs.select("a", "b"), "candidates")
-    groups = components(met.where(F.col("n") > FEW).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    groups = stored(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "groups")
-
-    wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(groups.select("doc_id")).distinct(), "candidate-ids")
+    crowds = met.where(F.col("n") > FEW).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    wanted = stored(pairs.unionByName(crowds).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
     sets = stored(full_sets(docs.select("doc_id", "text").join(checked_broadcast(wanted), "doc_id", "left_semi"), words), "sets")
 
-    left, right = (sets.select(F.col("doc_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in ("a", "b"))
-    verified = (pairs.join(left, "a").join(right, "b")
-                .withColumn("both", F.size(F.array_intersect("a_grams", "b_grams")))
-                .where(100 * F.col("both") >= percent * (F.size("a_grams") + F.size("b_grams") - F.col("both"))).select("a", "b"))
+    a, b = (sets.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"{c}_sketch"), F.size("grams").alias(f"{c}_n")) for c in ("a", "b"))
+    near = pairs.join(a, "a").join(b, "b").where(may_be_alike(percent)("a_sketch", "b_sketch", "a_n", "b_n")).select("a", "b")
+    groups = components(near.unionByName(crowds))
+    groups = stored(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "groups")
 
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
     parts = (groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("pair", F.explode(pair)).select("doc_id", "block", F.xxhash64("group", "pair").alias("part"))
-             .join(sets, "doc_id"))
-    grouped = parts.repartition("part").sortWithinPartitions("part").mapInArrow(links_in_groups(percent), "a long, b long")
-    return verified.unionByName(grouped)
+             .join(sets.select("doc_id", "grams"), "doc_id"))
+    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(links_in_groups(percent), "a long, b long")
 
 
 def alike_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

@@ -147,3 +147,13 @@ def test_hashing_words_takes_bounded_memory_and_windows_change_nothing(monkeypat
     tracemalloc.stop()
     assert len(hashes) == 12_000_000 - 4 and list(bounds) == [0, len(hashes)] and len(np.unique(hashes)) == 5
     assert most < 300_000_000
+
+
+def test_sketches_never_hide_common_shingles():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        pool = rng.integers(0, 1 << 63, 3000, np.uint64)
+        a, b = (np.unique(rng.choice(pool[:rng.integers(1, 3000)], rng.integers(1, 2000))) for _ in range(2))
+        assert ngram_join.most_common(ngram_join.sketch(a), ngram_join.sketch(b), len(a) + len(b)) >= len(np.intersect1d(a, b))
+    a, b = rng.integers(0, 1 << 63, (2, 1000), np.uint64)
+    assert ngram_join.most_common(ngram_join.sketch(a), ngram_join.sketch(b), 2000) < 850  # and they tell strangers apart
