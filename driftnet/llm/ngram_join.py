@@ -11,15 +11,16 @@ order and the costs, not the result.
 Documents with equal sets are joined once. An n-gram in the prefixes of up to FEW documents gives
 pairs, which are counted; small sketches of the sets then tell most chance pairs apart for certain. One
 in more prefixes (copies with small changes by the hundred) gives links to its smallest document. What
-hangs together by pairs or links is compared as a group, in pairs of blocks, and yields a tree of links.
-So each set is sent once a block, no task holds a large group, and no table all its pairs. Documents
-without words, and null texts, link with nothing. Rows with one doc_id are one
-document.
+hangs together by pairs or links is compared as a group and yields a tree of links. Large groups are
+compared in pairs of blocks of documents with sets of similar size, so no task holds a large group, and
+no table all its pairs. Documents without words, and null texts, link with nothing. Rows with one doc_id
+are one document.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -198,15 +199,27 @@ def alike_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int) ->
 
     a, b = (sets.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"{c}_sketch"), F.size("grams").alias(f"{c}_n")) for c in ("a", "b"))
     near = pairs.join(a, "a").join(b, "b").where(may_be_alike(percent)("a_sketch", "b_sketch", "a_n", "b_n")).select("a", "b")
-    groups = components(near.unionByName(crowds))
-    groups = stored(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "groups")
-
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
-    parts = (groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-             .withColumn("pair", F.explode(pair)).select("doc_id", "block", F.xxhash64("group", "pair").alias("part"))
-             .join(sets.select("doc_id", "grams"), "doc_id"))
-    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(links_in_groups(percent), "a long, b long")
+    groups = components(near.unionByName(crowds)).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
+    parts = stored(comparisons(stored(groups, "groups").join(firsts.select("doc_id", "n_shingles"), "doc_id"), percent), "comparisons")
+    sent = sets.select("doc_id", "grams").join(checked_broadcast(parts), "doc_id")
+    return sent.repartition("part").sortWithinPartitions("part").mapInArrow(links_in_groups(percent), "a long, b long")
+
+
+def comparisons(groups: DataFrame, percent: int) -> DataFrame:
+    """doc_id, block and part: the parts in which each document of groups (doc_id, group, n_shingles) is compared.
+
+    A group of up to BLOCK documents is one part. In larger ones, sets fall into levels by their size so
+    that those of alike ones are the same or next to each other, and levels into blocks. Each pair of
+    blocks whose sets may be alike is a part, and so is each block by itself.
+    """
+    step = 1.001 * math.log(100 / percent) or 1.0  # a little more than alike sets can differ by, so that rounding does no harm
+    large = groups.groupBy("group").count().where(F.col("count") > BLOCK).select("group", F.lit(True).alias("large"))
+    placed = groups.join(large, "group", "left").withColumn("level", F.when(F.col("large"), F.floor(F.log("n_shingles") / step)).otherwise(F.lit(0)).cast("int"))
+    blocks = placed.groupBy("group", "level").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
+    own = placed.join(blocks, ["group", "level"]).select("doc_id", "group", F.struct("level", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("number")).alias("block"))
+    others = blocks.select("group", "level", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("number")).select("group", "level", F.struct("level", "number").alias("other"))
+    met = own.withColumn("level", F.explode(F.array(*[F.col("block.level") + i for i in (-1, 0, 1)]))).join(others, ["group", "level"])
+    return met.select("doc_id", F.xxhash64("block").alias("block"), F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("part"))
 
 
 def alike_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
