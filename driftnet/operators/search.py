@@ -350,18 +350,18 @@ def elevate(results: DataFrame, rules: DataFrame, key: str = "record_key") -> Da
     return ranked.select("query_id", "rank", key, (F.col("_g") == 0).alias("pinned"))
 
 
-def highlight(matches: DataFrame, text: str, terms: Column, size: int = 100) -> DataFrame:
-    """A snippet of about `size` characters around the first match, matched terms in <em>.
+def elevation(rules: DataFrame, requests: DataFrame, docs: DataFrame, key: str = "record_key") -> DataFrame:
+    """Rules for `elevate` from a table of (rule_id, query_text, key, action), for all requests with such a text.
 
-    `terms` is an array of lower-case query terms; matching ignores case. All JVM-side.
+    Texts are alike when they have the same terms in the same order, so padding, case and width don't
+    matter. Pinned documents stand in the order of rule_id. Rules for documents that don't exist do
+    nothing, and a document that is both pinned and excluded is excluded.
     """
-    quoted = F.transform(terms, lambda t: F.concat(F.lit("\\Q"), t, F.lit("\\E")))
-    pattern = F.concat(F.lit("(?i)("), F.array_join(quoted, "|"), F.lit(")"))
-    first = F.regexp_instr(F.col(text), pattern)
-    start = F.greatest(F.lit(1), first - F.lit(size // 3))
-    snippet = F.substring(F.col(text), start, F.lit(size))
-    marked = F.regexp_replace(snippet, pattern, F.lit("<em>$1</em>"))
-    return matches.withColumn("snippet", F.when(first > 0, marked))
+    terms = F.transform(index_terms(F.col("query_text")), lambda t: t["term"]).alias("terms")
+    texts = rules.select("rule_id", key, "action", terms).filter(F.size("terms") > 0).join(docs.select(key), key, "left_semi")
+    given = requests.select("query_id", terms).join(texts, "terms").groupBy("query_id", key).agg(
+        F.min("action").alias("action"), F.min("rule_id").alias("pin_rank"))
+    return given.select("query_id", key, "action", "pin_rank")
 
 
 EARTH_KM = 6371.0088

@@ -11,6 +11,7 @@ import re
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -246,3 +247,46 @@ POSTINGS = T.ArrayType(T.StructType([
     T.StructField("term", T.StringType()), T.StructField("tf", T.LongType()),
     T.StructField("positions", T.ArrayType(T.IntegerType()))]))
 text_postings_of = _spans_udf(term_postings, POSTINGS, ("term", "tf", "positions"))
+
+
+def term_marks(text: str) -> list[tuple[str, int, int]]:
+    """Index terms of a text with their place in the text as it is written: (term, start, end).
+
+    Latin terms are found in the folded text, where a letter can be longer or shorter than it was.
+    """
+    origin = range(len(text)) if text.isascii() else [i for i, c in enumerate(text) for _ in fold(c)]
+    at = lambda place: origin[place] if place < len(origin) else len(text)
+    return [(t, at(s), at(e)) for s, e, t, _ in latin_spans(text)] + [(t, s, e) for s, e, t in _SEG.all_spans(text)]
+
+
+def marked_snippet(text: str, marks: list[tuple[str, int, int]], terms: set[str], size: int) -> str | None:
+    """About `size` characters around the first of the terms, each in <em>; null when the text has none."""
+    found: list[list[int]] = []
+    for s, e in sorted((s, e) for t, s, e in marks if t in terms):
+        if found and s < found[-1][1]:
+            found[-1][1] = max(found[-1][1], e)
+        else:
+            found.append([s, e])
+    if not found:
+        return None
+    done = max(0, found[0][0] - size // 3)
+    end, parts = done + size, []
+    for s, e in found:
+        if s >= end:
+            break
+        parts += [text[done:s], "<em>", text[s:e], "</em>"]
+        done = e
+    return "".join(parts) + text[done:end]
+
+
+def snippets(text: Column, terms: Column, size: int = 100) -> Column:
+    """A column of marked_snippet; rows with one text are tokenized once when they follow each other."""
+    @F.pandas_udf("string")
+    def run(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+        last, marks, out = None, [], []
+        for t, w in zip(texts, wanted):
+            if t is not None and t != last:
+                last, marks = t, term_marks(t)
+            out.append(None if t is None or w is None else marked_snippet(t, marks, set(w), size))
+        return pd.Series(out, dtype=object)
+    return run(text, terms)

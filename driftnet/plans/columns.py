@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftnet.functions.time import bucket_label, epoch_millis_text, utc_day
 from driftnet.operators import columns as C
@@ -150,6 +151,22 @@ def unified_call_log(spark: SparkSession, root: str) -> DataFrame:
                        (_read(spark, root, "server_log"), _server_calls)])
 
 
+#: Target of nest_dotted_columns.
+CALL_RECORD = T.StructType([
+    T.StructField("user", T.StructType([
+        T.StructField("id", T.LongType(), False), T.StructField("name", T.StringType()),
+        T.StructField("address", T.StructType([T.StructField("city", T.StringType())]))])),
+    T.StructField("call", T.StructType([
+        T.StructField("time", T.TimestampType()), T.StructField("costMs", T.IntegerType()), T.StructField("price", T.DoubleType())])),
+])
+
+
+def nest_dotted_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Records with dotted field names as nested call records; rejected ones have an error instead."""
+    record, error = sinks.nest_fields(F.col("fields"), CALL_RECORD)
+    return _read(spark, root, "dotted_records").select("row_id", record.alias("record"), error.alias("error"))
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

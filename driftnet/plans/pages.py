@@ -193,7 +193,7 @@ def fetch_and_parse_fused(spark: SparkSession, root: str) -> DataFrame:
     `fetch_right_now=true` are fetched in the same round, and so on until no such link
     is left, skipping URLs already visited this round. One row per fetched URL
     with its hop depth (0 for the frontier)."""
-    pages = _read(spark, root, "fetched_pages")
+    pages = _read(spark, root, "fetched_pages").unionByName(_read(spark, root, "instant_pages"))
     db = K.normalize_db(_read(spark, root, "crawl_db")).drop("raw_url")
     out = work_dir(spark, "fetch_and_parse_fused")
     frontier = K.select_frontier(_read(spark, root, "crawl_db"), NOW).select(canon_url("url").alias("url")) \

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftnet.functions.urls import canon_url
 from driftnet.operators import html as H
 from driftnet.operators import search as X
 from driftnet.operators.crawl import latest_response
-from driftnet.operators.text import segment_all, segment_best, tokenize_latin
+from driftnet.operators.text import segment_all, segment_best, snippets, tokenize_latin
+from driftnet.plans.links import page_graph
 from driftnet.session import use_utc, work_dir
 from driftnet.sources.tables import read_table
 
@@ -42,10 +43,16 @@ def _index(spark: SparkSession, root: str, name: str):
 
 
 def decimal_text(number: Column) -> Column:
-    """A double as plain decimal text, without an exponent where 18 decimals can hold it."""
+    """A finite double as plain decimal text: its shortest digits, with the point moved to where the exponent puts it."""
     text = number.cast("string")
-    plain = F.regexp_replace(number.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+\z", "$1")
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)\z", i)
+    sign, power = part(1), part(4).try_cast("int")
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"^0\z", ""))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(~text.contains("E"), text).when(power < 0, small).otherwise(large)
 
 
 def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +171,19 @@ def search_keywords(spark: SparkSession, root: str) -> DataFrame:
     return X.keyword_search(reqs, postings)
 
 
+def facet_counts(matches: DataFrame, facets: DataFrame) -> DataFrame:
+    """Matching documents per query_id, field and value, for matches (query_id, record_key) and facets (record_key, field, value)."""
+    return matches.join(facets.distinct(), "record_key").groupBy("query_id", "field", "value").agg(F.count("*").alias("docs"))
+
+
+def search_facets(spark: SparkSession, root: str) -> DataFrame:
+    """How many matches of each title or body request have each tag, attribute value and month of creation."""
+    fields = flatten_documents(spark, root)
+    listed = fields.filter((F.col("field") == "tags_ms") | F.col("field").startswith("attrs_"))
+    months = fields.filter("field = 'created_date'").select("record_key", F.lit("created_month").alias("field"), F.substring("value", 1, 7).alias("value"))
+    return facet_counts(search_keywords(spark, root), listed.unionByName(months))
+
+
 def search_ranked_topk(spark: SparkSession, root: str) -> DataFrame:
     """Top k documents per request over boosted title, body and tags (see RankSpec)."""
     docs, postings = _index(spark, root, "search_ranked_topk")
@@ -192,7 +212,14 @@ def highlight_snippets(spark: SparkSession, root: str) -> DataFrame:
     hits = spark.read.parquet(stored).join(reqs.select("query_id", "field"), "query_id").join(terms, "query_id")
     j = hits.join(docs.select("record_key", "title", "body"), "record_key")
     j = j.withColumn("text", F.when(F.col("field") == "title", F.col("title")).otherwise(F.col("body")))
-    return X.highlight(j, "text", F.col("terms")).select("query_id", "record_key", "field", "snippet")
+    return j.select("query_id", "record_key", "field", snippets(F.col("text"), F.col("terms")).alias("snippet"))
+
+
+def elevate_results(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked results of every request after the rules that pin documents to a query text or exclude them."""
+    docs, postings = _index(spark, root, "elevate_results")
+    requests = _requests(spark, root)
+    return X.elevate(X.ranked_search(requests, docs, postings), X.elevation(_read(spark, root, "elevation_rules"), requests, docs))
 
 
 def search_near_points(spark: SparkSession, root: str) -> DataFrame:
@@ -201,18 +228,38 @@ def search_near_points(spark: SparkSession, root: str) -> DataFrame:
     return X.near(_requests(spark, root), docs)
 
 
-def index_crawled_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Postings of title and text of the latest successful page per canonical URL."""
+def page_index(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Postings of title and text of the latest successful page per canonical URL, and the pages; both stored."""
     pages = _read(spark, root, "fetched_pages")
     latest = latest_response(pages, only_ok=True)
     parsed = H.parse_pages(latest.drop("url").withColumnRenamed("curl", "url"))
     docs = parsed.join(latest.select("response_id", F.col("curl").alias("url"), "segment"), "response_id") \
         .select("url", "title", "text", "segment")
-    out = work_dir(spark, "index_crawled_pages")
+    out = work_dir(spark, name)
     postings = X.build_postings(docs, text_fields=("title", "text"), list_fields=(), key="url")
     X.write_index(docs.select("url", "title", "segment"), postings, out, key="url")
-    return X.read_index(spark, out)[1].select("field", "term", "url", F.col("tf").cast("long"),
-                                                        F.col("positions").cast("array<int>"))
+    docs, postings = X.read_index(spark, out)
+    return postings, docs
+
+
+def index_crawled_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Postings of title and text of the latest successful page per canonical URL."""
+    postings, _ = page_index(spark, root, "index_crawled_pages")
+    return postings.select("field", "term", "url", F.col("tf").cast("long"), F.col("positions").cast("array<int>"))
+
+
+def search_crawled_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The pages that hold every word of each title or body request, those with the most links to them first."""
+    postings, pages = page_index(spark, root, "search_crawled_pages")
+    wanted = _requests(spark, root).withColumn("field", F.when(F.col("field") == "body", "text").when(F.col("field") == "title", "title"))
+    wanted = wanted.filter(F.col("field").isNotNull())
+    inlinks = page_graph(_read(spark, root, "fetched_pages")).groupBy("url").agg(F.count("*").alias("inlinks"))
+    found = (X.keyword_search(wanted, postings, key="url").join(inlinks, "url", "left")
+             .join(wanted.select("query_id", F.coalesce("k", F.lit(10)).alias("k")), "query_id")
+             .withColumn("inlinks", F.coalesce("inlinks", F.lit(0))))
+    best = Window.partitionBy("query_id").orderBy(F.desc("inlinks"), "url")
+    first = found.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= F.col("k"))
+    return first.join(pages.select("url", "title"), "url").select("query_id", "position", "url", "title", "inlinks")
 
 
 # ----------------------------------------------------------------------------------------

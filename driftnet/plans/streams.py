@@ -116,6 +116,13 @@ def stream_encode_formats(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("format", "event_id").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("headers", "body", "received_at")])
 
 
+def stream_unique_events(spark: SparkSession, root: str) -> DataFrame:
+    """The collector stream without redeliveries: events, and copies sent again, per host and hour."""
+    out = work_dir(spark, "stream_unique_events")
+    S.unique_events(_events(spark, root), out, f"{out}/checkpoints/unique").awaitTermination()
+    return S.resends(spark, out)
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -152,3 +159,9 @@ SELECT f.format, e.event_id, count(*)::BIGINT AS copies, any_value(e.headers) AS
        any_value(timezone('UTC', e.received_at)) AS received_at
 FROM log_events e, (VALUES ('json'), ('parquet')) f(format) GROUP BY f.format, e.event_id
 """
+
+UNIQUE_EVENTS_SQL = """
+SELECT headers['host'] AS host, date_trunc('hour', timezone('UTC', received_at)) AS hour,
+       count(DISTINCT event_id)::BIGINT AS events, (count(*) - count(DISTINCT event_id))::BIGINT AS resent
+FROM log_events GROUP BY ALL
+"""

@@ -59,6 +59,10 @@ SEARCH_REQUESTS = _struct(
     ("lat", T.DoubleType()), ("lon", T.DoubleType()), ("radius_km", T.DoubleType()),
 )
 
+ELEVATION_RULES = _struct(("rule_id", L), ("query_text", S), ("record_key", S), ("action", S))
+
+DOTTED_RECORDS = _struct(("row_id", L), ("fields", SMAP))
+
 TABLES = {
     "sessions": SESSIONS,
     "log_events": LOG_EVENTS,
@@ -70,4 +74,7 @@ TABLES = {
     "allow_lists": ALLOW_LISTS,
     "index_records": INDEX_RECORDS,
     "search_requests": SEARCH_REQUESTS,
+    "elevation_rules": ELEVATION_RULES,
+    "dotted_records": DOTTED_RECORDS,
+    "instant_pages": FETCHED_PAGES,
 }

@@ -110,6 +110,43 @@ def fan_out(stream: DataFrame, sinks: dict[str, str], checkpoint: str):
         .trigger(availableNow=True).start()
 
 
+def unique_events(stream: DataFrame, out: str, checkpoint: str):
+    """Pass each event on once, to out/events, and count all deliveries per host and hour in out/deliveries.
+
+    Copies of an event are equal in every column, so an event can only have come before in rows of the
+    same arrival time: each batch is compared with the stored events from its own span of time, and no
+    memory of old events has to be kept. A batch that runs again replaces what it wrote.
+    """
+    spark = stream.sparkSession
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        host_hours(batch).groupBy("host", "hour").agg(F.count("*").alias("rows")) \
+            .write.mode("overwrite").parquet(f"{out}/deliveries/batch={batch_id}")
+        new = batch.dropDuplicates(["event_id"])
+        earlier = [f"{out}/events/{n}" for n in fs.list_names(spark, f"{out}/events") if int(n.removeprefix("batch=")) < batch_id]
+        if earlier:
+            first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+            held = spark.read.schema(batch.schema).parquet(*earlier).filter(F.col("received_at").between(F.lit(first), F.lit(last)))
+            new = new.join(held.select("event_id"), "event_id", "left_anti")
+        new.select(*batch.columns).write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
+
+    return stream.writeStream.foreachBatch(pass_on).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()
+
+
+def host_hours(events: DataFrame) -> DataFrame:
+    """The host header and the UTC hour of arrival of every event."""
+    return events.select(F.col("headers")["host"].alias("host"), utc_hour("received_at").alias("hour"))
+
+
+def resends(spark: SparkSession, out: str) -> DataFrame:
+    """host, hour, events and resent from what unique_events wrote."""
+    rows = spark.read.parquet(f"{out}/deliveries").select("host", "hour", "rows", F.lit(0).alias("events"))
+    events = host_hours(spark.read.parquet(f"{out}/events")).select("host", "hour", F.lit(0).alias("rows"), F.lit(1).alias("events"))
+    both = rows.unionByName(events).groupBy("host", "hour").agg(F.sum("events").alias("events"), F.sum("rows").alias("rows"))
+    return both.select("host", "hour", "events", (F.col("rows") - F.col("events")).alias("resent"))
+
+
 def counted(stream: DataFrame, out: str, counters: str, checkpoint: str, batch_capacity: int):
     """Write the stream and record per batch: events accepted, events drained (written) and
     whether the batch was empty, short (fewer than `batch_capacity` events) or full."""
