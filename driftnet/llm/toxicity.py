@@ -1,13 +1,15 @@
 """Toxicity by a linear-chain conditional random field over the words of a text.
 
 The field has two states, clean and toxic. A word speaks for a state by its identity and by its
-beginning, so that inflected and compound forms count with their stem; transitions let neighbouring
+beginnings of several lengths, so that inflected and compound forms count with their stem; transitions let neighbouring
 words support each other. Labels are given for documents only, so the training words get theirs
 from them: in a toxic document, those words and beginnings are toxic that toxic documents of the
 sample hold far more often than clean ones (a log-likelihood ratio test).
 
-Forward and backward passes give each word the exact probability of being toxic. A document scores
-as its most toxic word; spans are the runs of words that are more likely toxic than not.
+Forward and backward passes give each word the exact probability of being toxic. A document is judged
+by how many of its words are, so that a single word that only looks like toxic ones doesn't convict
+it; the sample says how many are needed. Spans are the runs of words that are more likely toxic than
+not.
 
 The sample has at most TOXIC toxic and CLEAN clean documents. Null and empty texts score 0, as do all
 texts when the sample lacks toxic documents. Scores depend on the text alone.
@@ -18,7 +20,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,8 @@ TOXIC, CLEAN = 1500, 5000
 #: Documents that score as much or more are toxic.
 LIMIT = 0.3
 
-STEM = 4
+#: Lengths of a word's beginnings that count besides the word itself.
+STEMS = (4, 5, 6, 7)
 #: Hashed features of words, and the fewest documents in which a feature can prove toxic.
 FEATURES, FEWEST = 1 << 22, 4
 #: Training: words in a sequence, passes over the sample, step size and weight decay.
@@ -42,14 +45,14 @@ REMEMBERED = 400_000
 EDGES = re.compile(r"^\W+|\W+$")
 
 
-def word_features(word: str) -> tuple[int, int]:
-    """Hashed identity and beginning of a word, case and outer punctuation aside."""
+def word_features(word: str) -> tuple[int, ...]:
+    """Hashed identity and beginnings of a word, case and outer punctuation aside."""
     word = EDGES.sub("", word.lower())
-    return zlib.crc32(word.encode()) % FEATURES, zlib.crc32(b"^" + word[:STEM].encode()) % FEATURES
+    return zlib.crc32(word.encode()) % FEATURES, *(zlib.crc32(f"{n}^{word[:n]}".encode()) % FEATURES for n in STEMS)
 
 
-def forward_backward(evidence: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Probability of the toxic state for every word.
+def messages(evidence: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Odds of toxic over clean for every word: its own, from what comes before it, and from what comes after it.
 
     evidence: log-odds of toxic over clean that each word gives, for all texts in a row; bounds: where
     each text starts and ends; moves[a, b]: log-weight of going from state a to b. The recursions run
@@ -59,7 +62,6 @@ def forward_backward(evidence: np.ndarray, bounds: np.ndarray, moves: np.ndarray
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = bounds[:-1][order], sizes[order]
     m, odds = np.exp(moves), np.exp(np.clip(evidence, -30, 30))
-    # Odds of toxic over clean from what comes before each word, and from what comes after it.
     before, after = np.ones(len(evidence)), np.ones(len(evidence))
     active = np.searchsorted(-sizes, -np.arange(1, (sizes[0] if len(sizes) else 0)), side="left")  # texts longer than t
     for t, n in enumerate(active, 1):
@@ -71,18 +73,33 @@ def forward_backward(evidence: np.ndarray, bounds: np.ndarray, moves: np.ndarray
         at = ends[:n] - t
         r = after[at + 1] * odds[at + 1]
         after[at] = (m[1, 0] + r * m[1, 1]) / (m[0, 0] + r * m[0, 1])
-    total = before * after * odds
+    return odds, before, after
+
+
+def forward_backward(evidence: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Probability of the toxic state for every word; see messages."""
+    total = np.prod(messages(evidence, bounds, moves), axis=0)
     return total / (1 + total)
 
 
+def pair_marginals(odds: np.ndarray, before: np.ndarray, after: np.ndarray, moves: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Probability of each pair of states, from messages, for the words at `second` and those before them: [state before, state, word]."""
+    one = np.ones(len(second))
+    left, right = np.array([one, (odds * before)[second - 1]]), np.array([one, (odds * after)[second]])
+    joint = left[:, None] * np.exp(moves)[:, :, None] * right[None]
+    return joint / joint.sum(axis=(0, 1))
+
+
 @dataclass
 class ToxicWords:
-    """weights: log-odds of the features that the sample holds; bias: of any word; moves: log-weights between the states."""
+    """weights: log-odds of the features that the sample holds; bias: of any word; moves: log-weights between the states;
+    judge: weights of what a document is judged by (see document_scores)."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
     moves: np.ndarray
+    judge: np.ndarray
 
     def __post_init__(self) -> None:
         self.weight = np.zeros(FEATURES, np.float32)
@@ -93,8 +110,7 @@ class ToxicWords:
             if (found := known.get(word)) is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
-                a, b = word_features(word)
-                known[word] = found = float(self.weight[a] + self.weight[b]) + self.bias
+                known[word] = found = float(self.weight[[*word_features(word)]].sum()) + self.bias
             yield found
 
     def marginals(self, texts: list[list[str]], known: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +120,29 @@ class ToxicWords:
         return forward_backward(evidence, bounds, self.moves), bounds
 
 
+def document_facts(p: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What documents are judged by: a constant, the logarithm of how many words are toxic, and that of how many there are.
+
+    Words count by the square of their probability, so that many doubtful ones don't add up.
+    """
+    added = np.concatenate([[0], np.cumsum(p**2)])
+    return np.stack([np.ones(len(bounds) - 1), np.log1p(np.maximum(0, np.diff(added[bounds]))), np.log1p(np.diff(bounds))], axis=1)
+
+
+def document_scores(p: np.ndarray, bounds: np.ndarray, judge: np.ndarray) -> np.ndarray:
+    """Probability that each document is toxic; 0 without words."""
+    return np.where(np.diff(bounds) > 0, 1 / (1 + np.exp(-np.clip(document_facts(p, bounds) @ judge, -500, 500))), 0)
+
+
+def fit_judge(p: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression of the documents' labels, by Newton steps with a slight pull towards 0."""
+    facts, judge = document_facts(p, bounds), np.zeros(3)
+    for _ in range(25):
+        q = 1 / (1 + np.exp(-np.clip(facts @ judge, -30, 30)))
+        judge = judge + np.linalg.solve((facts * (q * (1 - q))[:, None]).T @ facts + np.eye(3), facts.T @ (labels - q) - judge)
+    return judge
+
+
 def first_of_copies(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Marks the texts that have half of their runs of five words, or more, before any other text of the sample."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -124,31 +163,36 @@ def toxic_features(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray)
     total = counts.sum(axis=0)
     ratio = 2 * (counts * np.log(np.where(counts > 0, counts / np.maximum(total * n / n.sum(), 1e-9), 1))).sum(axis=0)
     tested = total >= FEWEST
-    return tested & (ratio > 8 + 2 * np.log(max(2, tested.sum()))) & (counts[1] / n[1] > 5 * counts[0] / n[0])
+    return tested & (ratio > 2 * np.log(max(2, tested.sum()))) & (counts[1] / n[1] > 5 * counts[0] / n[0])
 
 
 def fit(sample: DataFrame) -> ToxicWords:
     """sample: text and label, as labelled_sample draws it."""
     rows = sample.toArrow()
     labels = rows.column("label").to_numpy().astype(int)
-    nothing = ToxicWords(np.zeros(0, int), np.zeros(0), -30.0, np.zeros((2, 2)))
+    nothing = ToxicWords(np.zeros(0, int), np.zeros(0), -30.0, np.zeros((2, 2)), np.array([-500.0, 0, 0]))
     if len(set(labels)) < 2:
         return nothing
-    seen: dict[str, tuple[int, int]] = {}
-    texts = [[seen.get(w) or seen.setdefault(w, word_features(w)) for w in (t or "").split()] for t in rows.column("text").to_pylist()]
-    features, bounds = np.array([f for t in texts for f in t], np.int64).reshape(-1, 2), np.cumsum([0, *map(len, texts)])
-    marked = toxic_features(features, bounds, labels)
-    toxic = marked[features].any(axis=1) & np.repeat(labels == 1, [len(t) for t in texts])
+    seen: dict[str, int] = {}
+    texts = [[seen.setdefault(w, len(seen)) for w in (t or "").split()] for t in rows.column("text").to_pylist()]
+    vocabulary = np.array([word_features(w) for w in seen], np.int64).reshape(-1, 1 + len(STEMS))
+    words, bounds = np.array([w for t in texts for w in t], np.int64), np.cumsum([0, *map(len, texts)])
+    marked = toxic_features(vocabulary[words], bounds, labels)
+    toxic = marked[vocabulary].any(axis=1)[words] & np.repeat(labels == 1, [len(t) for t in texts])
     if not toxic.any():
         return nothing
-    return train(features, toxic, bounds)
+    field = train(vocabulary, words, toxic, bounds)
+    p = forward_backward(field.weight[vocabulary].sum(axis=1)[words] + field.bias, bounds, field.moves)
+    return replace(field, judge=fit_judge(p, bounds, labels))
+
 
+def train(vocabulary: np.ndarray, words: np.ndarray, toxic: np.ndarray, bounds: np.ndarray) -> ToxicWords:
+    """The field for texts of words (numbers in the vocabulary, whose features are given) that are toxic or not.
 
-def train(features: np.ndarray, toxic: np.ndarray, bounds: np.ndarray) -> ToxicWords:
-    """Maximise the likelihood of the words' labels by gradient steps, scaled by feature (AdaGrad)."""
+    Maximise the likelihood of the words' labels by gradient steps, scaled by feature (AdaGrad)."""
     cuts = np.unique(np.concatenate([bounds, np.arange(0, len(toxic), WINDOW)]))
-    used, places = np.unique(features, return_inverse=True)
-    places = places.reshape(features.shape)
+    used, places = np.unique(vocabulary, return_inverse=True)
+    places = places.reshape(vocabulary.shape)
     inner = np.ones(len(toxic), bool)
     inner[cuts[:-1]] = False  # words with a neighbour before them
     second = np.flatnonzero(inner)
@@ -157,19 +201,17 @@ def train(features: np.ndarray, toxic: np.ndarray, bounds: np.ndarray) -> ToxicW
     state = toxic.astype(int)
     seen_moves = np.bincount(2 * state[second - 1] + state[second], minlength=4).reshape(2, 2)
     for _ in range(PASSES):
-        evidence = weights[places].sum(axis=1) + bias
-        p = forward_backward(evidence, cuts, moves)
+        found = messages(weights[places].sum(axis=1)[words] + bias, cuts, moves)
+        total = np.prod(found, axis=0)
+        p, pairs = total / (1 + total), pair_marginals(*found, moves, second).sum(axis=2)
         error = toxic - p
-        # Neighbours are nearly independent given the words, so products of marginals stand for pairs.
-        a, b = p[second - 1], p[second]
-        pairs = np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
-        steps = [np.bincount(places.ravel(), np.repeat(error, 2), len(used)) - DECAY * weights, error.sum(), seen_moves - pairs]
+        steps = [np.bincount(places.ravel(), np.repeat(np.bincount(words, error, len(places)), places.shape[1]), len(used)) - DECAY * weights, error.sum(), seen_moves - pairs]
         for i, g in enumerate(steps):
             scale[i] = scale[i] + g**2
         weights = weights + STEP * steps[0] / np.sqrt(scale[0])
         bias += STEP * steps[1] / np.sqrt(scale[1])
         moves = np.clip(moves + 0.1 * STEP * steps[2] / np.sqrt(scale[2]), -3, 3)
-    return ToxicWords(used, weights, float(bias), moves)
+    return ToxicWords(used, weights, float(bias), moves, np.zeros(3))
 
 
 def toxicity(spark: SparkSession, model: ToxicWords) -> Callable[[Column], Column]:
@@ -185,9 +227,9 @@ def toxicity(spark: SparkSession, model: ToxicWords) -> Callable[[Column], Colum
                 texts = [t or "" for t in part.to_pylist()]
                 p, bounds = field.marginals([t.split() for t in texts], known)
                 likely = np.concatenate([[0], np.cumsum(p >= 0.5)])
+                scores += document_scores(p, bounds, field.judge).tolist()
                 for i, text in enumerate(texts):
                     own = p[bounds[i]:bounds[i + 1]]
-                    scores.append(float(own.max()) if len(own) else 0.0)
                     spans.append(toxic_spans(text, own >= 0.5) if likely[bounds[i + 1]] > likely[bounds[i]] else [])
             yield pa.StructArray.from_arrays(
                 [pa.array(scores, pa.float64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], names=["score", "spans"])

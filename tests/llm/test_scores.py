@@ -114,3 +114,27 @@ def test_rare_words_score_low_in_a_large_vocabulary(spark):
     scores = {r.doc_id: r.score for r in language_model.score_documents(docs_of(spark, texts)).collect()}
     alone = math.log(language_model.BACKOFF / (100 * 3000 + 50 * 4))
     assert all(abs(scores[i] - alone) < 1e-9 for i in range(100)) and min(scores[i] for i in range(100, 150)) > -2
+
+
+def test_pair_marginals_match_all_state_sequences():
+    rng = np.random.default_rng(5)
+    evidence, moves = rng.normal(0, 2, 7), rng.normal(0, 1, (2, 2))
+    bounds, second = np.array([0, 4, 4, 7]), np.array([1, 2, 3, 5, 6])
+    want = np.zeros((2, 2, len(second)))
+    for start, end in ((0, 4), (4, 7)):
+        weight = {s: np.exp(evidence[start:end] @ s + sum(moves[a, b] for a, b in zip(s, s[1:]))) for s in itertools.product((0, 1), repeat=end - start)}
+        for i, at in enumerate(second):
+            if start < at < end:
+                for s, w in weight.items():
+                    want[s[at - start - 1], s[at - start], i] += w / sum(weight.values())
+    assert np.allclose(toxicity.pair_marginals(*toxicity.messages(evidence, bounds, moves), moves, second), want)
+
+
+def test_one_doubtful_word_is_not_enough():
+    # Made-up probabilities: documents with many toxic words, and clean ones with one word that looks toxic.
+    texts = [np.full(50, 1e-3) for _ in range(400)]
+    for i, t in enumerate(texts):
+        t[:5 if i % 4 == 0 else i % 2] = 0.95
+    bounds, labels = np.arange(0, 401 * 50, 50), np.array([i % 4 == 0 for i in range(400)], int)
+    scores = toxicity.document_scores(np.concatenate(texts), bounds, toxicity.fit_judge(np.concatenate(texts), bounds, labels))
+    assert ((scores >= toxicity.LIMIT) == labels).all()
