@@ -37,8 +37,12 @@ LIMIT = 0.3
 STEMS = (4, 5, 6, 7)
 #: Hashed features of words, and the fewest documents in which a feature can prove toxic.
 FEATURES, FEWEST = 1 << 22, 4
+#: Share of the toxic features that may be taken for such by chance.
+MISTAKEN = 0.01
 #: Training: words in a sequence, passes over the sample, step size and weight decay.
 WINDOW, PASSES, STEP, DECAY = 64, 60, 0.5, 1e-4
+#: Pairs of words whose marginals are held at a time.
+PAIRS = 1 << 16
 #: Words whose evidence a task remembers at a time.
 REMEMBERED = 400_000
 
@@ -78,16 +82,19 @@ def messages(evidence: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> tup
 
 def forward_backward(evidence: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """Probability of the toxic state for every word; see messages."""
-    total = np.prod(messages(evidence, bounds, moves), axis=0)
+    odds, before, after = messages(evidence, bounds, moves)
+    total = odds * before * after
     return total / (1 + total)
 
 
-def pair_marginals(odds: np.ndarray, before: np.ndarray, after: np.ndarray, moves: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Probability of each pair of states, from messages, for the words at `second` and those before them: [state before, state, word]."""
-    one = np.ones(len(second))
-    left, right = np.array([one, (odds * before)[second - 1]]), np.array([one, (odds * after)[second]])
-    joint = left[:, None] * np.exp(moves)[:, :, None] * right[None]
-    return joint / joint.sum(axis=(0, 1))
+def pair_marginals(up_to: np.ndarray, from_on: np.ndarray, moves: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Probability of each pair of states for the words at `second` and those before them: [state before, state, word].
+
+    up_to and from_on: every word's own odds times those from what comes before it, or after it.
+    """
+    left, right, m = up_to[second - 1], from_on[second], np.exp(moves)
+    joint = np.stack([np.full(len(second), m[0, 0]), m[0, 1] * right, m[1, 0] * left, m[1, 1] * left * right])
+    return (joint / joint.sum(axis=0)).reshape(2, 2, -1)
 
 
 @dataclass
@@ -143,56 +150,65 @@ def fit_judge(p: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarr
     return judge
 
 
-def first_of_copies(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def first_of_copies(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Marks the texts that have half of their runs of five words, or more, before any other text of the sample."""
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    runs = np.zeros(len(features), np.uint64)
-    for i in range(min(5, len(features))):
-        runs[:len(runs) - i] = runs[:len(runs) - i] * np.uint64(0x9E3779B97F4A7C15) + features[i:, 0].astype(np.uint64)
+    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    runs = np.zeros(len(words), np.uint64)
+    for i in range(min(5, len(words))):
+        runs[:len(runs) - i] = runs[:len(runs) - i] * np.uint64(0x9E3779B97F4A7C15) + words[i:].astype(np.uint64)
     _, first, place = np.unique(runs, return_index=True, return_inverse=True)
     own = text[first[place]] == text
     return np.bincount(text, own, len(bounds) - 1) >= 0.5 * np.bincount(text, minlength=len(bounds) - 1)
 
 
-def toxic_features(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Marks the features that speak for toxic documents beyond chance; near copies count once."""
-    counted, counts = first_of_copies(features, bounds), np.zeros((2, FEATURES))
+def toxic_features(places: np.ndarray, words: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Marks the features that speak for toxic documents beyond chance; near copies count once.
+
+    The evidence that a feature needs grows with how many are tested and falls with how many pass, so that
+    about MISTAKEN of those marked are so by chance (the procedure of Benjamini and Hochberg).
+    """
+    counted, counts = first_of_copies(words, bounds), np.zeros((2, places.max(initial=-1) + 1))
     for i in np.flatnonzero(counted):
-        counts[labels[i], np.unique(features[bounds[i]:bounds[i + 1]])] += 1
+        counts[labels[i], np.unique(places[np.unique(words[bounds[i]:bounds[i + 1]])])] += 1
     n = np.maximum(np.bincount(labels[counted], minlength=2), 1)[:, None]
     total = counts.sum(axis=0)
     ratio = 2 * (counts * np.log(np.where(counts > 0, counts / np.maximum(total * n / n.sum(), 1e-9), 1))).sum(axis=0)
     tested = total >= FEWEST
-    return tested & (ratio > 2 * np.log(max(2, tested.sum()))) & (counts[1] / n[1] > 5 * counts[0] / n[0])
+    toxic = tested & (counts[1] / n[1] > 5 * counts[0] / n[0])
+    best = -np.sort(-ratio[toxic])
+    passed = best[best >= 2 * np.log(tested.sum() / (MISTAKEN * np.arange(1, len(best) + 1)))]
+    return toxic & (ratio >= passed.min(initial=np.inf))
 
 
 def fit(sample: DataFrame) -> ToxicWords:
-    """sample: text and label, as labelled_sample draws it."""
+    """sample: text and label, as labelled_sample draws it. Texts are held as numbers of words, four bytes each."""
     rows = sample.toArrow()
     labels = rows.column("label").to_numpy().astype(int)
     nothing = ToxicWords(np.zeros(0, int), np.zeros(0), -30.0, np.zeros((2, 2)), np.array([-500.0, 0, 0]))
     if len(set(labels)) < 2:
         return nothing
     seen: dict[str, int] = {}
-    texts = [[seen.setdefault(w, len(seen)) for w in (t or "").split()] for t in rows.column("text").to_pylist()]
-    vocabulary = np.array([word_features(w) for w in seen], np.int64).reshape(-1, 1 + len(STEMS))
-    words, bounds = np.array([w for t in texts for w in t], np.int64), np.cumsum([0, *map(len, texts)])
-    marked = toxic_features(vocabulary[words], bounds, labels)
-    toxic = marked[vocabulary].any(axis=1)[words] & np.repeat(labels == 1, [len(t) for t in texts])
+    texts = [np.array([seen.setdefault(w, len(seen)) for w in (t.as_py() or "").split()], np.int32) for t in rows.column("text")]
+    del rows
+    used, places = np.unique(np.array([word_features(w) for w in seen], np.int32).reshape(-1, 1 + len(STEMS)), return_inverse=True)
+    places = places.reshape(-1, 1 + len(STEMS)).astype(np.int32)
+    words, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+    del seen, texts
+    marked = toxic_features(places, words, bounds, labels)
+    toxic = marked[places].any(axis=1)[words] & np.repeat(labels == 1, np.diff(bounds))
     if not toxic.any():
         return nothing
-    field = train(vocabulary, words, toxic, bounds)
-    p = forward_backward(field.weight[vocabulary].sum(axis=1)[words] + field.bias, bounds, field.moves)
+    field = train(used, places, words, toxic, bounds)
+    p = forward_backward((field.weights[places].sum(axis=1) + field.bias)[words], bounds, field.moves)
     return replace(field, judge=fit_judge(p, bounds, labels))
 
 
-def train(vocabulary: np.ndarray, words: np.ndarray, toxic: np.ndarray, bounds: np.ndarray) -> ToxicWords:
-    """The field for texts of words (numbers in the vocabulary, whose features are given) that are toxic or not.
+def train(used: np.ndarray, places: np.ndarray, words: np.ndarray, toxic: np.ndarray, bounds: np.ndarray) -> ToxicWords:
+    """The field for texts of words that are toxic or not; places[word] are those of its features in `used`.
 
-    Maximise the likelihood of the words' labels by gradient steps, scaled by feature (AdaGrad)."""
+    Maximise the likelihood of the words' labels by gradient steps, scaled by feature (AdaGrad).
+    """
     cuts = np.unique(np.concatenate([bounds, np.arange(0, len(toxic), WINDOW)]))
-    used, places = np.unique(vocabulary, return_inverse=True)
-    places = places.reshape(vocabulary.shape)
     inner = np.ones(len(toxic), bool)
     inner[cuts[:-1]] = False  # words with a neighbour before them
     second = np.flatnonzero(inner)
@@ -201,10 +217,11 @@ def train(vocabulary: np.ndarray, words: np.ndarray, toxic: np.ndarray, bounds:
     state = toxic.astype(int)
     seen_moves = np.bincount(2 * state[second - 1] + state[second], minlength=4).reshape(2, 2)
     for _ in range(PASSES):
-        found = messages(weights[places].sum(axis=1)[words] + bias, cuts, moves)
-        total = np.prod(found, axis=0)
-        p, pairs = total / (1 + total), pair_marginals(*found, moves, second).sum(axis=2)
-        error = toxic - p
+        odds, before, after = messages((weights[places].sum(axis=1) + bias)[words], cuts, moves)
+        total = odds * before * after
+        up_to, from_on = odds * before, odds * after
+        pairs = sum(pair_marginals(up_to, from_on, moves, second[i:i + PAIRS]).sum(axis=2) for i in range(0, len(second), PAIRS))
+        error = toxic - total / (1 + total)
         steps = [np.bincount(places.ravel(), np.repeat(np.bincount(words, error, len(places)), places.shape[1]), len(used)) - DECAY * weights, error.sum(), seen_moves - pairs]
         for i, g in enumerate(steps):
             scale[i] = scale[i] + g**2

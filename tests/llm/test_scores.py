@@ -127,7 +127,8 @@ def test_pair_marginals_match_all_state_sequences():
             if start < at < end:
                 for s, w in weight.items():
                     want[s[at - start - 1], s[at - start], i] += w / sum(weight.values())
-    assert np.allclose(toxicity.pair_marginals(*toxicity.messages(evidence, bounds, moves), moves, second), want)
+    odds, before, after = toxicity.messages(evidence, bounds, moves)
+    assert np.allclose(toxicity.pair_marginals(odds * before, odds * after, moves, second), want)
 
 
 def test_one_doubtful_word_is_not_enough():
