@@ -117,7 +117,7 @@ class ToxicWords:
             if (found := known.get(word)) is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
-                known[word] = found = float(self.weight[[*word_features(word)]].sum()) + self.bias
+                known[word] = found = sum(map(self.weight.item, word_features(word))) + self.bias
             yield found
 
     def marginals(self, texts: list[list[str]], known: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
