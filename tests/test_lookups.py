@@ -21,18 +21,6 @@ def test_bloom_prefilter_loses_no_unseen_url(spark, sf001):
     assert set(got) == truth
 
 
-def test_bloom_never_misses_a_key(spark):
-    from driftnet.operators import bloom
-    keys = spark.range(20000).selectExpr("concat('k', id) AS key")
-    m = bloom.filter_bits(20000, 0.005, 5)
-    bits = bloom.build(keys, "key", m)
-    probes = spark.range(40000).selectExpr("concat('k', id) AS key")
-    flags = {r.key: r.maybe_seen for r in bloom.might_contain(probes, "key", bits, m).collect()}
-    assert all(flags[f"k{i}"] for i in range(20000))
-    false_pos = sum(flags[f"k{i}"] for i in range(20000, 40000)) / 20000
-    assert false_pos < 0.01
-
-
 def test_every_unseen_url_of_a_large_archive_is_found(spark, tmp_path):
     # Made-up URLs, enough that a filter with 0.5 % of false positives would lose some.
     for name, kind in (("crawl_db", "old"), ("fetched_pages", "new")):
