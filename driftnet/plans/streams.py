@@ -33,9 +33,14 @@ HOURLY = R.ReportSpec(
 )
 
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
+def _table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """An input table as a stream, be it one file or a folder of files: file streams take a single file only by a pattern."""
     use_utc(spark)
-    return S.read_stream(spark, root, LOG_EVENTS, glob="log_events.parquet")
+    return S.read_stream(spark, f"{root.rstrip('/')}/{{{name}.parquet}}", schema)
+
+
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    return _table_stream(spark, root, "log_events", LOG_EVENTS)
 
 
 def run_buckets(spark: SparkSession, source: DataFrame, out: str) -> DataFrame:
@@ -98,10 +103,8 @@ def stream_rolled_files(spark: SparkSession, root: str, rows: int = 1000) -> Dat
 
 def stream_hourly_report(spark: SparkSession, root: str) -> DataFrame:
     """Hourly events and distinct users per application, kept current from the session stream."""
-    use_utc(spark)
     out = work_dir(spark, "stream_hourly_report")
-    sessions = S.read_stream(spark, root, SESSIONS, glob="sessions.parquet")
-    S.stream_report(sessions, HOURLY, out, f"{out}/checkpoints/report").awaitTermination()
+    S.stream_report(_table_stream(spark, root, "sessions", SESSIONS), HOURLY, out, f"{out}/checkpoints/report").awaitTermination()
     rep = S.read_stream_report(spark, HOURLY, out)
     return rep.select(F.col(R.PERIOD).alias("hour"), "appid", "events", "active_users")
 

@@ -38,6 +38,23 @@ def test_counters_and_rolled_files(spark, sf001):
     assert sum(f.events for f in files) == n and max(f.events for f in files) <= 1000
 
 
+@pytest.fixture(scope="module")
+def tables_as_folders(sf0001, tmp_path_factory):
+    """The stream tables as folders of several files, as Spark writes them."""
+    root = tmp_path_factory.mktemp("tables")
+    for name in ("log_events", "sessions"):
+        (root / f"{name}.parquet").mkdir()
+        _split_by_arrival(f"{sf0001}/{name}.parquet", root / f"{name}.parquet", 3)
+    return str(root)
+
+
+@pytest.mark.parametrize("job", [P.stream_counters])
+def test_stream_reads_tables_of_several_files(spark, sf0001, tables_as_folders, job):
+    total = lambda df: sorted(tuple(r) for r in df.drop("file").groupBy().sum().collect())
+    got = total(job(spark, tables_as_folders))
+    assert got == total(job(spark, sf0001)) and got[0][0] > 0
+
+
 def _split_by_arrival(src, folder, parts):
     t = pq.read_table(src).sort_by("received_at")
     size = -(-t.num_rows // parts)
