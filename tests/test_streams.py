@@ -48,7 +48,7 @@ def tables_as_folders(sf0001, tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("job", [P.stream_counters, P.stream_fan_out, P.stream_rolled_files, P.stream_unique_events])
+@pytest.mark.parametrize("job", [P.stream_counters, P.stream_fan_out, P.stream_rolled_files, P.stream_unique_events, P.stream_hourly_report])
 def test_stream_reads_tables_of_several_files(spark, sf0001, tables_as_folders, job):
     total = lambda df: sorted(tuple(r) for r in df.drop("file").groupBy().sum().collect())
     got = total(job(spark, tables_as_folders))
