@@ -177,12 +177,15 @@ def thirty_day_windows(daily_state: DataFrame, spec: ReportSpec, first: dt.date,
     """Sliding 30-day windows [d, d + 30 days) for each start day d in [first, last].
 
     Each daily state row is copied into the (at most 30) windows covering it, then merged, so
-    the work is 30 x the daily state rather than 30 x the raw rows.
+    the work is 30 x the daily state rather than 30 x the raw rows. An entity's days come together
+    before they are copied: the copies are merged where they are made, and not shuffled. As they are
+    many more than the rows shuffled, the partitions are not to be merged by their size.
     """
+    partitions = int(daily_state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     day = F.to_date(F.col(PERIOD))
     lo = F.greatest(F.date_sub(day, 29), F.lit(first))
     hi = F.least(day, F.lit(last))
-    spread = (daily_state.filter(lo <= hi)
+    spread = (daily_state.filter(lo <= hi).repartition(partitions, *spec.key_names, ENTITY)
               .withColumn("window_day", F.explode(F.sequence(lo, hi, F.expr("interval 1 day")))))
     return merge_state(spread, spec, day_start(F.col("window_day")))
 

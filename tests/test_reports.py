@@ -3,6 +3,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
+from driftnet.operators import reports as R
 from driftnet.plans import reports as P
 from conftest import assert_same
 
@@ -65,3 +66,12 @@ def test_scheduled_reports_are_safe_to_rerun(spark, tmp_path):
         assert [h for h in hours if h] == sorted(h for h in hours if h)
     with pytest.raises(ValueError, match="unknown reports"):
         P.scheduled_runs(spark, events, ["nothing"], out, start, "weekly")
+
+
+def test_windows_copy_days_only_after_the_shuffle(spark):
+    daily = spark.createDataFrame([(dt.datetime(2026, 3, d), "app", "user", 1) for d in (1, 31)], "period_start timestamp, appid string, _entity string, events long")
+    spec = R.ReportSpec(name="made_up", keys=(("appid", "appid"),), entity="uid", metrics=(R.Metric("events", "sum", "1"),), active=())
+    windows = R.thirty_day_windows(daily, spec, dt.date(2026, 3, 1), dt.date(2026, 3, 30))
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")] and "Exchange" in plan
+    assert sorted(r.events for r in windows.collect()) == [1] * 30
