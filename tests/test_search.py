@@ -1,12 +1,13 @@
 import datetime as dt
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same
 from driftnet.operators.search import deletions
-from driftnet.operators.text import Segmenter, latin_spans, text_terms
+from driftnet.operators.text import Segmenter, latin_spans, text_postings_of, text_terms
 from driftnet.plans import search as P
 
 
@@ -232,3 +233,10 @@ def test_flatten_documents_against_python(spark, sf001):
     got = [(x.record_key, x.field, x.value) for x in P.flatten_documents(spark, sf001).collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_spans_are_made_for_some_texts_at_a_time():
+    texts = pd.Series(["red fox " * 1000, None, "a"] * 100)
+    parts = list(text_postings_of.func(iter([texts])))
+    assert sum(map(len, parts)) == len(texts) and max(map(len, parts)) < 60
+    assert parts[0][0][0] == {"term": "red", "tf": 1000, "positions": list(range(1, 2001, 2))} and parts[0][1] is None
