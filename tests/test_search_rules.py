@@ -46,6 +46,19 @@ def test_crawled_pages_are_searched_by_their_words(spark, sf001):
         assert [p for p, _, _ in sorted(rows)] == list(range(1, len(rows) + 1))
 
 
+def test_matches_stay_where_the_documents_are(spark):
+    """Hits grow with requests times documents, so nothing may be shuffled once the two have met."""
+    docs = spark.createDataFrame([("a", "red fox", None, None), ("b", "fox 红狐", "red", None)], "record_key string, title string, body string, tags array<string>")
+    requests = spark.createDataFrame([(1, "title", "fox", False), (2, "title", " FOX ", None), (3, "title", "狐红", False), (4, "title", "红狐", False)],
+                                     "query_id long, field string, query_text string, quick boolean")
+    one, members = X.distinct_searches(requests)
+    found = X.for_requests(X.keyword_search(one, X.build_postings(docs), docs=docs.select("record_key", "body")), members)
+    assert {tuple(r) for r in found.collect()} == {(1, "a", None), (1, "b", "red"), (2, "a", None), (2, "b", "red"), (4, "b", "red")}
+    assert [r.query_id for r in one.orderBy("query_id").collect()] == [1, 3, 4]
+    plan = X.keyword_search(one, X.build_postings(docs))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("BroadcastHashJoin")]
+
+
 def test_rules_pin_and_exclude_by_text(spark):
     requests = spark.createDataFrame([(1, "  Red Ｆox"), (2, "fox red"), (3, None)], "query_id long, query_text string")
     docs = spark.createDataFrame([(k,) for k in "abcde"], "record_key string")
