@@ -9,12 +9,12 @@ Frequencies are estimated by a table of COUNTERS shared counters over the whole
 order and the costs, not the result.
 
 Documents with equal sets are joined once. An n-gram in the prefixes of up to FEW documents gives
-pairs, which are counted; small sketches of the sets then tell most chance pairs apart for certain. One
-in more prefixes (copies with small changes by the hundred) gives links to its smallest document. What
-hangs together by pairs or links is compared as a group and yields a tree of links. Large groups are
-compared in pairs of blocks of documents with sets of similar size, so no task holds a large group, and
-no table all its pairs. Documents without words, and null texts, link with nothing. Rows with one doc_id
-are one document.
+pairs, which are counted. One in more prefixes (a common passage, or copies with small changes by the
+hundred) gives a crowd. Small sketches of the sets tell most chance pairs apart for certain, so common
+passages don't chain documents together. Only what still hangs together is compared by its whole sets,
+as a group, and yields a tree of links. Large crowds and groups are compared in pairs of blocks of
+documents with sets of similar size, so no task holds a large one, and no table all its pairs. Documents
+without words, and null texts, link with nothing. Rows with one doc_id are one document.
 """
 
 from __future__ import annotations
@@ -85,24 +85,25 @@ def shared_wanted(keys: np.ndarray, overlap: int, usual: float) -> int:
 
 
 def prefixes(spark: SparkSession, words: int, percent: int, classes: np.ndarray) -> Callable:
-    """A column function: n_shingles, digest of the set, shared (L) and the prefix of a text."""
+    """A column function: n_shingles, digest and sketch of the set, shared (L) and the prefix of a text."""
     shared = spark.sparkContext.broadcast(classes)
 
-    @F.arrow_udf("n_shingles long, digest long, shared int, prefix array<long>")
+    @F.arrow_udf("n_shingles long, digest long, sketch binary, shared int, prefix array<long>")
     def prefix(texts: pa.Array) -> pa.Array:
-        classes, sizes, digests, wanted, firsts = shared.value, [], [], [], []
+        classes, sizes, digests, sketches, wanted, firsts = shared.value, [], [], [], [], []
         usual = 2.0 * np.exp2(np.median(classes))
         for keys in ordered_sets(texts, words, classes):
             n, overlap = len(keys), -(-percent * len(keys) // 100)
             sizes.append(n)
             digests.append(int.from_bytes(hashlib.blake2b(keys.tobytes(), digest_size=8).digest(), "little", signed=True) if n else None)
+            sketches.append(sketch(keys))
             wanted.append(shared_wanted(keys, overlap, usual) if n else 0)
             firsts.append(keys[:n - overlap + wanted[-1]].view(np.int64) if n else keys.view(np.int64))
         bounds = np.cumsum([0, *map(len, firsts)])
         flat = np.concatenate(firsts) if firsts else np.zeros(0, np.int64)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(wanted, pa.int32()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))],
-            names=["n_shingles", "digest", "shared", "prefix"])
+            [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(sketches, pa.binary()), pa.array(wanted, pa.int32()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))],
+            names=["n_shingles", "digest", "sketch", "shared", "prefix"])
 
     return prefix
 
@@ -136,18 +137,17 @@ def may_be_alike(percent: int) -> Callable:
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, grams (the sorted hashes of its n-grams) and their sketch."""
+    """doc_id and grams (the sorted hashes of its n-grams)."""
     def grams(texts: pa.Array) -> pa.Array:
         sets = [np.unique(h[a:b]) for part in text_slices(texts) for h, bounds in [shingles(part, words)] for a, b in zip(bounds[:-1], bounds[1:])]
         flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(flat)), pa.array(map(sketch, sets), pa.binary())],
-                                          names=["grams", "sketch"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(flat))
 
-    return docs.select("doc_id", F.arrow_udf(grams, "grams array<long>, sketch binary")("text").alias("set")).select("doc_id", "set.*")
+    return docs.select("doc_id", F.arrow_udf(grams, "array<long>")("text").alias("grams"))
 
 
-def links_in_groups(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For mapInArrow: a, b with b the smallest document that a is linked with in its part of a group."""
+def alike_by_grams(percent: int) -> Callable[[pa.Table], np.ndarray]:
+    """Which documents of a table with their grams are alike, as a matrix."""
     def overlaps(sets: pa.ListArray) -> np.ndarray:
         rows = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
         _, column, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -163,27 +163,63 @@ def links_in_groups(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             total += holds @ holds.T
         return total.astype(np.int64)
 
+    def alike(part: pa.Table) -> np.ndarray:
+        sets = part.column("grams").combine_chunks()
+        size, both = np.diff(sets.offsets.to_numpy()), overlaps(sets)
+        return 100 * both >= percent * (size[:, None] + size[None, :] - both)
+
+    return alike
+
+
+def alike_by_sketches(percent: int) -> Callable[[pa.Table], np.ndarray]:
+    """Which documents of a table with their sketches may be alike, as a matrix; the others surely aren't."""
+    def alike(part: pa.Table) -> np.ndarray:
+        size, sketches = part.column("n_shingles").to_numpy(), part.column("sketch").to_pylist()
+        length, near = np.array(list(map(len, sketches))), np.zeros((len(size), len(size)), bool)
+        for short in np.unique(length):
+            a, b = np.flatnonzero(length == short), np.flatnonzero((length >= short) & (percent * length <= 200 * short))  # longer ones have too many n-grams
+            folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, short // 8), axis=0) for i in b])
+            own = np.frombuffer(b"".join(sketches[i] for i in a), np.uint64).reshape(len(a), -1)
+            differ = np.zeros((len(a), len(b)), np.int64)
+            for place in range(short // 8):
+                differ += np.bitwise_count(own[:, place, None] ^ folded[None, :, place])
+            together = size[a][:, None] + size[b][None, :]
+            common = np.minimum((together - differ) / 2, np.minimum(size[a][:, None], size[b][None, :]))
+            found = 100 * common >= percent * (together - common)
+            near[np.ix_(a, b)] |= found
+            near[np.ix_(b, a)] |= found.T
+        return near
+
+    return alike
+
+
+def links_in_parts(alike: Callable[[pa.Table], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For mapInArrow: a, b with b the smallest document that a is linked with in its part of a group."""
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "part", 2 * BLOCK):
-            ids, block, sets = table.column("doc_id").to_numpy(), table.column("block").to_numpy(), table.column("grams").combine_chunks()
             for start, end in zip(bounds[:-1], bounds[1:]):
-                order = start + np.argsort(ids[start:end], kind="stable")
-                own = sets.take(pa.array(order))
-                size, both = np.diff(own.offsets.to_numpy()), overlaps(own)
-                alike = np.triu(100 * both >= percent * (size[:, None] + size[None, :] - both), 1)
-                if len(set(block[order])) > 1:
-                    alike &= block[order][:, None] != block[order][None, :]  # pairs within a block have a part of their own
-                root = roots(len(order), *np.nonzero(alike))
-                at = np.flatnonzero(root != np.arange(len(order)))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[order][at]), pa.array(ids[order][root[at]])], names=["a", "b"])
+                part = table.slice(start, end - start)
+                part = part.take(pa.array(np.argsort(part.column("doc_id").to_numpy(), kind="stable")))
+                ids, block = part.column("doc_id").to_numpy(), part.column("block").to_numpy()
+                found = np.triu(alike(part), 1)
+                if (block != block[0]).any():
+                    found &= block[:, None] != block[None, :]  # pairs within a block have a part of their own
+                root = roots(len(ids), *np.nonzero(found))
+                at = np.flatnonzero(root != np.arange(len(ids)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[root[at]])], names=["a", "b"])
 
     return linked
 
 
+def links_between(parts: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Links a, b that connect the documents of each part that are alike."""
+    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(links_in_parts(alike), "a long, b long")
+
+
 def alike_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links a, b that connect all documents of firsts (doc_id, n_shingles, shared, prefix) that are alike."""
+    """Links a, b that connect all documents of firsts (doc_id, n_shingles, sketch, shared, prefix) that are alike."""
     places = firsts.select("doc_id", "n_shingles", "shared", F.explode("prefix").alias("gram"))
-    counts = places.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
+    counts = places.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("n > 1")
     met = stored(places.join(counts, "gram"), "shared-prefix-grams")
 
     few = met.where(F.col("n") <= FEW)
@@ -192,17 +228,19 @@ def alike_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int) ->
              .where(100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
              .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
              .agg(F.count("*").alias("both"), F.min(F.least("a.shared", "b.shared")).alias("wanted")).where("both >= wanted"))
-    pairs = stored(pairs.select("a", "b"), "candidates")
-    crowds = met.where(F.col("n") > FEW).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    wanted = stored(pairs.unionByName(crowds).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-    sets = stored(full_sets(docs.select("doc_id", "text").join(checked_broadcast(wanted), "doc_id", "left_semi"), words), "sets")
+    sketches = firsts.select("doc_id", "n_shingles", "sketch")
+    a, b = (sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"{c}_sketch"), F.col("n_shingles").alias(f"{c}_n")) for c in ("a", "b"))
+    near = pairs.select("a", "b").join(a, "a").join(b, "b").where(may_be_alike(percent)("a_sketch", "b_sketch", "a_n", "b_n")).select("a", "b")
+
+    # The n-grams of one passage have the same documents, which needn't be compared for each of them.
+    crowds = met.where(F.col("n") > FEW).select("doc_id", "n_shingles", F.xxhash64("n", "first", "last").alias("group")).distinct()
+    crowds = stored(comparisons(stored(crowds, "crowds"), percent), "crowd-comparisons")
+    near = near.unionByName(links_between(crowds.join(sketches, "doc_id"), alike_by_sketches(percent)))
 
-    a, b = (sets.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"{c}_sketch"), F.size("grams").alias(f"{c}_n")) for c in ("a", "b"))
-    near = pairs.join(a, "a").join(b, "b").where(may_be_alike(percent)("a_sketch", "b_sketch", "a_n", "b_n")).select("a", "b")
-    groups = components(near.unionByName(crowds)).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
-    parts = stored(comparisons(stored(groups, "groups").join(firsts.select("doc_id", "n_shingles"), "doc_id"), percent), "comparisons")
-    sent = sets.select("doc_id", "grams").join(checked_broadcast(parts), "doc_id")
-    return sent.repartition("part").sortWithinPartitions("part").mapInArrow(links_in_groups(percent), "a long, b long")
+    groups = stored(components(near).select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "groups")
+    sets = full_sets(docs.select("doc_id", "text").join(checked_broadcast(groups.select("doc_id")), "doc_id", "left_semi"), words)
+    parts = comparisons(groups.join(firsts.select("doc_id", "n_shingles"), "doc_id"), percent)
+    return links_between(stored(sets, "sets").join(checked_broadcast(stored(parts, "comparisons")), "doc_id"), alike_by_grams(percent))
 
 
 def comparisons(groups: DataFrame, percent: int) -> DataFrame:
@@ -213,13 +251,14 @@ def comparisons(groups: DataFrame, percent: int) -> DataFrame:
     blocks whose sets may be alike is a part, and so is each block by itself.
     """
     step = 1.001 * math.log(100 / percent) or 1.0  # a little more than alike sets can differ by, so that rounding does no harm
-    large = groups.groupBy("group").count().where(F.col("count") > BLOCK).select("group", F.lit(True).alias("large"))
-    placed = groups.join(large, "group", "left").withColumn("level", F.when(F.col("large"), F.floor(F.log("n_shingles") / step)).otherwise(F.lit(0)).cast("int"))
+    large = groups.groupBy("group").count().where(F.col("count") > BLOCK).select("group")
+    small = groups.join(large, "group", "left_anti").select("doc_id", F.lit(0).cast("long").alias("block"), F.xxhash64("group").alias("part"))
+    placed = groups.join(large, "group").withColumn("level", F.floor(F.log("n_shingles") / step).cast("int"))
     blocks = placed.groupBy("group", "level").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
     own = placed.join(blocks, ["group", "level"]).select("doc_id", "group", F.struct("level", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("number")).alias("block"))
     others = blocks.select("group", "level", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("number")).select("group", "level", F.struct("level", "number").alias("other"))
     met = own.withColumn("level", F.explode(F.array(*[F.col("block.level") + i for i in (-1, 0, 1)]))).join(others, ["group", "level"])
-    return met.select("doc_id", F.xxhash64("block").alias("block"), F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("part"))
+    return small.unionByName(met.select("doc_id", F.xxhash64("block").alias("block"), F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("part")))
 
 
 def alike_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

@@ -157,3 +157,14 @@ def test_sketches_never_hide_common_shingles():
         assert ngram_join.most_common(ngram_join.sketch(a), ngram_join.sketch(b), len(a) + len(b)) >= len(np.intersect1d(a, b))
     a, b = rng.integers(0, 1 << 63, (2, 1000), np.uint64)
     assert ngram_join.most_common(ngram_join.sketch(a), ngram_join.sketch(b), 2000) < 850  # and they tell strangers apart
+
+
+def test_common_passages_do_not_chain_documents(spark, monkeypatch):
+    passages = [prose(1000 + i, 20) for i in range(40)]
+    texts = [f"{a} {b}" for i, a in enumerate(passages) for b in passages[:i]]  # each passage is in 39 documents, none of them alike
+    texts.append(texts[-1] + " end")
+    compared, full_sets = [], ngram_join.full_sets
+    monkeypatch.setattr(ngram_join, "full_sets", lambda docs, words: compared.append(docs.count()) or full_sets(docs, words))
+    found = ngram_join.alike_documents(docs_of(spark, texts)).where("doc_id != component_id").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(len(texts) - 1, len(texts) - 2)]
+    assert compared[0] < 20
