@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftnet.llm.graphs import components, roots, whole_groups
@@ -219,8 +219,9 @@ def links_between(parts: DataFrame, alike: Callable[[pa.Table], np.ndarray]) ->
 def alike_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links a, b that connect all documents of firsts (doc_id, n_shingles, sketch, shared, prefix) that are alike."""
     places = firsts.select("doc_id", "n_shingles", "shared", F.explode("prefix").alias("gram"))
-    counts = places.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("n > 1")
-    met = stored(places.join(counts, "gram"), "shared-prefix-grams")
+    same = Window.partitionBy("gram")
+    met = places.select("*", F.count("*").over(same).alias("n"), F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
+    met = stored(met.where("n > 1"), "shared-prefix-grams")
 
     few = met.where(F.col("n") <= FEW)
     a, b = few.select("gram", F.struct("doc_id", "n_shingles", "shared").alias("a")), few.select("gram", F.struct("doc_id", "n_shingles", "shared").alias("b"))
@@ -267,7 +268,9 @@ def alike_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     found = stored(docs.select("doc_id", prefix("text").alias("found")).select("doc_id", "found.*"), "prefixes")
     equal = found.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     first = stored(equal, "equal-sets")
-    firsts = found.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    more = found.join(first.where("n > 1"), ["digest", "n_shingles"]).where("doc_id != first_id").select("doc_id").distinct()
+    more = stored(more.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_anti"), "equal-documents")
+    firsts = found.where("n_shingles > 0").join(checked_broadcast(more), "doc_id", "left_anti")
     reached = components(alike_links(docs, firsts, words, percent)).select(F.col("id").alias("first_id"), "component")
     reached = first.join(reached, "first_id", "left").where("n > 1 or component is not null").select("digest", "n_shingles", F.coalesce("component", "first_id").alias("component"))
     return (found.select("doc_id", "n_shingles", "digest").join(reached, ["digest", "n_shingles"], "left")

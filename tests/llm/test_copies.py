@@ -168,3 +168,12 @@ def test_common_passages_do_not_chain_documents(spark, monkeypatch):
     found = ngram_join.alike_documents(docs_of(spark, texts)).where("doc_id != component_id").collect()
     assert [(r.doc_id, r.component_id) for r in found] == [(len(texts) - 1, len(texts) - 2)]
     assert compared[0] < 20
+
+
+def test_prefixes_are_shuffled_once(spark, monkeypatch):
+    plans, stored = {}, ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name: plans.update({name: df._jdf.queryExecution().executedPlan().toString()}) or stored(df, name))
+    texts = [prose(i, 40) for i in range(5)] * 2
+    found = ngram_join.alike_documents(docs_of(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 5 for i in range(10)}
+    assert plans["shared-prefix-grams"].count("Exchange hashpartitioning") == 1
