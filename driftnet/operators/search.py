@@ -296,33 +296,38 @@ def ranked_search(requests: DataFrame, docs: DataFrame, postings: DataFrame, spe
     terms occur at consecutive title positions. A document must match at least
     ceil(min_match x terms) distinct terms. Ties rank by key. Top-k keeps k per request
     after a per-task partial limit (Spark's window group limit).
+
+    A document's postings are brought together once and meet the requests there, so only the first
+    results of each task are shuffled, not every hit.
     """
     n_docs = docs.count()
     one, members = distinct_searches(requests, by=())
     qt = one.select("query_id", F.inline(index_terms(F.col("query_text")))).select("query_id", "term", "pos")
-    nterms = qt.groupBy("query_id").agg(F.count_distinct("term").alias("_nt"))
+    places = qt.groupBy("query_id", "term").agg(F.collect_list("pos").alias("at"))
+    # Each query term with all terms of its request; its first one looks for the phrase.
+    wanted = places.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", "at"))).alias("_query")) \
+        .select("query_id", "_query", F.posexplode("_query").alias("_i", "_t")) \
+        .select("query_id", F.col("_t.term").alias("term"), F.size("_query").alias("_nt"), F.when((F.col("_i") == 0) & (F.size("_query") > 1), F.col("_query")).alias("_phrase"))
     boosts = F.create_map(*[x for f, b in spec.boosts for x in (F.lit(f), F.lit(b))])
     fields = [f for f, _ in spec.boosts]
-    qterms = qt.select("query_id", "term").distinct()
-    # Document frequencies of the query terms only: postings are cut to those terms first,
-    # never aggregated whole (one postings row per document, field and term).
-    asked = postings.filter(F.col("field").isin(fields)).join(qterms.select("term").distinct(), "term", "left_semi")
+    asked = _asked(postings.filter(F.col("field").isin(fields)), qt, ["term"], key)
     df_ = asked.groupBy("field", "term").agg(F.count("*").alias("_df"))
-    hits = postings.filter(F.col("field").isin(fields)).join(qterms, "term").join(df_, ["field", "term"])
-    hits = hits.withColumn("_s", boosts[F.col("field")] * (1 + F.log("tf")) * F.log(1 + F.lit(n_docs) / F.col("_df")))
-    per_field = hits.groupBy("query_id", key, "field").agg(F.sum("_s").alias("_fs"))
-    per_doc = per_field.groupBy("query_id", key).agg(F.max("_fs").alias("_best"), F.sum("_fs").alias("_sum"))
-    matched = hits.groupBy("query_id", key).agg(F.count_distinct("term").alias("_m"))
-    title = hits.filter(F.col("field") == "title").select("query_id", key, "term", F.explode("positions").alias("_p")) \
-        .join(qt.select("query_id", "term", F.col("pos").alias("_qp")), ["query_id", "term"]) \
-        .withColumn("_s0", F.col("_p") - F.col("_qp")).groupBy("query_id", key, "_s0") \
-        .agg(F.count_distinct("term").alias("_c"))
-    phrase = title.join(nterms, "query_id").filter((F.col("_c") == F.col("_nt")) & (F.col("_nt") > 1)) \
-        .select("query_id", key).distinct().withColumn("_ph", F.lit(spec.phrase_boost))
-    scored = (per_doc.join(matched, ["query_id", key]).join(nterms, "query_id")
-              .filter(F.col("_m") >= F.ceil(F.col("_nt") * spec.min_match))
-              .join(phrase, ["query_id", key], "left")
-              .withColumn("score", F.col("_best") + spec.tie * (F.col("_sum") - F.col("_best")) + F.coalesce("_ph", F.lit(0.0))))
+    score = boosts[F.col("field")] * (1 + F.log("tf")) * F.log(1 + F.lit(n_docs) / F.col("_df"))
+    terms = asked.join(F.broadcast(df_), ["field", "term"]).groupBy(key, "term").agg(
+        *[F.sum(F.when(F.col("field") == f, score)).alias(f"_s{i}") for i, f in enumerate(fields)],
+        F.flatten(F.collect_list(F.when(F.col("field") == "title", F.col("positions")))).alias("_p"))
+    held = terms.groupBy(key).agg(F.collect_list(F.struct(*[c for c in terms.columns if c != key])).alias("_terms"))
+    title = F.map_from_entries(F.transform(F.filter("_terms", lambda t: F.size(t["_p"]) > 0), lambda t: F.struct(t["term"], t["_p"])))
+    hits = held.select(key, title.alias("_title"), F.inline("_terms")).join(F.broadcast(wanted), "term")
+    starts = F.flatten(F.transform("_p", lambda p: F.transform(F.col("_phrase")[0]["at"], lambda q: p - q)))
+    whole = F.exists(starts, lambda s: F.forall("_phrase", lambda t: F.exists(t["at"], lambda q: F.coalesce(F.array_contains(F.col("_title")[t["term"]], s + q), F.lit(False)))))
+    found = hits.withColumn("_ph", F.when(F.col("_phrase").isNotNull() & (F.size("_p") > 0), whole)).groupBy(key, "query_id").agg(
+        *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(len(fields))],
+        F.count("*").alias("_m"), F.max("_nt").alias("_nt"), F.max(F.col("_ph").cast("int")).alias("_ph"))
+    by_field = F.array(*[f"_s{i}" for i in range(len(fields))])
+    total = sum((F.coalesce(f"_s{i}", F.lit(0.0)) for i in range(len(fields))), F.lit(0.0))
+    scored = found.filter(F.col("_m") >= F.ceil(F.col("_nt") * spec.min_match)).select(
+        "query_id", key, (F.array_max(by_field) + spec.tie * (total - F.array_max(by_field)) + F.when(F.col("_ph") == 1, spec.phrase_boost).otherwise(0.0)).alias("score"))
     ranked = first_results(scored, requests, members, "rank", F.desc("score"), F.asc(key))
     return ranked.select("query_id", "rank", key, "score")
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -240,3 +241,8 @@ def test_spans_are_made_for_some_texts_at_a_time():
     parts = list(text_postings_of.func(iter([texts])))
     assert sum(map(len, parts)) == len(texts) and max(map(len, parts)) < 60
     assert parts[0][0][0] == {"term": "red", "tf": 1000, "positions": list(range(1, 2001, 2))} and parts[0][1] is None
+
+
+def test_ranked_search_shuffles_no_hits(spark, sf001):
+    plan = P.search_ranked_topk(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(query_id#\d+L?, record_key#", plan)
