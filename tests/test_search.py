@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same
+from driftnet.operators import search as X
 from driftnet.operators.search import deletions
 from driftnet.operators.text import Segmenter, latin_spans, text_postings_of, text_terms
 from driftnet.plans import search as P
@@ -246,3 +247,12 @@ def test_spans_are_made_for_some_texts_at_a_time():
 def test_ranked_search_shuffles_no_hits(spark, sf001):
     plan = P.search_ranked_topk(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Exchange hashpartitioning\(query_id#\d+L?, record_key#", plan)
+
+
+def test_ranked_search_finds_phrases_in_titles(spark):
+    docs = spark.createDataFrame([("a", "fox red fox", None, None), ("b", "fox fox red", None, None), ("c", "blue", "red", ["fox"])],
+                                 "record_key string, title string, body string, tags array<string>")
+    requests = spark.createDataFrame([(1, "title", "red fox", 3, False), (2, "title", "red", 1, False)], "query_id long, field string, query_text string, k int, quick boolean")
+    found = {(r.query_id, r["rank"]): r for r in X.ranked_search(requests, docs, X.build_postings(docs)).collect()}
+    assert [found[1, i].record_key for i in (1, 2, 3)] == ["a", "b", "c"] and len(found) == 4
+    assert found[1, 1].score == pytest.approx(found[1, 2].score + 1)
