@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,10 @@ SEQUENCE = 4096
 
 #: Rounds of pricing, step of the weights, and how close to the best a combination must come.
 ROUNDS, STEP, NEAR = 40, 0.2, 0.005
-#: Words whose ids a task remembers at a time.
-REMEMBERED = 700_000
+#: New words after which a task forgets those that it hasn't met since as many words ago.
+REMEMBERED = 250_000
+#: Characters that never join a letter before them to one token.
+MARKS = string.punctuation.encode()
 #: Bytes of text whose words are encoded at a time.
 SLICE = 1 << 20
 #: Buckets in which the pieces of a length are numbered, and rows for which there is one more.
@@ -42,16 +45,23 @@ BUCKETS, BUCKET_ROWS = 256, 10_000_000
 
 
 class WordIds(dict):
-    """Token ids of words (little-endian unsigned 32-bit numbers), as far as they are remembered."""
+    """Token ids of words (little-endian unsigned 32-bit numbers), as far as they are remembered.
+
+    Most words of a large corpus occur once, a few again and again. So words come in two generations:
+    when the younger one is full, it becomes the older one, and only words that are met again stay.
+    """
 
     def __init__(self, tokenizer: str) -> None:
-        """tokenizer: content of a tokenizers JSON file with an end-of-word suffix, for which white space parts words."""
+        """tokenizer: content of a tokenizers JSON file with an end-of-word suffix, for which white space parts words and case doesn't matter."""
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        # Words of a to z need no normalizing and no rules for parting them, which take as long as the merges.
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(tokenizer) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
         vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(tokenizer)["model"]["end_of_word_suffix"]
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         self[word] = found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
@@ -59,23 +69,32 @@ class WordIds(dict):
 
     def learn(self, words: set[bytes]) -> None:
         """Encode new words. Those of letters alone go to the tokenizer in one text, which is much faster."""
-        new = [w for w in words if w not in self]
-        stems = [w.decode().rstrip(",.") for w in new]
-        plain = list({s for s in stems if s.isalpha()})
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        new = words.difference(self)
+        known = new.intersection(self.older)
+        self.update(zip(known, map(self.older.__getitem__, known)))
+        new = [w for w in new if w not in known]
+        stems = [w.rstrip(MARKS) for w in new]  # marks behind a word are a token of their own
+        found: dict[bytes, bytes] = {}
+        plain = {s for s in stems if s.isalpha()}
+        found.update(self.ids_of(self.letters, list({s.lower() for s in plain})))
+        other = {s for s in stems if not s.isascii() and s.decode().isalpha()}
+        found.update(self.ids_of(self.tokenizer, list(other)))
+        for word, stem in zip(new, stems):
+            ids = found.get(stem if stem in other else stem.lower())
+            if ids:
+                self[word] = ids if len(word) == len(stem) else ids + self[word[len(stem):]]
+
+    def ids_of(self, tokenizer, words: list[bytes]) -> Iterable[tuple[bytes, bytes]]:
+        """Words of letters with their ids; none if the tokenizer takes a letter for something else."""
+        ids = np.array(tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
         cuts = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
-        if len(cuts) != len(plain) + 1:
-            return  # a letter that the tokenizer takes for something else: each word is encoded by itself
         raw = ids.tobytes()
-        found = {s: raw[a:b] for s, a, b in zip(plain, cuts[:-1], cuts[1:])}
-        for word, stem in zip(new, stems):
-            if stem in found:
-                tail = word[len(stem.encode()):]
-                self[word] = found[stem] + self[tail] if tail else found[stem]
+        return zip(words, [raw[a:b] for a, b in zip(cuts[:-1], cuts[1:])]) if len(cuts) == len(words) + 1 else ()
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         parts = [t.encode().split() for t in texts]
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         self.learn(set().union(*parts))
         return [b"".join(map(self.__getitem__, p)) + end for p in parts]
@@ -93,7 +112,8 @@ def token_ids(spark: SparkSession, tokenizer: str, separator: int = SEPARATOR) -
             worker["words"] = WordIds(worker["tokenizer"])
         words, end = worker["words"], np.array([separator], "<u4").tobytes()
         for texts in columns:
-            yield pa.array([ids for part in text_slices(texts, SLICE) for ids in words.encode([t or "" for t in part.to_pylist()], end)], pa.binary())
+            for part in text_slices(texts, SLICE):  # the ids of a whole batch would take more memory than its texts
+                yield pa.array(words.encode([t or "" for t in part.to_pylist()], end), pa.binary())
 
     return encoded
 

@@ -155,3 +155,16 @@ def test_runs_of_odd_rows_and_the_strongest(spark):
     assert no_docs(spark).select(found).count() == 0
     tied = spark.sql("select array(named_struct('start', 0L, 'length', 30L, 'period', 10L), named_struct('start', 9L, 'length', 31L, 'period', 10L), named_struct('start', 50L, 'length', 62L, 'period', 20L)) r")
     assert tied.select(periodic_runs.strongest(F.col("r"))).first()[0].start == 9
+
+
+def test_packing_words_are_encoded_as_by_the_library(monkeypatch):
+    """Marks, capitals and letters outside ASCII, with so few words remembered that they are forgotten in between."""
+    from driftnet.llm import packing
+    monkeypatch.setattr(packing, "REMEMBERED", 20)
+    words = packing.WordIds(tokenizer_file(packing.TOKENIZER))
+    kinds = ["Harbor", "harbor,***", "Größe.$$$", "ÍGA!!", "it's", "'story", "a<|endoftext|>", "x_y", "555-01", "***", "ﬁn", "ét́", "ΣΑΣ.", "İx", "数据,"]  # made up
+    texts = ["", *kinds, *[" ".join(f"{k} w{i} {chr(97 + i)}{k}?!" for k in kinds) for i in range(9)], *kinds]
+    wanted = [words.tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+    found = [ids for i in range(0, len(texts), 3) for ids in words.encode(texts[i:i + 3], b"\1\0\0\0")]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == wanted
+    assert len(words.older) < 200
