@@ -153,3 +153,15 @@ def test_fetch_against_python(spark, sf001):
         assert got[u].status == ("fetch_success" if p and p["http_code"] == 200 else "fetch_retry")
         assert got[u].fetch_time.replace(tzinfo=dt.timezone.utc) == (p["fetched_at"] if p else now)
         assert got[u].retries == kept[u]["retries"]
+
+
+def test_a_segment_is_written_by_one_task(spark, tmp_path):
+    made_up = spark.range(2500).selectExpr("concat('http://a.test/', id) as url", "'db_unfetched' as status", "cast(id as timestamp) as fetch_time")
+    made_up.write.parquet(f"{tmp_path}/crawl_db.parquet")
+    made_up.limit(9).selectExpr("url", "1L as response_id", "200 as http_code").write.parquet(f"{tmp_path}/fetched_pages.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert P._fetch_round(spark, str(tmp_path), f"{tmp_path}/out").count() == 2500
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [len(list(p.glob("*.parquet"))) for p in (tmp_path / "out/crawl_fetch").glob("round_segment=*")] == [1, 1, 1]
