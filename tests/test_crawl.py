@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same
 from driftnet.functions.urls import canon_url
+from driftnet.operators import crawl as K
 from driftnet.plans import crawl as P
 from urlref import canon, host_of
 
@@ -165,3 +166,11 @@ def test_a_segment_is_written_by_one_task(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert [len(list(p.glob("*.parquet"))) for p in (tmp_path / "out/crawl_fetch").glob("round_segment=*")] == [1, 1, 1]
+
+
+def test_fetching_sends_no_table_to_every_task(spark, sf001):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    db = K.normalize_db(read("crawl_db"))
+    found = K.fetch(db.select("url"), read("fetched_pages"), db, P.NOW)
+    assert found.count() == db.count()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
