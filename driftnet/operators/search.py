@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftnet.operators.text import POSTINGS, index_terms, text_postings_of, tokenize_latin
+from driftnet.operators.text import POSTINGS, all_postings_of, index_terms, text_postings_of, tokenize_latin
 
 TEXT_FIELDS = ("title", "body")
 
@@ -60,8 +60,10 @@ def build_postings(docs: DataFrame, text_fields=TEXT_FIELDS, list_fields=("tags"
     A document's postings depend on that document alone, so they are built row by row where
     the document already is: one scan, one tokenizer pass, and no shuffle.
     """
-    fields = [_text_field(f) for f in text_fields] + [_list_field(f) for f in list_fields]
-    return (docs.select(key, F.inline(F.concat(*fields)))
+    names = F.array(*[F.lit(f) for f in text_fields])
+    texts = F.transform(all_postings_of(*text_fields), lambda p: F.struct(
+        names[p["text"]].alias("field"), p["term"].alias("term"), p["tf"].alias("tf"), p["positions"].alias("positions")))
+    return (docs.select(key, F.inline(F.concat(texts, *[_list_field(f) for f in list_fields])))
             .select("field", "term", key, F.col("tf").cast("long"), F.col("positions").cast("array<int>")))
 
 

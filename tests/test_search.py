@@ -256,3 +256,11 @@ def test_ranked_search_finds_phrases_in_titles(spark):
     found = {(r.query_id, r["rank"]): r for r in X.ranked_search(requests, docs, X.build_postings(docs)).collect()}
     assert [found[1, i].record_key for i in (1, 2, 3)] == ["a", "b", "c"] and len(found) == 4
     assert found[1, 1].score == pytest.approx(found[1, 2].score + 1)
+
+
+def test_one_python_worker_serves_all_texts_of_a_document(spark):
+    docs = spark.createDataFrame([("a", "x y", None, ["T"]), ("b", None, "z w z", None), ("c", None, None, None)], "record_key string, title string, body string, tags array<string>")
+    postings = X.build_postings(docs)
+    assert sorted(map(tuple, postings.collect())) == [
+        ("body", "w", "b", 1, [2]), ("body", "z", "b", 2, [1, 3]), ("tags", "t", "a", 1, [1]), ("title", "x", "a", 1, [1]), ("title", "y", "a", 1, [2])]
+    assert postings._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
