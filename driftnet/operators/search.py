@@ -8,8 +8,12 @@ DataFrames of matching record keys; there is no query-string parser and no serve
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -296,44 +300,113 @@ def ranked_search(requests: DataFrame, docs: DataFrame, postings: DataFrame, spe
     Field score = boost x sum over matched terms of (1 + ln tf) x idf, idf = ln(1 + N / df).
     Document score = best field + tie x the other fields, plus phrase_boost when all query
     terms occur at consecutive title positions. A document must match at least
-    ceil(min_match x terms) distinct terms. Ties rank by key. Top-k keeps k per request
-    after a per-task partial limit (Spark's window group limit).
+    ceil(min_match x terms) distinct terms. Ties rank by key.
 
-    A document's postings are brought together once and meet the requests there, so only the first
-    results of each task are shuffled, not every hit.
+    A document's postings are brought together once and meet all searches there. As common words match
+    most documents, matches are far more than documents, so each task keeps the first k of a search only.
     """
     n_docs = docs.count()
     one, members = distinct_searches(requests, by=())
+    most = members.join(requests.select("query_id", F.coalesce("k", F.lit(10)).alias("_k")), "query_id").groupBy(F.col("search").alias("query_id")).agg(F.max("_k").alias("k"))
     qt = one.select("query_id", F.inline(index_terms(F.col("query_text")))).select("query_id", "term", "pos")
     places = qt.groupBy("query_id", "term").agg(F.collect_list("pos").alias("at"))
-    # Each query term with all terms of its request; its first one looks for the phrase.
-    wanted = places.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", "at"))).alias("_query")) \
-        .select("query_id", "_query", F.posexplode("_query").alias("_i", "_t")) \
-        .select("query_id", F.col("_t.term").alias("term"), F.size("_query").alias("_nt"), F.when((F.col("_i") == 0) & (F.size("_query") > 1), F.col("_query")).alias("_phrase"))
+    searches = places.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", "at"))).alias("terms")).join(most, "query_id").toArrow()
     boosts = F.create_map(*[x for f, b in spec.boosts for x in (F.lit(f), F.lit(b))])
     fields = [f for f, _ in spec.boosts]
-    asked = _asked(postings.filter(F.col("field").isin(fields)), qt, ["term"], key)
+    asked = postings.filter(F.col("field").isin(fields)).join(F.broadcast(qt.select("term").distinct()), "term", "left_semi")
     df_ = asked.groupBy("field", "term").agg(F.count("*").alias("_df"))
     score = boosts[F.col("field")] * (1 + F.log("tf")) * F.log(1 + F.lit(n_docs) / F.col("_df"))
-    terms = asked.join(F.broadcast(df_), ["field", "term"]).groupBy(key, "term").agg(
-        *[F.sum(F.when(F.col("field") == f, score)).alias(f"_s{i}") for i, f in enumerate(fields)],
-        F.flatten(F.collect_list(F.when(F.col("field") == "title", F.col("positions")))).alias("_p"))
-    held = terms.groupBy(key).agg(F.collect_list(F.struct(*[c for c in terms.columns if c != key])).alias("_terms"))
-    title = F.map_from_entries(F.transform(F.filter("_terms", lambda t: F.size(t["_p"]) > 0), lambda t: F.struct(t["term"], t["_p"])))
-    hits = held.select(key, title.alias("_title"), F.inline("_terms")).join(F.broadcast(wanted), "term")
-    starts = F.flatten(F.transform("_p", lambda p: F.transform(F.col("_phrase")[0]["at"], lambda q: p - q)))
-    whole = F.exists(starts, lambda s: F.forall("_phrase", lambda t: F.exists(t["at"], lambda q: F.coalesce(F.array_contains(F.col("_title")[t["term"]], s + q), F.lit(False)))))
-    found = hits.withColumn("_ph", F.when(F.col("_phrase").isNotNull() & (F.size("_p") > 0), whole)).groupBy(key, "query_id").agg(
-        *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(len(fields))],
-        F.count("*").alias("_m"), F.max("_nt").alias("_nt"), F.max(F.col("_ph").cast("int")).alias("_ph"))
-    by_field = F.array(*[f"_s{i}" for i in range(len(fields))])
-    total = sum((F.coalesce(f"_s{i}", F.lit(0.0)) for i in range(len(fields))), F.lit(0.0))
-    scored = found.filter(F.col("_m") >= F.ceil(F.col("_nt") * spec.min_match)).select(
-        "query_id", key, (F.array_max(by_field) + spec.tie * (total - F.array_max(by_field)) + F.when(F.col("_ph") == 1, spec.phrase_boost).otherwise(0.0)).alias("score"))
-    ranked = first_results(scored, requests, members, "rank", F.desc("score"), F.asc(key))
+    scored = asked.join(F.broadcast(df_), ["field", "term"]).select(
+        key, "term", (F.array_position(F.lit(fields), F.col("field")) - 1).cast("int").alias("field"), score.alias("score"),
+        F.when(F.col("field") == "title", F.col("positions")).alias("positions"))
+    held = (scored.repartition(postings.sparkSession.sparkContext.defaultParallelism, key)
+            .groupBy(key).agg(F.collect_list(F.struct("term", "field", "score", "positions")).alias("hits")).sortWithinPartitions(key))
+    ids, kind = requests.schema["query_id"].dataType.simpleString(), held.schema[key].dataType.simpleString()
+    found = held.mapInArrow(best_documents(searches, spec), f"query_id {ids}, `{key}` {kind}, score double")
+    ranked = first_results(found, requests, members, "rank", F.desc("score"), F.asc(key))
     return ranked.select("query_id", "rank", key, "score")
 
 
+def best_documents(searches: pa.Table, spec: RankSpec) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For mapInArrow over documents (key, hits) in the order of their keys: query_id, key and score of the first k of each search.
+
+    searches: query_id, k and terms, each with its places in the query. A hit has the term, the number of
+    the field, its score there, and positions if the field is the title.
+    """
+    vocabulary = pc.unique(pc.struct_field(pc.list_flatten(searches.column("terms")), "term")) if searches.num_rows else pa.array([], pa.string())
+    number = {term: i for i, term in enumerate(vocabulary.to_pylist())}
+    wanted = [(s["query_id"], s["k"], [(number[t["term"]], np.array(t["at"], np.int64)) for t in s["terms"]]) for s in searches.to_pylist() if s["k"] > 0]
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: dict[int, tuple[np.ndarray, pa.Array]] = {}
+        for batch in batches:
+            block = Hits(batch.column(1), vocabulary, len(spec.boosts))
+            for query, k, terms in wanted:
+                scores = block.scores(terms, spec)
+                held = first.get(query)
+                # Of equal scores the smaller key is the first, and that came earlier.
+                at = np.flatnonzero(scores > (held[0][-1] if held and len(held[0]) == k else -np.inf))
+                if len(at) > k:
+                    least = np.partition(scores[at], -k)[-k]
+                    above = at[scores[at] > least]
+                    at = np.concatenate([above, at[scores[at] == least][:k - len(above)]])
+                if len(at):
+                    values, keys = scores[at], batch.column(0).take(pa.array(at))
+                    if held:
+                        values, keys = np.concatenate([held[0], values]), pa.concat_arrays([held[1], keys])
+                    order = np.argsort(-values, kind="stable")[:k]
+                    first[query] = values[order], keys.take(pa.array(order))
+        for query, (values, keys) in first.items():
+            yield pa.RecordBatch.from_arrays([pa.array([query] * len(values), searches.schema.field("query_id").type), keys, pa.array(values)], names=["query_id", batch.schema.names[0], "score"])
+
+    return best
+
+
+class Hits:
+    """Hits of some documents, in the order of their terms."""
+
+    #: Positions of different documents lie this far apart.
+    APART = 1 << 33
+
+    def __init__(self, hits: pa.ListArray, vocabulary: pa.Array, fields: int) -> None:
+        flat, doc = hits.flatten(), pc.list_parent_indices(hits).to_numpy()
+        term = pc.index_in(flat.field("term"), vocabulary).to_numpy()
+        order = np.lexsort((doc, term))
+        self.documents, self.fields = len(hits), fields
+        self.doc, term = doc[order], term[order]
+        self.place = self.doc * fields + flat.field("field").to_numpy()[order]
+        self.score = flat.field("score").to_numpy()[order]
+        self.new = np.ones(len(order))  # 0 where the term was already found in another field of the document
+        self.new[1:] = (term[1:] != term[:-1]) | (self.doc[1:] != self.doc[:-1])
+        self.bounds = np.searchsorted(term, np.arange(len(vocabulary) + 1))
+        titles = flat.field("positions").take(pa.array(order))
+        at = pc.list_parent_indices(titles).to_numpy()
+        self.titles = self.doc[at] * self.APART + titles.flatten().to_numpy()
+        self.title_bounds = np.searchsorted(term[at], np.arange(len(vocabulary) + 1))
+
+    def scores(self, terms: list[tuple[int, np.ndarray]], spec: RankSpec) -> np.ndarray:
+        """The score of each document, minus infinity if it matches too few of the terms."""
+        parts = [slice(self.bounds[t], self.bounds[t + 1]) for t, _ in terms]
+        together = lambda values: np.concatenate([values[p] for p in parts])
+        by_field = np.bincount(together(self.place), together(self.score), self.documents * self.fields).reshape(-1, self.fields)
+        most = by_field.max(axis=1)
+        total = most + spec.tie * (by_field.sum(axis=1) - most)
+        if len(terms) > 1:
+            np.add.at(total, self.with_phrase(terms), spec.phrase_boost)
+        matched = np.bincount(together(self.doc), together(self.new), self.documents)
+        return np.where(matched >= max(1, math.ceil(len(terms) * spec.min_match)), total, -np.inf)
+
+    def with_phrase(self, terms: list[tuple[int, np.ndarray]]) -> np.ndarray:
+        """Documents in whose title all terms stand as far apart as in the query."""
+        starts = None
+        for t, at in terms:
+            here = np.unique(self.titles[self.title_bounds[t]:self.title_bounds[t + 1], None] - at)
+            starts = here if starts is None else np.intersect1d(starts, here, assume_unique=True)
+            if not len(starts):
+                break
+        return np.unique((starts + self.APART // 2) // self.APART)
+
+
 def first_results(found: DataFrame, requests: DataFrame, members: DataFrame, name: str, *order: Column) -> DataFrame:
     """The first k results of every request (10 if k is null), with their place in column `name`, from those of distinct searches."""
     ks = requests.select("query_id", F.coalesce("k", F.lit(10)).alias("_k")).distinct()

@@ -3,6 +3,7 @@ import re
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,3 +265,16 @@ def test_one_python_worker_serves_all_texts_of_a_document(spark):
     assert sorted(map(tuple, postings.collect())) == [
         ("body", "w", "b", 1, [2]), ("body", "z", "b", 2, [1, 3]), ("tags", "t", "a", 1, [1]), ("title", "x", "a", 1, [1]), ("title", "y", "a", 1, [2])]
     assert postings._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_tasks_keep_the_first_results_of_each_search():
+    searches = pa.Table.from_pylist([{"query_id": 1, "k": 2, "terms": [{"term": "ant", "at": [1]}]},
+                                     {"query_id": 2, "k": 3, "terms": [{"term": "ant", "at": [2]}, {"term": "bee", "at": [1]}, {"term": "cat", "at": [3]}]}])
+    hit = lambda term, score, field=1, positions=None: {"term": term, "field": field, "score": score, "positions": positions}
+    docs = [("a", [hit("ant", 1.0)]), ("b", [hit("ant", 2.0), hit("bee", 1.0)]), ("c", [hit("ant", 2.0), hit("ant", 1.0, 0, [5]), hit("bee", 1.0, 0, [4]), hit("cat", 1.0, 0, [6])]),
+            ("d", [hit("ant", 2.0)]), ("e", [hit("ant", 2.0), hit("cat", 4.0)]), ("f", [hit("bee", 9.0), hit("cat", 9.0, 2)])]
+    hits = pa.list_(pa.struct([("term", pa.string()), ("field", pa.int32()), ("score", pa.float64()), ("positions", pa.list_(pa.int32()))]))
+    batches = [pa.RecordBatch.from_arrays([pa.array([d[0] for d in part]), pa.array([d[1] for d in part], hits)], names=["record_key", "hits"]) for part in (docs[:2], docs[2:5], docs[5:])]
+    found = [tuple(row.values()) for batch in X.best_documents(searches, X.RankSpec())(iter(batches)) for row in batch.to_pylist()]
+    # Document c has a phrase and hits in two fields; equal scores go by the key.
+    assert [(q, k, round(s, 6)) for q, k, s in found] == [(1, "c", 2.1), (1, "b", 2.0), (2, "f", 9.9), (2, "e", 6.0), (2, "c", 4.2)]
