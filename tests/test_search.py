@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same
 from driftnet.operators import search as X
 from driftnet.operators.search import deletions
-from driftnet.operators.text import Segmenter, latin_spans, text_postings_of, text_terms
+from driftnet.operators.text import Segmenter, all_postings_of, latin_spans, text_postings_of, text_terms
 from driftnet.plans import search as P
 
 
@@ -278,3 +278,10 @@ def test_tasks_keep_the_first_results_of_each_search():
     found = [tuple(row.values()) for batch in X.best_documents(searches, X.RankSpec())(iter(batches)) for row in batch.to_pylist()]
     # Document c has a phrase and hits in two fields; equal scores go by the key.
     assert [(q, k, round(s, 6)) for q, k, s in found] == [(1, "c", 2.1), (1, "b", 2.0), (2, "f", 9.9), (2, "e", 6.0), (2, "c", 4.2)]
+
+
+def test_postings_of_many_texts_come_in_parts():
+    texts = pa.array(["red fox " * 1000, None, "a"] * 100)
+    parts = list(all_postings_of.func(iter([(texts, texts)])))
+    assert sum(map(len, parts)) == len(texts) and max(map(len, parts)) < 30 and all(isinstance(p, pa.Array) for p in parts)
+    assert parts[0][0].as_py()[2] == {"text": 1, "term": "red", "tf": 1000, "positions": list(range(1, 2001, 2))} and parts[0][1].as_py() == []
