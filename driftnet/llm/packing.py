@@ -16,10 +16,13 @@ Null and empty texts consist of the separator alone. Rows may repeat: each row i
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,10 @@ ROUNDS, STEP, NEAR = 40, 0.2, 0.005
 REMEMBERED = 250_000
 #: Characters that never join a letter before them to one token.
 MARKS = string.punctuation.encode()
+#: Matches words of the letters a to z and those of Latin-1, whose lower case and normal form are the same everywhere.
+LATIN = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+").fullmatch
+#: The letters by which byte-level tokenizers write the bytes 0 to 255; white space stays as it is.
+BYTE_LETTERS = "".join(map(chr, range(256))).translate({b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173]) if b != 32})
 #: Bytes of text whose words are encoded at a time.
 SLICE = 1 << 20
 #: Buckets in which the pieces of a length are numbered, and rows for which there is one more.
@@ -56,43 +63,53 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        # Words of a to z need no normalizing and no rules for parting them, which take as long as the merges.
+        # Words of Latin letters need no normalizing and no rules for parting them, which take as long as the merges.
         self.letters = Tokenizer.from_str(json.dumps(json.loads(tokenizer) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
         vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(tokenizer)["model"]["end_of_word_suffix"]
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.special = [t["content"].encode() for t in json.loads(tokenizer)["added_tokens"]]
         self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         self[word] = found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         return found
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encode new words. Those of letters alone go to the tokenizer in one text, which is much faster."""
-        new = words.difference(self)
-        known = new.intersection(self.older)
+    def recall(self, words: set[bytes]) -> set[bytes]:
+        """Take words over from the older generation; return those that neither knows."""
+        new = set(filterfalse(self.__contains__, words))  # set operations would walk through all that is remembered
+        known = list(filter(self.older.__contains__, new))
         self.update(zip(known, map(self.older.__getitem__, known)))
-        new = [w for w in new if w not in known]
+        return new.difference(known)
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words. Those of Latin letters go to the tokenizer in one text, which is much faster."""
+        new = list(self.recall(words))
         stems = [w.rstrip(MARKS) for w in new]  # marks behind a word are a token of their own
-        found: dict[bytes, bytes] = {}
-        plain = {s for s in stems if s.isalpha()}
-        found.update(self.ids_of(self.letters, list({s.lower() for s in plain})))
-        other = {s for s in stems if not s.isascii() and s.decode().isalpha()}
-        found.update(self.ids_of(self.tokenizer, list(other)))
+        unknown = self.recall(set(stems))
+        plain = [s for s in unknown if s.isalpha()]
+        accented = [s for s in unknown if not s.isascii() and LATIN(s)]
+        self.update(self.ids_of(plain + accented))
         for word, stem in zip(new, stems):
-            ids = found.get(stem if stem in other else stem.lower())
-            if ids:
-                self[word] = ids if len(word) == len(stem) else ids + self[word[len(stem):]]
+            if len(word) > len(stem) and stem in self:
+                self[word] = self[stem] + self[word[len(stem):]]
 
-    def ids_of(self, tokenizer, words: list[bytes]) -> Iterable[tuple[bytes, bytes]]:
-        """Words of letters with their ids; none if the tokenizer takes a letter for something else."""
-        ids = np.array(tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
+    def ids_of(self, words: list[bytes]) -> Iterable[tuple[bytes, bytes]]:
+        """Words of Latin letters with their ids; none if the tokenizer takes a letter for something else."""
+        text = codecs.charmap_decode(b" ".join(words).decode().lower().encode(), "strict", BYTE_LETTERS)[0]
+        ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         cuts = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
         raw = ids.tobytes()
         return zip(words, [raw[a:b] for a, b in zip(cuts[:-1], cuts[1:])]) if len(cuts) == len(words) + 1 else ()
 
+    def words_of(self, text: str) -> list[bytes]:
+        """The words of a text, with A to Z in lower case unless that makes up a special token."""
+        raw = text.encode()
+        lower = raw.lower()
+        return (raw if any(s in lower for s in self.special) else lower).split()
+
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        parts = [t.encode().split() for t in texts]
+        parts = [self.words_of(t) for t in texts]
         if len(self) > REMEMBERED:
             self.older = dict(self)
             self.clear()

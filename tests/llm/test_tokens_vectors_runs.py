@@ -168,3 +168,14 @@ def test_packing_words_are_encoded_as_by_the_library(monkeypatch):
     found = [ids for i in range(0, len(texts), 3) for ids in words.encode(texts[i:i + 3], b"\1\0\0\0")]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == wanted
     assert len(words.older) < 200
+
+
+def test_packing_encodes_a_word_once_whatever_marks_follow(monkeypatch):
+    from driftnet.llm import packing
+    words, asked = packing.WordIds(tokenizer_file(packing.TOKENIZER)), []
+    ids_of = packing.WordIds.ids_of
+    monkeypatch.setattr(packing.WordIds, "ids_of", lambda self, *given: asked.extend(given[-1]) or ids_of(self, *given))
+    texts = ["Été fox", "fox, été. FOX! ÉTÉ?", "straße × ª"]
+    found = [words.encode([t], b"")[0] for t in texts]
+    assert found == [np.array(words.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert asked.count(b"fox") == 1
